@@ -19,6 +19,7 @@ JOB_MODULES = (
     "presstally.trends.queries",
     "presstally.network.queries",
     "presstally.sketches.queries",
+    "presstally.learning.queries",
     "presstally.streaming.queries",
 )
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presstally.network import centrality, outlets, pairs, stories
+from presstally.network import centrality, communities, outlets, pairs, stories
 from presstally.network.casts import store_casts
 from presstally.network.graph import build_graph
-from presstally.operators.mentions import name_counts, with_day_key
+from presstally.operators.mentions import name_counts, with_calendar_day, with_day_key
 from presstally.sources.tables import read_articles
 
 
@@ -55,5 +55,16 @@ def story_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return stories.find_stories(graph).select("name", "story", "story_size")
 
 
+def story_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each day's stories as they start, grow, split, merge and fade."""
+    dated = with_calendar_day(read_articles(spark, data_dir))
+    return stories.trace_threads(store_casts(dated, "day"))
+
+
+def name_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Divide all names into densely linked communities that hub names cannot fuse."""
+    return communities.find_communities(_casts(spark, data_dir))
+
+
 def _casts(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_casts(read_articles(spark, data_dir))

@@ -1,13 +1,13 @@
-"""Stories: connected sets of names that mostly appear together."""
+"""Stories, the connected sets of names that mostly appear together, and their course over time."""
 
 from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from presstally.network.graph import NameGraph
+from presstally.network.graph import NameGraph, build_graph
 from presstally.operators.components import connected_components
 from presstally.operators.joins import join_lookup
 from presstally.workspace import materialize
@@ -23,3 +23,85 @@ def find_stories(graph: NameGraph) -> DataFrame:
         F.min("name").alias("story"), F.count("*").alias("story_size")
     )
     return join_lookup(named, materialize(stories), ["component"])
+
+
+def trace_threads(
+    casts: DataFrame,
+    min_reports: int = 3,
+    min_overlap: Fraction = Fraction(1, 8),
+    patience: int = 2,
+) -> DataFrame:
+    """Find each day's stories in casts grouped by ``day``, and chain them into threads.
+
+    Within a day, names are linked if they share ``min_reports`` different casts and
+    ``min_overlap`` of those of either. A story is the sequel of one at most ``patience`` days
+    earlier if they have two names or more in common, and half of those of the smaller.
+
+    There is one row per day and name in a story. ``arrival`` says how the story came about:
+    ``start``, ``merge``, ``split``, ``grow``, ``shrink`` or ``steady``. ``outcome`` says what
+    became of it: ``continues``, ``splits``, ``merges``, ``fades``, or ``open`` if the news ends
+    too soon to tell. A ``thread`` is called after its first day and story.
+    """
+    # Reprints of one article are no evidence that its names belong together.
+    reports = casts.withColumn("copies", F.lit(1))
+    roles = materialize(find_stories(build_graph(reports, min_reports, min_overlap, ["day"])))
+    stories = materialize(roles.select("component", "day", "story", "story_size").distinct())
+    sequels = materialize(_find_sequels(roles, patience))
+
+    chains = connected_components(sequels).toDF("component", "chain")
+    chained = stories.join(chains, "component", "left").withColumn(
+        "chain", F.coalesce("chain", "component")
+    )
+    opening = F.min(F.struct("day", "story"))
+    threads = chained.groupBy("chain").agg(
+        F.concat_ws(" ", opening["day"], opening["story"]).alias("thread"),
+        (F.date_diff(F.max("day"), F.min("day")) + 1).cast("long").alias("thread_days"),
+    )
+    is_recent = F.date_diff(casts.agg(F.max("day")).scalar(), "day") < patience
+    course = _describe_course(join_lookup(chained, materialize(threads), ["chain"]), sequels)
+    course = course.withColumn(
+        "outcome", F.coalesce("outcome", F.when(is_recent, "open").otherwise("fades"))
+    )
+    told = ["thread", "thread_days", "arrival", "outcome"]
+    return join_lookup(roles, materialize(course.select("component", *told)), ["component"]).select(
+        "day", "name", F.col("rows").alias("reports"), "story", "story_size", *told
+    )
+
+
+def _find_sequels(roles: DataFrame, patience: int) -> DataFrame:
+    """Stories ``a`` and their sequels ``b``, found by following each name to its next story."""
+    story = F.struct("component", "story_size", "day")
+    earlier = F.lag(story).over(Window.partitionBy("name").orderBy("day"))
+    shared = F.col("count")
+    return (
+        roles.withColumn("earlier", earlier)
+        .where(F.date_diff("day", "earlier.day") <= patience)
+        .select("earlier.component", "earlier.story_size", "component", "story_size")
+        .toDF("a", "a_size", "b", "b_size")
+        .groupBy("a", "a_size", "b", "b_size")
+        .count()
+        .where((shared >= 2) & (2 * shared >= F.least("a_size", "b_size")))
+    )
+
+
+def _describe_course(stories: DataFrame, sequels: DataFrame) -> DataFrame:
+    """Add each story's ``arrival``, and its ``outcome`` if it has a sequel."""
+    outgoing = sequels.groupBy("a").agg(F.count("*").alias("sequels"))
+    incoming = sequels.groupBy("b").agg(F.count("*").alias("origins"))
+    steps = materialize(sequels.join(outgoing, "a").join(incoming, "b"))
+    splits, merges, growth = F.col("sequels") > 1, F.col("origins") > 1, F.expr("b_size - a_size")
+    arrival = (
+        F.when(merges, "merge")
+        .when(splits, "split")
+        .when(growth > 0, "grow")
+        .when(growth < 0, "shrink")
+        .otherwise("steady")
+    )
+    outcome = F.when(splits, "splits").when(merges, "merges").otherwise("continues")
+    arrivals = steps.select("b", arrival).distinct().toDF("component", "arrival")
+    outcomes = steps.select("a", outcome).distinct().toDF("component", "outcome")
+    return (
+        stories.join(arrivals, "component", "left")
+        .join(outcomes, "component", "left")
+        .fillna({"arrival": "start"})
+    )

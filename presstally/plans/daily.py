@@ -53,6 +53,8 @@ class DailyPlan:
             raise ValueError(f"unknown reading {self.reading!r}")
         if self.style not in REPORT_STYLES:
             raise ValueError(f"unknown report style {self.style!r}")
+        if self.k < 1:
+            raise ValueError(f"the list length must be at least 1, not {self.k}")
         if self.style == "lists" and self.keep_ties:
             raise ValueError("a list must be cut at k names, since ties have no bound")
 

@@ -70,19 +70,18 @@ def find_gaps(articles: DataFrame, slot_length: timedelta = QUARTER_HOUR) -> Dat
 
     Gaps are found within blocks of slots, in parallel, and then between the ends of the blocks.
     """
-    slot = F.col("slot")
-    within = Window.partitionBy(F.floor(slot / _SLOTS_PER_BLOCK)).orderBy(slot)
-    covered = (
-        with_calendar_day(articles.select("pubdate").distinct())
+    slot, covered = F.col("slot"), F.col("covered")
+    blocks = (
+        with_calendar_day(articles)
         .select(slot_number(F.col("published_at"), slot_length).alias("slot"))
-        .distinct()
+        .groupBy(F.floor(slot / _SLOTS_PER_BLOCK).alias("block"))
+        .agg(F.sort_array(F.collect_set(slot)).alias("covered"))
     )
-    inner_steps = covered.select(F.lag(slot).over(within).alias("previous"), slot)
-    outer_steps = (
-        covered.groupBy(F.floor(slot / _SLOTS_PER_BLOCK).alias("block"))
-        .agg(F.min(slot).alias("slot"), F.max(slot).alias("last"))
-        .select(F.lag("last").over(Window.orderBy("block")).alias("previous"), slot)
+    inner_steps = blocks.select(covered, F.posexplode_outer(covered).alias("index", "slot")).select(
+        F.get(covered, F.col("index") - 1).alias("previous"), slot
     )
+    ends = blocks.select(F.array_min(covered).alias("slot"), F.array_max(covered).alias("last"))
+    outer_steps = ends.select(F.lag("last").over(Window.orderBy(slot)).alias("previous"), slot)
     first_empty = F.col("previous") + 1
     return (
         inner_steps.union(outer_steps)

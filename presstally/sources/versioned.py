@@ -24,7 +24,8 @@ from pyspark.sql.types import StructType
 from presstally import filesystem
 from presstally.sources.day_tables import folder_writer
 
-_COMMIT_NAME = re.compile(r"[0-9]{10}-([\w.-]+)\.json")
+_BATCH_NAME = r"[\w.-]+"
+_COMMIT_NAME = re.compile(rf"[0-9]+-({_BATCH_NAME})\.json")
 
 
 def month_part(time: str) -> Column:
@@ -81,7 +82,8 @@ class VersionedTable:
         """Add ``rows`` and drop what the ``replacing`` parts held, unless ``batch`` is applied."""
         if batch in self._batches:
             return
-        commit_file = self._commit_file(len(self._batches), batch)
+        if not re.fullmatch(_BATCH_NAME, batch):
+            raise ValueError(f"a batch is named with letters, digits, dots and dashes: {batch!r}")
         write_id = uuid.uuid4().hex
         data = f"{self.path}/data/{write_id}"
         folder_writer(rows.to(self.schema).withColumn("part", self.part), "part").parquet(data)
@@ -89,7 +91,11 @@ class VersionedTable:
         folders = {part: ids for part, ids in self._folders(None).items() if part not in replacing}
         for part in filesystem.partition_values(self.spark, data, "part"):
             folders.setdefault(part, []).append(write_id)
-        filesystem.publish_small_file(self.spark, commit_file, json.dumps(folders, sort_keys=True))
+        sequence = len(self._batches)
+        if filesystem.any_match(self.spark, self._commit_file(sequence, "*")):
+            raise FileExistsError(f"another writer has changed {self.path} since it was opened")
+        listing = json.dumps(folders, sort_keys=True)
+        filesystem.publish_small_file(self.spark, self._commit_file(sequence, batch), listing)
         self._batches.append(batch)
 
     def live_folders(self, versions: int = 2) -> set[str]:
@@ -113,7 +119,4 @@ class VersionedTable:
         return f"{self.path}/data/{write_id}/part={part}"
 
     def _commit_file(self, sequence: int, batch: str) -> str:
-        name = f"{sequence:010d}-{batch}.json"
-        if not _COMMIT_NAME.fullmatch(name):
-            raise ValueError(f"a batch is named with letters, digits, dots and dashes: {batch!r}")
-        return f"{self.path}/commits/{name}"
+        return f"{self.path}/commits/{sequence:010d}-{batch}.json"

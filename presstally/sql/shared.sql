@@ -157,7 +157,7 @@ strict_top_ten AS (
 lenient_records AS (
     SELECT
         [
-            nullif(regexp_replace(field, '(?s)^"(.*?)"?$', '\1'), '')
+            nullif(regexp_replace(field, '^"(.*)"$|^"([^"]*)$', '\1\2'), '')
             FOR field IN regexp_extract_all(chr(9) || line_text, '\t("[^"]*$|[^\t]*)', 1)
         ] AS field,
         CASE
