@@ -34,6 +34,15 @@ def strip_offsets(text: Column) -> Column:
     return F.regexp_replace(text, ",[0-9]+", "")
 
 
+def fragments(packed: Column) -> Column:
+    """Cut a list into lists of one entry, in which every rule finds the mentions of the whole.
+
+    The last fragment keeps any closing semicolons. Offsets become 0, so that the mentions of a
+    name give equal fragments.
+    """
+    return F.split(F.regexp_replace(packed, r",[0-9]+(?![^;])", ",0"), r";(?=;*+[^;])", -1)
+
+
 def entry_head(entry: Column) -> Column:
     """The text before the entry's first comma, or all of it."""
     return F.substring_index(entry, ",", 1)

@@ -8,23 +8,22 @@ from pyspark.sql import functions as F
 from presstally.functions.dates import published_at, seconds_between
 from presstally.sources.downloads import finished_segments, stored_bytes
 from presstally.sources.schema import COLLECTION_FIELD
-from presstally.sources.segments import RECORD_WIDTH, field_at, field_count, parse_collection
+from presstally.sources.segments import RECORD_WIDTH, field_at, parse_collection, with_fields
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Each segment line with its ``field_count`` and the first ``reason``, if any, to reject it."""
-    line = F.col("line_text")
-    leading_fields = F.split(F.substring_index(line, "\t", 3), "\t")
-    collection = field_at(leading_fields, COLLECTION_FIELD)
+    line, fields = F.col("line_text"), F.col("fields")
+    collection = field_at(fields, COLLECTION_FIELD)
     reason = (
         F.when(line == "", "blank")
-        .when(F.col("field_count") != RECORD_WIDTH, "width")
-        .when(published_at(field_at(leading_fields, "pubdate")).isNull(), "date")
+        .when(F.size(fields) != RECORD_WIDTH, "width")
+        .when(published_at(field_at(fields, "pubdate")).isNull(), "date")
         .when(collection.isNotNull() & parse_collection(collection).isNull(), "collection")
         .when(line.startswith('"') | line.contains('\t"'), "quote")
     )
-    counted = finished_segments(lines).withColumn("field_count", field_count(line).cast("long"))
-    return counted.withColumn("reason", reason)
+    verdict = {"field_count": F.size(fields).cast("long"), "reason": reason}
+    return with_fields(finished_segments(lines)).withColumns(verdict).drop("fields")
 
 
 def sort_out_lines(lines: DataFrame, accepted_folder: str, quarantine_folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from presstally.functions.names import (
     FALSE_NAME_MARK,
     NameRule,
     entry_head,
+    fragments,
     name_list,
     split_keep_trailing,
 )
@@ -38,7 +39,7 @@ def with_day_key(articles: DataFrame) -> DataFrame:
 
 
 def with_calendar_day(articles: DataFrame) -> DataFrame:
-    """The articles with a valid time, which is added as ``published_at`` and, as a date, ``day``."""
+    """The articles with a valid time, added as ``published_at`` and, as a date, as ``day``."""
     timed = articles.withColumn("published_at", published_at(F.col("pubdate")))
     dated = timed.where(F.col("published_at").isNotNull())
     return dated.withColumn("day", F.col("published_at").cast("date"))
@@ -83,34 +84,6 @@ def names_per_article(articles: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def mentions_by_rule(
-    articles: DataFrame,
-    *carried: str,
-    rules: Sequence[NameRule],
-    mark: str | None = FALSE_NAME_MARK,
-) -> DataFrame:
-    """The mentions under several rules, told apart by ``name_rule``, from a single scan."""
-    piece = F.col("piece")
-    readings = [
-        F.struct(
-            F.lit(rule.label).alias("name_rule"),
-            rule.pieces(F.col("allnames"), mark).alias("pieces"),
-        )
-        for rule in rules
-    ]
-    names = [
-        F.when((F.col("name_rule") == rule.label) & rule.accepts(piece, mark), rule.name_of(piece))
-        for rule in rules
-    ]
-    return (
-        with_names(articles)
-        .select(*carried, F.inline(F.array(*readings)))
-        .select(*carried, "name_rule", F.explode("pieces").alias("piece"))
-        .select(*carried, "name_rule", F.coalesce(*names).alias("name"))
-        .where(F.col("name").isNotNull())
-    )
-
-
 def tagged_mentions(articles: DataFrame, *carried: str, kinds: Sequence[str]) -> DataFrame:
     """One row per entry of the tagged lists: the ``carried`` columns, ``kind`` and ``name``."""
     lists = [
@@ -146,8 +119,45 @@ def name_counts(
     return tally(mentions(articles, *group, rule=rule, mark=mark), *group, "name")
 
 
+def counts_by_rule(articles: DataFrame, *group: str, rules: Sequence[NameRule]) -> DataFrame:
+    """Like :func:`name_counts` for several rules at once, with a column named after each rule.
+
+    Equal entries are counted first, so the rules read each different entry only once.
+    """
+    entries = with_names(articles).withColumn("entry", F.explode(fragments(F.col("allnames"))))
+    entry, piece, label = F.col("entry"), F.col("piece"), F.col("label")
+    readings = [
+        F.struct(F.lit(rule.label).alias("label"), rule.pieces(entry, FALSE_NAME_MARK).alias("cut"))
+        for rule in rules
+    ]
+    names = [
+        F.when((label == rule.label) & rule.accepts(piece, FALSE_NAME_MARK), rule.name_of(piece))
+        for rule in rules
+    ]
+    totals = [
+        F.sum(F.when(label == rule.label, F.col("mentions")).otherwise(0)).alias(rule.label)
+        for rule in rules
+    ]
+    return (
+        tally(entries, *group, entry)
+        .select(*group, "mentions", F.inline(F.array(*readings)))
+        .select(*group, "mentions", label, F.explode("cut").alias("piece"))
+        .groupBy(*group, F.coalesce(*names).alias("name"))
+        .agg(*totals)
+        .where(F.col("name").isNotNull())
+    )
+
+
+def where_counted(counts: DataFrame, condition: Column) -> DataFrame:
+    """Filter counts by a costly test of their key, once per count.
+
+    Spark would move a test of the key alone ahead of the counting, where it runs per mention.
+    """
+    return counts.where(condition | (F.col("mentions") < 0))
+
+
 def counts_by_day_key(articles: DataFrame) -> DataFrame:
-    """``(day, name, mentions)`` by text day key; a malformed or null key is a day like any other."""
+    """``(day, name, mentions)`` by text day key, even one that is malformed or null."""
     return name_counts(with_day_key(articles), "day")
 
 

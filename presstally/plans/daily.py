@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from presstally.functions.dates import iso_day
 from presstally.functions.names import CLEAN, FALSE_NAME_MARK, HEAD, STRIP, TOKENS, NameRule
-from presstally.operators.mentions import mentions_by_rule, name_counts, tally, with_day_key
+from presstally.operators.mentions import counts_by_rule, name_counts, with_day_key
 from presstally.operators.ranking import TOP_TEN, top_exact, top_with_ties
 from presstally.sources.reports import REPORT_STYLES, write_report
 from presstally.sources.segments import read_lines, read_segments, strict_records
@@ -88,18 +88,14 @@ STRICT_PLAN = DailyPlan(reading="strict", rule=CLEAN, keep_ties=False, style="li
 PLANS = {"standard": STANDARD_PLAN, "head": HEAD_PLAN, "tokens": TOKEN_PLAN, "strict": STRICT_PLAN}
 
 
-def rank_under_rules(
-    articles: DataFrame,
-    rules: Sequence[NameRule],
-    k: int = TOP_TEN,
-    mark: str | None = FALSE_NAME_MARK,
-) -> DataFrame:
+def rank_under_rules(articles: DataFrame, rules: Sequence[NameRule], k: int = TOP_TEN) -> DataFrame:
     """Each day's leaders under several name rules side by side, from one scan.
 
     Ties at the cut all stay; ``in_exact_ten`` marks those that a list of just ``k`` would hold.
     """
     group = ["name_rule", "day"]
-    found = mentions_by_rule(with_day_key(articles), "day", rules=rules, mark=mark)
-    leaders = top_with_ties(tally(found, *group, "name"), group, k)
+    side_by_side = counts_by_rule(with_day_key(articles), "day", rules=rules)
+    counts = side_by_side.unpivot(["day", "name"], None, "name_rule", "mentions")
+    leaders = top_with_ties(counts.where(F.col("mentions") > 0), group, k)
     position = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("mentions"), "name"))
-    return leaders.withColumn("in_exact_ten", position <= k)
+    return leaders.select(*group, "name", "mentions", "rnk", (position <= k).alias("in_exact_ten"))

@@ -38,13 +38,12 @@ def scan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each segment line at its tabs."""
-    fields = segments.split_fields(F.col("line_text"))
-    return _lines(spark, data_dir).select("file_name", "line_no", fields.alias("fields"))
+    return segments.with_fields(_lines(spark, data_dir)).drop("line_text")
 
 
 def filter_field_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the segment lines that have the full width."""
-    return segments.full_width(_lines(spark, data_dir))
+    return segments.full_width(_lines(spark, data_dir)).drop("fields")
 
 
 def project_by_position(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,24 +5,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from presstally.functions.names import NameRule, name_set
 from presstally.operators.joins import join_lookup
-from presstally.operators.mentions import mentions_by_rule, with_names
+from presstally.operators.mentions import counts_by_rule, with_names
 from presstally.workspace import materialize
 
 
 def compare_rules(articles: DataFrame, rules: Sequence[NameRule]) -> DataFrame:
     """The names whose totals differ between two or more rules, as ``<rule>_mentions``."""
-    totals = {f"{rule.label}_mentions": F.col("name_rule") == rule.label for rule in rules}
-    return (
-        mentions_by_rule(articles, rules=rules)
-        .groupBy("name")
-        .agg(*(F.count_if(applies).alias(column) for column, applies in totals.items()))
-        .where(F.least(*totals) != F.greatest(*totals))
-    )
+    labels = [rule.label for rule in rules]
+    disputed = counts_by_rule(articles, rules=rules).where(F.least(*labels) != F.greatest(*labels))
+    return disputed.withColumnsRenamed({label: f"{label}_mentions" for label in labels})
 
 
 def find_boilerplate(
@@ -70,12 +66,16 @@ def find_spelling_variants(totals: DataFrame, min_length: int = 8) -> DataFrame:
     )
     # A cut at 0 deletes nothing.
     remainder = F.concat(F.left(name, cut - 1), F.substr(name, cut + 1))
-    keys = names.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(name)))).select(
-        F.xxhash64(remainder).alias("key"), "id", "cut"
+    shared_keys = materialize(
+        names.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(name))))
+        .select(F.xxhash64(remainder).alias("key"), "id", "cut")
+        .withColumn("is_shared", F.count("*").over(Window.partitionBy("key")) > 1)
+        .where("is_shared")
+        .drop("is_shared")
     )
     one_edit = (cut == F.col("other_cut")) | (F.least(cut, "other_cut") == 0)
     candidates = (
-        keys.join(keys.toDF("key", "other_id", "other_cut").hint("merge"), "key")
+        shared_keys.join(shared_keys.toDF("key", "other_id", "other_cut"), "key")
         .where((F.col("id") < F.col("other_id")) & one_edit)
         .select("id", "other_id")
         .distinct()

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presstally.functions.folding import fold_case, squeeze_spaces
 from presstally.operators.deliveries import latest_per_id, without_id
 from presstally.operators.joins import join_lookup
+from presstally.operators.mentions import where_counted
 from presstally.operators.ranking import TOP_TEN, top_with_ties
 from presstally.workspace import materialize
 
 # Up to this many partial terms are tried one by one on each name; more are matched by a join.
-MAX_INLINE_TERMS = 200
+MAX_INLINE_TERMS = 100
 
 
 def current_versions(articles: DataFrame) -> DataFrame:
@@ -28,7 +32,7 @@ def rank_folded(counts: DataFrame, k: int = TOP_TEN) -> DataFrame:
     """
     squeezed = squeeze_spaces(F.col("name"))
     folded = (
-        counts.where(squeezed != "")
+        where_counted(counts, squeezed != "")
         .groupBy("day", fold_case(squeezed).alias("folded_name"))
         .agg(
             F.min(F.struct(-F.col("mentions"), "name"))["name"].alias("label"),
@@ -52,8 +56,8 @@ def without_terms(counts: DataFrame, terms: DataFrame) -> DataFrame:
     first_terms = [row.term for row in partial.take(MAX_INLINE_TERMS + 1)]
     if len(first_terms) > MAX_INLINE_TERMS:
         return _without_substrings(materialize(counts), materialize(partial))
-    inline = F.lit(first_terms).cast("array<string>")
-    return counts.where(~F.exists(inline, lambda term: F.col("name").contains(term)))
+    holds_term = reduce(operator.or_, map(F.col("name").contains, first_terms), F.lit(False))
+    return where_counted(counts, ~holds_term)
 
 
 def _without_substrings(counts: DataFrame, terms: DataFrame) -> DataFrame:

@@ -17,36 +17,44 @@ READER_ZONES = ("America/New_York", "Asia/Kolkata", "Pacific/Auckland")
 
 def rank_periods(counts: DataFrame, grains: Sequence[str] = GRAINS, k: int = TOP_TEN) -> DataFrame:
     """The leaders of every period of each grain, from counts by date."""
-    period = ["grain", "period_start"]
     spread = _by_name(counts).select(F.inline(periods_of(F.col("day"), grains)), "name", "mentions")
-    return top_with_ties(tally(spread, *period, "name", weight=F.col("mentions")), period, k)
+    return _leaders(spread, ["grain", "period_start"], k)
 
 
 def rank_rolling(counts: DataFrame, days: int = 7, k: int = TOP_TEN) -> DataFrame:
     """For each date, the leaders of the ``days`` calendar days that end on it."""
     window_ends = F.array(*(F.date_add("day", ahead) for ahead in range(days)))
     spread = _by_name(counts).withColumn("day", F.explode(window_ends))
-    return top_with_ties(tally(spread, "day", "name", weight=F.col("mentions")), ["day"], k)
+    return _leaders(spread, ["day"], k)
+
+
+def rank_local_days(
+    articles: DataFrame, zones: Sequence[str] = READER_ZONES, k: int = TOP_TEN
+) -> DataFrame:
+    """The leaders of each calendar day as it runs in each of the time ``zones``.
+
+    Mentions are counted once, by their dates in all zones together, and only then told apart.
+    """
+    dates = {
+        f"zone_{index}": F.convert_timezone(F.lit("UTC"), F.lit(zone), "published_at").cast("date")
+        for index, zone in enumerate(zones)
+    }
+    local_days = [
+        F.struct(F.lit(zone).alias("time_zone"), F.col(date).alias("day"))
+        for zone, date in zip(zones, dates)
+    ]
+    counts = name_counts(with_calendar_day(articles).withColumns(dates), *dates)
+    spread = _by_name(counts).select(F.inline(F.array(*local_days)), "name", "mentions")
+    return _leaders(spread, ["time_zone", "day"], k)
 
 
 def _by_name(counts: DataFrame) -> DataFrame:
-    """Bring a name's daily counts together, so that copying them to periods needs no shuffle.
+    """Bring a name's counts together, so that copying them to their periods needs no shuffle.
 
-    A name has at most one row per date, so even the most mentioned one is a small group.
+    A name has only a few rows per date, so even the most mentioned one is a small group.
     """
     return counts.repartition("name")
 
 
-def rank_local_days(
-    articles: DataFrame, zones: Sequence[str] = READER_ZONES, k: int = TOP_TEN
-) -> DataFrame:
-    """The leaders of each calendar day as it runs in each of the time ``zones``."""
-    local_days = [
-        F.struct(
-            F.lit(zone).alias("time_zone"),
-            F.convert_timezone(F.lit("UTC"), F.lit(zone), "published_at").cast("date").alias("day"),
-        )
-        for zone in zones
-    ]
-    zoned = with_calendar_day(articles).select(F.inline(F.array(*local_days)), "allnames")
-    return top_with_ties(name_counts(zoned, "time_zone", "day"), ["time_zone", "day"], k)
+def _leaders(spread: DataFrame, period: list[str], k: int) -> DataFrame:
+    return top_with_ties(tally(spread, *period, "name", weight=F.col("mentions")), period, k)

@@ -25,11 +25,12 @@ def replacing_writer(rows: DataFrame, column: str, *, whole_table: bool) -> Data
 def day_folder(day: Column) -> Column:
     """The folder of a text day key.
 
-    Day keys are unchecked text. Those that are no date share one folder, so that bad data can
-    neither make countless folders nor put odd characters into a path.
+    Day keys are unchecked text. Those that do not look like a date of this century or the last
+    share one folder, so that bad data can neither make countless folders nor put odd characters
+    into a path.
     """
-    spelled = F.regexp_replace(day, r"\A([0-9]{4})([0-9]{2})([0-9]{2})\z", "$1-$2-$3")
-    return F.when((spelled != day) & spelled.try_cast("date").isNotNull(), day).otherwise("undated")
+    looks_like_date = day.rlike(r"\A(19|20)[0-9]{2}(0[1-9]|1[0-2])[0-3][0-9]\z")
+    return F.when(looks_like_date, day).otherwise("undated")
 
 
 def write_day_table(rows: DataFrame, path: str) -> DataFrame:

@@ -62,17 +62,15 @@ def _unquoted(field: str) -> Column:
 
 def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
     """Each raw line of the files that ``pattern`` matches, as ``line_text``."""
-    return require_files(spark.read.text(pattern), pattern).select(F.col("value").alias("line_text"))
+    lines = require_files(spark.read.text(pattern), pattern)
+    return lines.select(F.col("value").alias("line_text"))
 
 
-def split_fields(line: Column) -> Column:
-    """The tab-separated fields of a line, empty ones included."""
-    return F.split(line, "\t", -1)
-
-
-def field_count(line: Column) -> Column:
-    """How many fields the line has, found without cutting it up."""
-    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit("\t"))) + 1
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Add the tab-separated ``fields`` of each ``line_text``, empty ones included."""
+    # Spark copies a plain expression into each filter that uses it, but never a generator. Going
+    # through one makes sure that a line is split only once.
+    return lines.withColumn("fields", F.explode(F.array(F.split("line_text", "\t", -1))))
 
 
 def field_at(fields: Column, name: str) -> Column:
@@ -86,22 +84,24 @@ def parse_collection(text: Column) -> Column:
 
 
 def full_width(lines: DataFrame, width: int = RECORD_WIDTH) -> DataFrame:
-    """The rows whose ``line_text`` has exactly ``width`` fields."""
-    return lines.where(field_count(F.col("line_text")) == width)
+    """The rows whose ``line_text`` has exactly ``width`` fields, with those ``fields``."""
+    return with_fields(lines).where(F.size("fields") == width)
 
 
 def strict_records(lines: DataFrame, *carried: str) -> DataFrame:
     """The ``carried`` columns and the article fields of each full-width ``line_text``."""
     values = {name: field_at(F.col("fields"), name) for name in ARTICLE_FIELDS}
     values[COLLECTION_FIELD] = parse_collection(values[COLLECTION_FIELD])
-    return (
-        full_width(lines)
-        .select(*carried, split_fields(F.col("line_text")).alias("fields"))
-        .select(*carried, *(value.alias(name) for name, value in values.items()))
-    )
+    columns = [value.alias(name) for name, value in values.items()]
+    return full_width(lines).select(*carried, *columns)
 
 
 def record_line() -> Column:
     """The article fields as one segment line. Tabs and line breaks in a value become spaces."""
-    values = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ARTICLE_FIELDS]
-    return F.concat_ws("\t", *(F.regexp_replace(value, r"[\t\r\n]", " ") for value in values))
+
+    def on_one_line(value: Column) -> Column:
+        # The test is several times cheaper than the translation, which few values need.
+        is_broken = value.contains("\t") | value.contains("\r") | value.contains("\n")
+        return F.coalesce(F.when(is_broken, F.translate(value, "\t\r\n", "   ")), value, F.lit(""))
+
+    return F.concat_ws("\t", *(on_one_line(F.col(name).cast("string")) for name in ARTICLE_FIELDS))

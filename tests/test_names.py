@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from presstally.functions.dates import day_key, iso_day, published_at, seconds_between
 from presstally.functions.folding import fold_case, squeeze_spaces
 from presstally.functions.names import NAME_RULES
-from presstally.operators.mentions import mentions, mentions_by_rule, names_per_article
+from presstally.operators.mentions import counts_by_rule, mentions, names_per_article
 from tests.builders import rows_of, table
 
 # A list, and the names that the strip, head, tokens and clean rules find in it.
@@ -44,10 +44,10 @@ def test_name_rule(lists, label):
 
 
 def test_rules_side_by_side_read_as_they_do_alone(lists):
-    found = rows_of(mentions_by_rule(lists, "allnames", rules=list(NAME_RULES.values())))
+    found = counts_by_rule(lists, "allnames", rules=list(NAME_RULES.values())).collect()
     for label in NAME_RULES:
-        mine = [(packed, name) for packed, rule, name in found if rule == label]
-        assert mine == expected_mentions(label)
+        mine = [(row.allnames, row["name"]) for row in found for _ in range(row[label])]
+        assert sorted(mine) == expected_mentions(label)
 
 
 @pytest.mark.parametrize(("mark", "names"), [("da", ["Category"]), (None, ["Ada", "Category"])])

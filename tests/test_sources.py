@@ -3,7 +3,6 @@ from datetime import datetime
 
 import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
-from pyspark.sql import functions as F
 
 from presstally.sources import reports
 from presstally.sources.day_tables import read_one_day, write_day_table
@@ -99,7 +98,7 @@ def test_a_day_table_keeps_odd_day_keys_and_is_replaced_by_a_rerun(spark, tmp_pa
     write_day_table(table(spark, "day string, n int", [("20230101", 0)]), path)
     assert rows_of(write_day_table(table(spark, "day string, n int", rows), path)) == rows
     folders = sorted(folder.name for folder in (tmp_path / "days").glob("day_folder=*"))
-    assert folders == ["day_folder=00010101", "day_folder=20240229", "day_folder=undated"]
+    assert folders == ["day_folder=20240229", "day_folder=20240230", "day_folder=undated"]
     for row in rows:
         assert rows_of(read_one_day(spark, path, row[0])) == [row]
 
