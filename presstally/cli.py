@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import datetime
 
@@ -27,6 +28,7 @@ from presstally.streaming.episodes import NameEpisodes
 from presstally.streaming.feeds import watch_articles, watch_segments
 from presstally.streaming.leaders import DailyLeaders, HourlyLeaders
 from presstally.streaming.redeliveries import FirstDeliveries, RevisedCounts
+from presstally.workspace import scratch
 
 STREAMS = {
     "daily-leaders": DailyLeaders,
@@ -66,20 +68,22 @@ def load(args: argparse.Namespace) -> None:
 
 def check(args: argparse.Namespace) -> None:
     """Sort the lines of segment files into accepted and quarantined ones."""
-    lines = read_downloads(_session(args), args.pattern)
-    sort_out_lines(lines, args.accepted, args.quarantine).groupBy("reason").count().show()
+    with _tidy_session(args) as spark:
+        lines = read_downloads(spark, args.pattern)
+        sort_out_lines(lines, args.accepted, args.quarantine).groupBy("reason").count().show()
 
 
 def compact(args: argparse.Namespace) -> None:
     """Rewrite whole days of small segment files as a few large files."""
-    compact_downloads(read_downloads(_session(args), args.pattern), args.output).show()
+    with _tidy_session(args) as spark:
+        compact_downloads(read_downloads(spark, args.pattern), args.output).show()
 
 
 def merge(args: argparse.Namespace) -> None:
     """Merge segment files into a table with one current row per record."""
-    spark = _session(args)
-    outcomes = merge_lines(record_table(spark, args.table), read_downloads(spark, args.pattern))
-    outcomes.groupBy("outcome").count().show()
+    with _tidy_session(args) as spark:
+        lines = read_downloads(spark, args.pattern)
+        merge_lines(record_table(spark, args.table), lines).groupBy("outcome").count().show()
 
 
 def watch(args: argparse.Namespace) -> None:
@@ -103,11 +107,12 @@ def run(args: argparse.Namespace) -> None:
     options = {name: value for name in ("output", "cutoff") if (value := getattr(args, name))}
     for name in options.keys() - inspect.signature(job).parameters.keys():
         raise UsageError(f"{args.job} takes no --{name}")
-    result = job(_session(args), args.data_dir, **options)
-    if args.result:
-        result.write.parquet(args.result)
-    else:
-        result.show(truncate=40)
+    with _tidy_session(args) as spark:
+        result = job(spark, args.data_dir, **options)
+        if args.result:
+            result.write.parquet(args.result)
+        else:
+            result.show(truncate=40)
 
 
 def list_jobs(args: argparse.Namespace) -> None:
@@ -180,6 +185,13 @@ def _session(args: argparse.Namespace) -> SparkSession:
     return open_session(f"presstally {args.command}")
 
 
+@contextmanager
+def _tidy_session(args: argparse.Namespace) -> Iterator[SparkSession]:
+    spark = _session(args)
+    with scratch(spark):
+        yield spark
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command in ``argv``, by default that of the process."""
     parser = build_parser()

@@ -50,7 +50,8 @@ def apply_weekly_loads(
     loaded_at = F.col("loaded_at")
     pending = articles
     for start, end in _stretches(table.batches):
-        pending = pending.where((loaded_at < time_literal(start)) | (loaded_at >= time_literal(end)))
+        is_applied = (loaded_at >= time_literal(start)) & (loaded_at < time_literal(end))
+        pending = pending.where(~is_applied)
     week = F.trunc(loaded_at.cast("date"), "week")
     if until is not None:
         pending = pending.where(week <= F.lit(until - _WEEK))

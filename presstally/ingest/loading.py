@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from presstally.functions.dates import day_key, published_at
 from presstally.functions.names import entry_head, entry_offset, is_name, split_keep_trailing
 from presstally.operators.mentions import with_day_key, with_names
-from presstally.sources.day_tables import replacing_writer
+from presstally.sources.day_tables import replace_folders
 from presstally.sources.downloads import finished_segments, stored_bytes
 from presstally.sources.segments import read_segments, record_line
 
@@ -23,8 +23,7 @@ def load_segments(spark: SparkSession, pattern: str, path: str) -> DataFrame:
         .withColumn("published_at", published_at(F.col("pubdate")))
         .withColumn("published_on", F.col("published_at").cast("date"))
     )
-    replacing_writer(records, "published_on", whole_table=True).parquet(path)
-    return spark.read.schema(records.schema).parquet(path).drop("published_on")
+    return replace_folders(records, path, "published_on", whole_table=True).drop("published_on")
 
 
 def unpack_mentions(articles: DataFrame) -> DataFrame:
@@ -50,10 +49,9 @@ def export_archive(articles: DataFrame, path: str) -> DataFrame:
     The ranking jobs read the result with the pattern ``<path>/load_day=*``. Returns the lines as
     read back.
     """
-    lines = articles.select(F.col("loaded_at").cast("date").alias("load_day"), record_line())
-    replacing_writer(lines, "load_day", whole_table=True).text(path)
-    written = articles.sparkSession.read.schema("line_text string, load_day date").text(path)
-    return written.select("load_day", "line_text")
+    load_day = F.col("loaded_at").cast("date").alias("load_day")
+    lines = articles.select(load_day, record_line().alias("line_text"))
+    return replace_folders(lines, path, "load_day", whole_table=True, file_format="text")
 
 
 def compact_downloads(lines: DataFrame, path: str) -> DataFrame:
@@ -63,9 +61,8 @@ def compact_downloads(lines: DataFrame, path: str) -> DataFrame:
     in and how many lines and bytes are now stored.
     """
     dated = finished_segments(lines).withColumn("file_day", day_key(F.col("file_name")))
-    replacing_writer(dated.select("file_day", "line_text"), "file_day", whole_table=False).text(path)
-
-    written = lines.sparkSession.read.schema("line_text string, file_day string").text(path)
+    text = dated.select("file_day", "line_text")
+    written = replace_folders(text, path, "file_day", whole_table=False, file_format="text")
     stored = written.groupBy("file_day").agg(
         F.count("*").alias("line_count"), F.sum(stored_bytes()).alias("total_bytes")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from presstally.functions.dates import closing_time
 from presstally.operators.mentions import mentions, with_calendar_day
 from presstally.operators.ranking import TOP_TEN, top_with_ties
-from presstally.sources.day_tables import replacing_writer
+from presstally.sources.day_tables import replace_folders
 from presstally.workspace import materialize
 
 REPORT_SCHEMA = "day date, name string, mentions bigint, rnk bigint"
@@ -33,7 +33,7 @@ def publish_first_report(counts: DataFrame, path: str, k: int = TOP_TEN) -> None
     """Store each day's top ``k`` as it stood when the day closed."""
     on_time = counts.select("day", "name", F.col("on_time").alias("mentions"))
     leaders = top_with_ties(on_time.where(F.col("mentions") > 0), ["day"], k)
-    replacing_writer(leaders, "day", whole_table=False).parquet(path)
+    replace_folders(leaders, path, "day", whole_table=False)
 
 
 def restate_report(counts: DataFrame, path: str, k: int = TOP_TEN) -> DataFrame:
@@ -41,15 +41,13 @@ def restate_report(counts: DataFrame, path: str, k: int = TOP_TEN) -> DataFrame:
 
     Returns the report as it was, in ``first_*`` columns, beside the new one, in ``final_*``.
     """
-    spark = counts.sparkSession
-    first = materialize(read_report(spark, path))
+    first = materialize(read_report(counts.sparkSession, path))
     totals = counts.select("day", "name", (F.col("on_time") + F.col("late")).alias("mentions"))
     late_days = counts.where(F.col("late") > 0).select("day").distinct()
     corrected = top_with_ties(totals, ["day"], k).join(late_days, "day")
-    replacing_writer(corrected, "day", whole_table=False).parquet(path)
+    final = replace_folders(corrected, path, "day", whole_table=False)
 
     def prefixed(report: DataFrame, prefix: str) -> DataFrame:
         return report.withColumnsRenamed({name: prefix + name for name in ("mentions", "rnk")})
 
-    final = read_report(spark, path)
     return prefixed(first, "first_").join(prefixed(final, "final_"), ["day", "name"], "full")

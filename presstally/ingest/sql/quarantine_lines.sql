@@ -9,7 +9,8 @@ SELECT
             OR fields[2] < '0001'
             OR try_strptime(fields[2], '%Y%m%d%H%M%S') IS NULL THEN 'date'
         WHEN fields[3] <> '' AND (
-            NOT regexp_full_match(fields[3], '[+-]?[0-9]+') OR try_cast(fields[3] AS INTEGER) IS NULL
+            NOT regexp_full_match(fields[3], '[+-]?[0-9]+')
+            OR try_cast(fields[3] AS INTEGER) IS NULL
         ) THEN 'collection'
         WHEN list_bool_or([starts_with(field, '"') FOR field IN fields]) THEN 'quote'
     END AS reason

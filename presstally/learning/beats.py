@@ -48,7 +48,8 @@ def find_beats(articles: DataFrame, beats: int = 12, min_rows: int = 10, seed: i
         .groupBy("name", "theme")
         .agg(F.count("*").alias("rows"), F.count_if(F.col("index") == 0).alias("firsts"))
     )
-    by_use = number_rows(usage.groupBy("theme").sum("rows"), [F.desc("sum(rows)"), "theme"], "place")
+    totals = usage.groupBy("theme").agg(F.sum("rows").alias("rows"))
+    by_use = number_rows(totals, [F.desc("rows"), "theme"], "place")
     axes = materialize(by_use.select("theme", F.pmod(F.col("place") - 1, MAX_AXES).alias("axis")))
     width = min(max(axes.count(), 1), MAX_AXES)
 

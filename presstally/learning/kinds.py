@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from presstally.functions.dates import time_literal
 from presstally.functions.folding import squeeze_spaces
 from presstally.operators.mentions import mentions, tagged_mentions
+from presstally.operators.ranking import TOP_TEN, top_exact
 from presstally.workspace import materialize
 
 # In alphabetical order, which settles ties between tags.
@@ -36,9 +37,7 @@ def classify_names(articles: DataFrame, cutoff: datetime) -> DataFrame:
             HashingTF(inputCol="clues", outputCol="features", numFeatures=2**16, binary=True),
             LogisticRegression(maxIter=20, regParam=0.001, family="multinomial"),
         ]
-        clues = spelling_clues(F.col("name"))
-        model = Pipeline(stages=stages).fit(training.withColumn("clues", clues))
-        predicted = model.transform(names.withColumn("clues", clues))
+        predicted = Pipeline(stages=stages).fit(_with_clues(training)).transform(_with_clues(names))
     kinds = F.lit(list(KINDS))
     return predicted.select(
         "name",
@@ -48,16 +47,30 @@ def classify_names(articles: DataFrame, cutoff: datetime) -> DataFrame:
     )
 
 
-def spelling_clues(name: Column) -> Column:
-    """What a name's spelling gives away: its words, their number, how it begins and ends."""
-    text = F.lower(squeeze_spaces(name))
-    words = F.split(text, " ")
+def rank_by_kind(counts: DataFrame, classified: DataFrame, k: int = TOP_TEN) -> DataFrame:
+    """Each day's first ``k`` names of each kind. The model decides only where there is no tag."""
+    kinds = classified.select(
+        "name",
+        F.coalesce("tagged_kind", "predicted_kind").alias("kind"),
+        F.col("tagged_kind").isNull().alias("predicted"),
+    )
+    leaders = top_exact(counts.join(kinds, "name"), ["day", "kind"], k)
+    return leaders.select("day", "kind", "name", "predicted", "mentions", "rnk")
+
+
+def _with_clues(names: DataFrame) -> DataFrame:
+    """Add what a name's spelling gives away: its words, their number, how it begins and ends."""
+    text, words = F.col("text"), F.col("words")
     shape = F.array(
-        F.format_string("words %d", F.size(words)),
-        F.format_string("begins %s", F.substring_index(text, " ", 1)),
-        *(F.format_string("ends %s", F.right(text, F.lit(length))) for length in range(2, 6)),
+        F.concat(F.lit("words "), F.size(words).cast("string")),
+        F.concat(F.lit("begins "), F.substring_index(text, " ", 1)),
+        *(F.concat(F.lit("ends "), F.right(text, F.lit(length))) for length in range(2, 6)),
+    )
+    return (
+        names.withColumn("text", F.lower(squeeze_spaces(F.col("name"))))
+        .withColumn("words", F.split(text, " "))
+        .withColumn("clues", F.concat(words, shape))
     )
-    return F.concat(words, shape)
 
 
 def _commonest_tags(articles: DataFrame, cutoff: datetime) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from presstally.learning import beats, embeddings, forecasting, kinds, neighbours, referents, tone
 from presstally.network.casts import store_casts
-from presstally.operators.mentions import counts_by_date
+from presstally.operators.mentions import counts_by_date, counts_by_day_key
 from presstally.sources.tables import read_articles, read_table
 
 # By default the predictive jobs learn from the news before this time and are tried on the rest.
@@ -38,6 +38,13 @@ def classify_name_kind(
     return kinds.classify_names(read_articles(spark, data_dir), cutoff)
 
 
+def daily_top_names_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each day's persons, organizations and places among all names, tagged or not."""
+    articles = read_articles(spark, data_dir)
+    classified = kinds.classify_names(articles, datetime.max)
+    return kinds.rank_by_kind(counts_by_day_key(articles), classified)
+
+
 def predict_article_tone(
     spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_ENDS
 ) -> DataFrame:
@@ -53,7 +60,7 @@ def cluster_names_by_theme(spark: SparkSession, data_dir: str) -> DataFrame:
 def name_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a vector for each name from its companions, and list the five closest to each."""
     vectors = embeddings.embed_names(store_casts(read_articles(spark, data_dir)))
-    return neighbours.nearest_neighbours(vectors)
+    return vectors.join(neighbours.nearest_neighbours(vectors), "name")
 
 
 def disambiguate_names(spark: SparkSession, data_dir: str) -> DataFrame:

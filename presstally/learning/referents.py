@@ -72,7 +72,8 @@ def _theme_fields(beats: Beats) -> DataFrame:
     field_of_beat = np.linalg.matrix_power(alike, len(alike)).argmax(axis=1)
     field_of_axis = field_of_beat[directions.argmax(axis=0)].tolist()
 
-    numbered = beats.axes.withColumn("number", F.get(F.lit(field_of_axis), F.col("axis").cast("int")))
+    number = F.get(F.lit(field_of_axis), F.col("axis").cast("int"))
+    numbered = beats.axes.withColumn("number", number)
     leading_theme = F.min(F.struct("axis", "theme"))["theme"]
     labels = numbered.groupBy("number").agg(leading_theme.alias("field"))
     return materialize(numbered.join(F.broadcast(labels), "number").select("theme", "field"))
@@ -105,7 +106,8 @@ def _mentions_in_fields(articles: DataFrame, theme_fields: DataFrame) -> DataFra
 def _find_homonyms(attached: DataFrame) -> DataFrame:
     """The names with several ``homes``, the largest first. There are no more fields than beats."""
     count = F.col("articles")
-    usage = attached.dropna(subset="field").groupBy("name", "field").agg(F.sum(count).alias("articles"))
+    in_fields = attached.dropna(subset="field")
+    usage = materialize(in_fields.groupBy("name", "field").agg(F.sum(count).alias("articles")))
     total = usage.agg(F.sum(count)).scalar()
     field_shares = usage.groupBy("field").agg((F.sum(count) / total).alias("field_share"))
     share = F.col("share")

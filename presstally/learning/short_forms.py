@@ -135,5 +135,6 @@ def _former_targets(edits: DataFrame, aliases: DataFrame) -> DataFrame:
     """Everything that an alias has ever stood for, in its final form."""
     finals = aliases.withColumnRenamed("written_name", "target_name")
     return join_lookup(edits.dropna(subset="target_name"), finals, ["target_name"], "left").select(
-        F.col("alias_name").alias("written_name"), F.coalesce("by_alias", "target_name").alias("name")
+        F.col("alias_name").alias("written_name"),
+        F.coalesce("by_alias", "target_name").alias("name"),
     )

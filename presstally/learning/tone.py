@@ -63,4 +63,5 @@ def _ridge_regression(penalty: float) -> Pipeline:
         maxIter=25,
     )
     hashing = HashingTF(inputCol="terms", outputCol="counts", numFeatures=HASH_WIDTH)
-    return Pipeline(stages=[hashing, Normalizer(inputCol="counts", outputCol="features"), regression])
+    scaling = Normalizer(inputCol="counts", outputCol="features")
+    return Pipeline(stages=[hashing, scaling, regression])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from presstally.network.graph import NameGraph
 from presstally.operators.joins import repeated_join, rows_fit_broadcast
-from presstally.workspace import materialize, new_folder, temporary_tables
+from presstally.workspace import materialize, new_folder, scratch
 
 # Scores are stored after this many steps, which bounds both the plan and the work that a lost
 # executor can cost.
@@ -22,8 +22,9 @@ def pagerank(graph: NameGraph, steps: int = 20, damping: float = 0.85) -> DataFr
     arcs = graph.arcs().drop("neighbour_rows")
     # Links run both ways, so what arrives at a node also tells its own degree and total weight.
     totals = [F.count("*").alias("degree"), F.sum("together").alias("weight")]
-    with temporary_tables(spark) as keep:
-        linked = keep(arcs.groupBy("id").agg(*totals))
+    result = new_folder(spark, "pagerank")
+    with scratch(spark):
+        linked = materialize(arcs.groupBy("id").agg(*totals))
         size = max(linked.count(), 1)
         scores = linked.withColumn("score", F.lit(1 / size))
         received = F.sum(F.col("per_weight") * F.col("together"))
@@ -32,10 +33,11 @@ def pagerank(graph: NameGraph, steps: int = 20, damping: float = 0.85) -> DataFr
             for step in range(steps):
                 offers = scores.select("id", (F.col("score") / F.col("weight")).alias("per_weight"))
                 if step and step % _STEPS_PER_TABLE == 0:
-                    offers = keep(offers)
+                    offers = materialize(offers)
                 arrived = along_arcs(offers).groupBy(F.col("neighbour").alias("id"))
                 scores = arrived.agg(*totals, next_score)
-            return materialize(scores.join(graph.nodes, "id").select("name", "degree", "score"))
+            named = scores.join(graph.nodes, "id").select("name", "degree", "score")
+            return materialize(named, result)
 
 
 def hops_from(graph: NameGraph, origins: DataFrame) -> DataFrame:

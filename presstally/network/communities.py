@@ -16,7 +16,7 @@ from presstally.network.casts import members
 from presstally.network.graph import build_graph
 from presstally.operators.components import both_directions, relabel
 from presstally.operators.joins import join_lookup, repeated_join, rows_fit_broadcast
-from presstally.workspace import Keep, materialize, temporary_tables
+from presstally.workspace import materialize, new_folder, scratch
 
 # The sweeps of each phase. All nodes move at once, and two lone nodes would just swap places, so
 # the sweeps that start from lone nodes allow moves only to larger communities.
@@ -45,32 +45,35 @@ def find_communities(casts: DataFrame, levels: int = 3, resolution: float = 1.0)
     )
 
 
-def partition_by_modularity(links: DataFrame, levels: int = 3, resolution: float = 1.0) -> DataFrame:
+def partition_by_modularity(
+    links: DataFrame, levels: int = 3, resolution: float = 1.0
+) -> DataFrame:
     """``(id, label)`` for the nodes of stored ``(a, b, weight)`` links.
 
     Each level moves the communities of the level before as wholes. Single nodes then get a last
     chance to move. A higher ``resolution`` gives smaller communities.
     """
-    with temporary_tables(links.sparkSession) as keep:
+    result = new_folder(links.sparkSession, "communities")
+    with scratch(links.sparkSession):
         coarse = links
-        moves = labels = _move_nodes(links, None, FIRST_SWEEPS, resolution, keep)
+        moves = labels = _move_nodes(links, None, FIRST_SWEEPS, resolution)
         for _ in range(levels - 1):
             merged = relabel(coarse, moves).groupBy("a", "b")
-            coarse = keep(merged.agg(F.sum("weight").alias("weight")))
-            moves = _move_nodes(coarse, None, MERGING_SWEEPS, resolution, keep)
+            coarse = materialize(merged.agg(F.sum("weight").alias("weight")))
+            moves = _move_nodes(coarse, None, MERGING_SWEEPS, resolution)
             followed = join_lookup(labels, moves.toDF("label", "moved"), ["label"])
-            labels = keep(followed.select("id", F.col("moved").alias("label")))
-        return materialize(_move_nodes(links, labels, FINAL_SWEEPS, resolution, keep))
+            labels = materialize(followed.select("id", F.col("moved").alias("label")))
+        return materialize(_move_nodes(links, labels, FINAL_SWEEPS, resolution), result)
 
 
 def _move_nodes(
-    links: DataFrame, labels: DataFrame | None, sweeps: Sequence[str], resolution: float, keep: Keep
+    links: DataFrame, labels: DataFrame | None, sweeps: Sequence[str], resolution: float
 ) -> DataFrame:
     """Improve ``labels``, or start with every node alone, by moving nodes to their best place."""
     arcs = both_directions(links, "weight")
     nodes = arcs.groupBy("id").agg(F.sum("weight").alias("strength"))
     nodes = nodes.withColumn("label", F.col("id")) if labels is None else nodes.join(labels, "id")
-    nodes = keep(nodes)
+    nodes = materialize(nodes)
     size, all_strength = nodes.agg(F.count("*"), F.sum("strength")).first()
     small = rows_fit_broadcast(links.sparkSession, size, 4)
     # Chance links two groups with this weight times the product of their strengths.
@@ -79,7 +82,7 @@ def _move_nodes(
     with repeated_join(arcs.where("id != neighbour"), "neighbour", small=small) as along_arcs:
         for sweep in sweeps:
             volumes = nodes.groupBy("label").agg(F.sum("strength").alias("volume"))
-            placed = keep(join_lookup(nodes, volumes, ["label"], small=small))
+            placed = materialize(join_lookup(nodes, volumes, ["label"], small=small))
             places = placed.select("id", "label", "volume").toDF("id", "target", "target_volume")
             # Staying is always an option, even for a node with no link into its own community.
             pulls = (
@@ -90,7 +93,7 @@ def _move_nodes(
                 .agg(F.sum("weight").alias("weight"))
             )
             options = join_lookup(pulls, placed, ["id"], small=small, keys_like=arcs)
-            nodes = _admit(keep(_wishes(options, sweep, chance)), chance, small)
+            nodes = _admit(materialize(_wishes(options, sweep, chance)), chance, small)
     return nodes.select("id", "label")
 
 
@@ -122,7 +125,8 @@ def _admit(wishes: DataFrame, chance: float, small: bool) -> DataFrame:
     crowding = chance * strength * (F.col("inflow") - strength) / 2
     admitted = (advantage >= crowding) | (F.col("id") == F.col("best"))
     label = F.when(admitted, F.col("target")).otherwise(F.col("label")).alias("label")
-    return join_lookup(wishes, queues, ["target"], "left", small=small).select("id", strength, label)
+    queued = join_lookup(wishes, queues, ["target"], "left", small=small)
+    return queued.select("id", strength, label)
 
 
 def _assign_all(casts: DataFrame, core: DataFrame) -> DataFrame:

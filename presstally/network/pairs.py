@@ -110,10 +110,10 @@ def count_nearby_pairs(articles: DataFrame, max_distance: int = 100) -> DataFram
     find the reach, the offsets are sorted together with the ends of their reaches: the i-th end
     then stands behind i other ends and behind every entry up to the last that it covers.
     """
-    spots, ends, index = F.col("spots"), F.col("ends"), F.col("index")
+    spots, index = F.col("spots"), F.col("index")
     parsed = F.transform(
         split_keep_trailing(F.col("allnames")),
-        lambda entry: F.struct(entry_offset(entry).alias("offset"), entry_head(entry).alias("name")),
+        lambda text: F.struct(entry_offset(text).alias("offset"), entry_head(text).alias("name")),
     )
     usable = F.filter(parsed, lambda spot: spot["offset"].isNotNull() & is_name(spot["name"]))
     # Offsets are doubled, and ends made odd, so that an end sorts after an equal offset.
@@ -122,13 +122,13 @@ def count_nearby_pairs(articles: DataFrame, max_distance: int = 100) -> DataFram
         F.transform(spots["offset"], lambda offset: (offset + max_distance) * 2 + 1),
     )
     end_places = F.transform(F.sort_array(events), lambda event, i: F.when(event % 2 == 1, i))
-    within_reach = F.slice(spots, index + 2, F.col("end") - 2 * index - 1)
+    reaches = F.arrays_zip(spots.alias("spot"), F.array_compact(end_places).alias("end"))
+    within_reach = F.slice(spots, index + 2, F.col("reach.end") - 2 * index - 1)
     return (
         with_names(articles)
         .select(F.sort_array(usable).alias("spots"))
-        .withColumn("ends", F.array_compact(end_places))
-        .select(spots, F.posexplode_outer(ends).alias("index", "end"))
-        .select(F.get(spots, index).alias("one"), F.explode(within_reach).alias("other"))
+        .select(spots, F.posexplode(reaches).alias("index", "reach"))
+        .select(F.col("reach.spot").alias("one"), F.explode(within_reach).alias("other"))
         .where(F.col("one.name") != F.col("other.name"))
         .groupBy(
             F.least("one.name", "other.name").alias("name_a"),

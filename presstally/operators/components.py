@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presstally.operators.joins import join_lookup, rows_fit_broadcast
-from presstally.workspace import materialize, temporary_tables
+from presstally.workspace import materialize, new_folder, scratch
 
 
 def both_directions(links: DataFrame, *carried: str) -> DataFrame:
@@ -40,26 +40,28 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     spark = links.sparkSession
     links = links.select("a", "b")
-    with temporary_tables(spark) as keep:
+    result = new_folder(spark, "components")
+    with scratch(spark):
         passes: list[tuple[DataFrame, bool]] = []
         while (size := links.count()) or not passes:
             small = rows_fit_broadcast(spark, 2 * size, 2)
-            heads = keep(_choose_heads(links, seed=len(passes)))
+            heads = materialize(_choose_heads(links, seed=len(passes)))
             passes.append((heads, small))
             between = relabel(links, heads, small=small).where(F.col("a") != F.col("b"))
             ordered = between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            links = keep(ordered.distinct())
+            links = materialize(ordered.distinct())
 
         # From the smallest graph back to the first, each node takes the label of its head.
         labels, labels_small = passes.pop()
         for heads, small in reversed(passes):
             onward = labels.toDF("head", "label")
-            stored = onward if labels_small else keep(onward)
+            stored = onward if labels_small else materialize(onward)
             joined = join_lookup(heads, stored, ["head"], "left", small=labels_small)
             labels, labels_small = joined.select("id", F.coalesce("label", "head")), small
-        return materialize(labels.toDF("id", "component"))
+        return materialize(labels.toDF("id", "component"), result)
 
 
 def _choose_heads(links: DataFrame, seed: int) -> DataFrame:
-    choices = both_directions(links).select("id", F.explode(F.array("id", "neighbour")).alias("head"))
-    return choices.groupBy("id").agg(F.min_by("head", F.xxhash64(F.lit(seed), "head")).alias("head"))
+    head = F.explode(F.array("id", "neighbour")).alias("head")
+    first_ranked = F.min_by("head", F.xxhash64(F.lit(seed), "head")).alias("head")
+    return both_directions(links).select("id", head).groupBy("id").agg(first_ranked)

@@ -13,7 +13,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, NumericType
 
 from presstally.workspace import materialize
 
@@ -45,8 +45,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     limit = broadcast_limit(table.sparkSession)
     row_bytes = F.lit(_ROW_BYTES + _FIELD_BYTES * len(table.columns)).cast("long")
     for field in table.schema:
-        if isinstance(field.dataType, StringType | ArrayType | MapType | StructType):
-            row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+        value, kind = F.col(field.name), field.dataType
+        if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+            row_bytes += _FIELD_BYTES * F.zeroifnull(F.array_size(value))
+        elif not isinstance(kind, NumericType):
+            row_bytes += F.zeroifnull(F.octet_length(value.cast("string")))
     return limit >= 0 and (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 

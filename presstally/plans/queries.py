@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from presstally.functions.names import NAME_RULES
 from presstally.operators.mentions import counts_by_day_key
-from presstally.operators.ranking import as_entries, rank_all
+from presstally.operators.ranking import as_entries, flatten_ranking, nest_ranking, rank_all
 from presstally.operators.sequences import number_rows
 from presstally.plans import daily
 from presstally.sources.day_tables import write_day_table
@@ -31,8 +31,10 @@ def daily_top_names_head(
 
 
 def daily_top_tokens(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Report, for each calendar date, the ordered list of its ten commonest name parts."""
-    return _publish(daily.TOKEN_PLAN, spark, data_dir, output)
+    """Store each calendar date's ordered list of its ten commonest name parts; show the items."""
+    plan = daily.TOKEN_PLAN
+    lists = nest_ranking(plan.rank(plan.read(spark, segment_files(spark, data_dir))), ["day"])
+    return flatten_ranking(materialize(lists, output), ["day"])
 
 
 def daily_top_names_strict(

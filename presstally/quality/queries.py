@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from presstally.functions.names import NAME_RULES
 from presstally.operators.mentions import name_counts
-from presstally.quality import feed, names
+from presstally.quality import feed, lateness, names
 from presstally.sources.tables import read_articles
 
 
@@ -26,6 +26,11 @@ def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.withColumnRenamed("slots", "quarter_hours")
 
 
+def ranking_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each day's final top ten was known after waits of up to three days."""
+    return lateness.measure_settling(read_articles(spark, data_dir))
+
+
 def name_rule_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the names whose totals would change with the name rule."""
     return names.compare_rules(read_articles(spark, data_dir), list(NAME_RULES.values()))

@@ -12,8 +12,8 @@ from presstally.workspace import materialize
 
 def current_links(edits: DataFrame) -> DataFrame:
     """``(alias_name, target_name)`` by each alias's last edit, unless that withdrew the link."""
-    latest = edits.groupBy("alias_name").agg(F.max_by("target_name", "alias_id").alias("target_name"))
-    return latest.where(F.col("target_name") != F.col("alias_name"))
+    last_target = F.max_by("target_name", "alias_id").alias("target_name")
+    return edits.groupBy("alias_name").agg(last_target).where("target_name != alias_name")
 
 
 def resolve_aliases(edits: DataFrame) -> DataFrame:

@@ -8,10 +8,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from presstally.functions.dates import published_at
 from presstally.functions.folding import fold_case, squeeze_spaces
+from presstally.functions.names import split_drop_trailing
 from presstally.operators.deliveries import latest_per_id, without_id
 from presstally.operators.joins import join_lookup
-from presstally.operators.mentions import where_counted
+from presstally.operators.mentions import where_counted, with_names
 from presstally.operators.ranking import TOP_TEN, top_with_ties
 from presstally.workspace import materialize
 
@@ -24,6 +26,20 @@ def current_versions(articles: DataFrame) -> DataFrame:
     return latest_per_id(articles).unionByName(without_id(articles))
 
 
+def without_reprints(articles: DataFrame, min_entries: int = 3) -> DataFrame:
+    """``pubdate`` and ``allnames`` of each different text, at its first valid time if it has one.
+
+    Articles with the same names at the same offsets are taken for one text, whatever their ids.
+    Lists of under ``min_entries`` entries can agree by chance, so those articles all stay.
+    """
+    listed = with_names(articles).select("pubdate", "allnames")
+    is_telling = F.size(split_drop_trailing(F.col("allnames"))) >= min_entries
+    printing = F.struct(published_at(F.col("pubdate")).isNull(), "pubdate")
+    first_printing = F.min(printing)["pubdate"].alias("pubdate")
+    originals = listed.where(is_telling).groupBy("allnames").agg(first_printing)
+    return listed.where(~is_telling).unionByName(originals)
+
+
 def rank_folded(counts: DataFrame, k: int = TOP_TEN) -> DataFrame:
     """Rank daily counts with names merged that differ only in case, spacing or Unicode form.
 

@@ -22,6 +22,12 @@ def daily_top_names_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_with_ties(counts_by_day_key(current), ["day"])
 
 
+def daily_top_names_original(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each day's names counting a syndicated text once, on the day it first ran."""
+    originals = cleaned.without_reprints(read_articles(spark, data_dir))
+    return top_with_ties(counts_by_day_key(originals), ["day"])
+
+
 def daily_top_names_folded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each day's names regardless of case, spacing and Unicode form."""
     return cleaned.rank_folded(counts_by_day_key(read_articles(spark, data_dir)))

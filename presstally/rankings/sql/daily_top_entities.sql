@@ -6,7 +6,10 @@ WITH lists AS (
     FROM archive
 ),
 tagged AS (
-    SELECT kind, day, if(kind = 'place', split_part(entry, '#', 2), split_part(entry, ',', 1)) AS name
+    SELECT
+        kind,
+        day,
+        if(kind = 'place', split_part(entry, '#', 2), split_part(entry, ',', 1)) AS name
     FROM (SELECT kind, day, unnest(string_split(packed, ';')) AS entry FROM lists)
 )
 SELECT

@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The iterative jobs run the same few hundred generated classes again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -17,8 +17,9 @@ WIDTH = 2**16
 
 
 def _counters(name: Column) -> Column:
-    layers = [layer * WIDTH + F.pmod(F.xxhash64(F.lit(layer), name), WIDTH) for layer in range(LAYERS)]
-    return F.explode(F.array(*layers)).alias("counter")
+    hashes = [F.xxhash64(F.lit(layer), name) for layer in range(LAYERS)]
+    counters = [layer * WIDTH + F.pmod(hashed, WIDTH) for layer, hashed in enumerate(hashes)]
+    return F.explode(F.array(*counters)).alias("counter")
 
 
 def build_sketch(mentions: DataFrame) -> DataFrame:

@@ -55,7 +55,9 @@ def estimate_quantiles(
     )
 
 
-def rank_sample(articles: DataFrame, one_in: int = 10, k: int = TOP_TEN, seed: int = 0) -> DataFrame:
+def rank_sample(
+    articles: DataFrame, one_in: int = 10, k: int = TOP_TEN, seed: int = 0
+) -> DataFrame:
     """The first ``k`` names in a random sample of the articles, with their counts scaled up."""
     counts = name_counts(articles.select("allnames").sample(1 / one_in, seed))
     estimates = counts.select("name", (F.col("mentions") * one_in).alias("estimated_mentions"))

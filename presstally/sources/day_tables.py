@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from presstally.filesystem import list_names, partition_values
+
 DAY_FOLDER = "day_folder"
 
+_SPARK_BOOKKEEPING = ("_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging")
+
 
 def folder_writer(rows: DataFrame, column: str) -> DataFrameWriter:
     """A writer that makes one folder per value of ``column``, with files of even size.
@@ -16,10 +20,22 @@ def folder_writer(rows: DataFrame, column: str) -> DataFrameWriter:
     return rows.hint("rebalance", column).write.partitionBy(column)
 
 
-def replacing_writer(rows: DataFrame, column: str, *, whole_table: bool) -> DataFrameWriter:
-    """A :func:`folder_writer` that replaces the whole table, or just the folders it writes to."""
+def replace_folders(
+    rows: DataFrame, path: str, column: str, *, whole_table: bool, file_format: str = "parquet"
+) -> DataFrame:
+    """Write ``rows`` in place of the whole table, or of just their own folders; read it back.
+
+    A ``path`` that holds anything but such a table is refused, so a slip cannot wipe other data.
+    """
+    spark = rows.sparkSession
+    for name in list_names(spark, path):
+        if not name.startswith((f"{column}=", *_SPARK_BOOKKEEPING)):
+            raise FileExistsError(f"{path} holds {name}, so it is no table divided by {column}")
     scope = "static" if whole_table else "dynamic"
-    return folder_writer(rows, column).mode("overwrite").option("partitionOverwriteMode", scope)
+    folder_writer(rows, column).save(path, file_format, "overwrite", partitionOverwriteMode=scope)
+    if not partition_values(spark, path, column):
+        return rows.where(F.lit(False))
+    return spark.read.load(path, file_format, rows.schema).select(*rows.columns)
 
 
 def day_folder(day: Column) -> Column:
@@ -36,8 +52,7 @@ def day_folder(day: Column) -> Column:
 def write_day_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``rows``, divided by their text ``day``; read it back."""
     divided = rows.withColumn(DAY_FOLDER, day_folder(F.col("day")))
-    replacing_writer(divided, DAY_FOLDER, whole_table=True).parquet(path)
-    return rows.sparkSession.read.schema(divided.schema).parquet(path).drop(DAY_FOLDER)
+    return replace_folders(divided, path, DAY_FOLDER, whole_table=True).drop(DAY_FOLDER)
 
 
 def read_one_day(spark: SparkSession, path: str, day: str | None) -> DataFrame:

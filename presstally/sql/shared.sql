@@ -95,7 +95,9 @@ unmarked_entries AS (
     WHERE NOT contains(entry, 'Category')
 ),
 rule_mentions AS (
-    SELECT 'strip' AS name_rule, day, name FROM stripped_entries WHERE NOT contains(name, 'Category')
+    SELECT 'strip' AS name_rule, day, name
+    FROM stripped_entries
+    WHERE NOT contains(name, 'Category')
     UNION ALL
     SELECT 'head', day, split_part(entry, ',', 1) FROM unmarked_entries
     UNION ALL

@@ -14,7 +14,6 @@ from presstally.operators.mentions import mentions, tally, with_calendar_day
 from presstally.operators.sequences import running_total
 from presstally.sources.versioned import VersionedTable, month_part
 from presstally.streaming.job import StreamJob
-from presstally.workspace import Keep
 
 # A threshold is compared only with the running totals in its own band of this width.
 _BAND_WIDTH = 64
@@ -45,11 +44,11 @@ class WatchAlerts(StreamJob):
     def prepare(self, feed: DataFrame) -> DataFrame:
         return mentions(with_calendar_day(feed), "day", "loaded_at")
 
-    def apply(self, rows: DataFrame, batch: str, keep: Keep) -> None:
-        arrivals = keep(tally(rows, *_KEY, "loaded_at"))
+    def apply(self, rows: DataFrame, batch: str) -> None:
+        arrivals = self._keep(tally(rows, *_KEY, "loaded_at"))
         earlier = self.counts.read(self.counts.parts_of(arrivals), before=batch)
-        still_open = keep(self._still_open(arrivals, earlier))
-        rises = keep(_rises(join_lookup(arrivals, still_open, _KEY)))
+        still_open = self._keep(self._still_open(arrivals, earlier))
+        rises = self._keep(_rises(join_lookup(arrivals, still_open, _KEY)))
 
         threshold = F.col("threshold")
         banded = self.watches.withColumn("band", _band(threshold))

@@ -14,7 +14,6 @@ from presstally.operators.ranking import TOP_TEN, top_with_ties
 from presstally.sources.schema import ARCHIVE_SCHEMA
 from presstally.sources.versioned import VersionedTable, month_part
 from presstally.streaming.job import StreamJob
-from presstally.workspace import Keep
 
 
 class ClosedDays(StreamJob):
@@ -33,21 +32,24 @@ class ClosedDays(StreamJob):
         self.open_counts = VersionedTable(spark, f"{folder}/open_counts", counts, day)
         self.rankings = VersionedTable(spark, f"{folder}/rankings", f"{counts}, rnk bigint", day)
         judged = StructType([*ARCHIVE_SCHEMA, StructField("reason", StringType())])
-        self.set_aside = VersionedTable(spark, f"{folder}/set_aside", judged, month_part("loaded_at"))
+        self.set_aside = VersionedTable(
+            spark, f"{folder}/set_aside", judged, month_part("loaded_at")
+        )
 
-    def apply(self, rows: DataFrame, batch: str, keep: Keep) -> None:
+    def apply(self, rows: DataFrame, batch: str) -> None:
         day = F.col("day")
         is_published = day.cast("string").isin(self.rankings.parts(before=batch))
         is_late = (F.col("loaded_at") >= closing_time(day)) | is_published
         reason = F.when(day.isNull(), "undated").when(is_late, "late")
         dated = rows.withColumn("day", published_on(F.col("pubdate")))
-        judged = keep(dated.withColumn("reason", reason))
+        judged = self._keep(dated.withColumn("reason", reason))
 
         clock = judged.agg(F.max("loaded_at")).first()[0]
         if clock is None:
             return
         self.set_aside.commit(batch, judged.where(F.col("reason").isNotNull()))
-        self._close(batch, (clock - DAY_CLOSES_AFTER).date(), judged.where(F.col("reason").isNull()))
+        last_closed_day = (clock - DAY_CLOSES_AFTER).date()
+        self._close(batch, last_closed_day, judged.where(F.col("reason").isNull()))
 
     def finish(self) -> None:
         nothing = self.set_aside.read([]).withColumn("day", F.lit(None).cast("date"))

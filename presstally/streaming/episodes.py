@@ -14,7 +14,6 @@ from presstally.functions.dates import slot_number, slot_start
 from presstally.operators.mentions import mentions, with_calendar_day
 from presstally.sources.versioned import VersionedTable
 from presstally.streaming.job import StreamJob
-from presstally.workspace import Keep
 
 SILENCE = timedelta(hours=6)
 
@@ -59,8 +58,8 @@ class NameEpisodes(StreamJob):
         timed = with_calendar_day(feed).withColumn("slot", self._slot("published_at"))
         return mentions(timed, "slot", "published_at")
 
-    def apply(self, rows: DataFrame, batch: str, keep: Keep) -> None:
-        spans = keep(
+    def apply(self, rows: DataFrame, batch: str) -> None:
+        spans = self._keep(
             rows.groupBy("name", "slot").agg(
                 F.min("published_at").alias("first_seen"),
                 F.max("published_at").alias("last_seen"),

@@ -49,7 +49,8 @@ def replay_downloads(
     file_time = F.zeroifnull(F.substring("file_name", 1, 14).try_cast("long"))
     ending = F.when(is_finished_segment(), SEGMENT_SUFFIX).otherwise(".tmp")
     delivery = F.concat(_delivery_number(lines, file_time, deliveries), ending)
-    return _replay(job, lines.select("line_text", delivery.alias("delivery")), "text", watch_segments)
+    rows = lines.select("line_text", delivery.alias("delivery"))
+    return _replay(job, rows, "text", watch_segments)
 
 
 def _delivery_number(rows: DataFrame, arrival: Column, deliveries: int) -> Column:

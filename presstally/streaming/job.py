@@ -16,14 +16,16 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from presstally.workspace import Keep, temporary_tables
+from presstally.workspace import materialize, scratch
 
 # Keep Spark's own streaming state on disk, and checkpoint only what each batch changes.
+# Counting the state's rows would cost a second lookup for every update.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -43,7 +45,7 @@ class StreamJob(ABC):
         return feed
 
     @abstractmethod
-    def apply(self, rows: DataFrame, batch: str, keep: Keep) -> None:
+    def apply(self, rows: DataFrame, batch: str) -> None:
         """Fold one batch of prepared rows into the tables. It may be offered more than once."""
 
     def finish(self) -> None:
@@ -61,17 +63,23 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._run_batch)
         )
-        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _default_settings(feed.sparkSession, STATE_SETTINGS):
-            return writer.start()
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        # State keeps its first number of partitions, and each has a cost in every batch.
+        partitions = {"spark.sql.shuffle.partitions": self.spark.sparkContext.defaultParallelism}
+        with _default_settings(feed.sparkSession, STATE_SETTINGS | partitions):
+            return writer.trigger(**trigger).start()
 
     def _run_batch(self, rows: DataFrame, number: int) -> None:
-        with temporary_tables(self.spark) as keep:
-            self.apply(rows, f"batch-{number}", keep)
+        with scratch(self.spark):
+            self.apply(rows, f"batch-{number}")
+
+    def _keep(self, rows: DataFrame) -> DataFrame:
+        """Store rows until the batch ends, and go on in the job's session, not the stream's."""
+        return materialize(rows, reader=self.spark)
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def _default_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """Fill in unset settings for a moment. A query copies the session's when it starts."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:

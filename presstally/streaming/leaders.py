@@ -21,7 +21,6 @@ from presstally.sources.day_tables import day_folder
 from presstally.sources.segments import strict_records
 from presstally.sources.versioned import VersionedTable
 from presstally.streaming.job import StreamJob
-from presstally.workspace import Keep
 
 
 class _RunningLeaders(StreamJob):
@@ -32,9 +31,9 @@ class _RunningLeaders(StreamJob):
         self.ranking = ranking
         self.k = k
 
-    def apply(self, rows: DataFrame, batch: str, keep: Keep) -> None:
+    def apply(self, rows: DataFrame, batch: str) -> None:
         period = self.ranking.schema.names[:1]
-        challengers = keep(top_exact(rows, period, self.k))
+        challengers = self._keep(top_exact(rows, period, self.k))
         parts = self.ranking.parts_of(challengers)
         contest = (
             self.ranking.read(parts, before=batch)

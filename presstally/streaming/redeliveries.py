@@ -19,7 +19,6 @@ from presstally.sources.day_tables import day_folder
 from presstally.sources.schema import ARCHIVE_SCHEMA
 from presstally.sources.versioned import VersionedTable, month_part
 from presstally.streaming.job import StreamJob
-from presstally.workspace import Keep
 
 
 class FirstDeliveries(StreamJob):
@@ -38,8 +37,8 @@ class FirstDeliveries(StreamJob):
             spark, f"{folder}/unidentified", ARCHIVE_SCHEMA, month_part("loaded_at")
         )
 
-    def apply(self, rows: DataFrame, batch: str, keep: Keep) -> None:
-        firsts = keep(first_per_id(rows, VERSION_ORDER))
+    def apply(self, rows: DataFrame, batch: str) -> None:
+        firsts = self._keep(first_per_id(rows, VERSION_ORDER))
         seen = self.delivered.read(self.delivered.parts_of(firsts), before=batch)
         self.delivered.commit(batch, firsts.join(seen, RECORD_ID, "left_anti"))
         self.unidentified.commit(batch, without_id(rows))
@@ -63,20 +62,20 @@ class RevisedCounts(StreamJob):
         self.versions = record_table(spark, f"{folder}/versions", version)
         self.counts = VersionedTable(spark, f"{folder}/counts", count, day_folder(F.col("day")))
 
-    def apply(self, rows: DataFrame, batch: str, keep: Keep) -> None:
-        offered = keep(latest_per_id(rows))
+    def apply(self, rows: DataFrame, batch: str) -> None:
+        offered = self._keep(latest_per_id(rows))
         parts = self.versions.parts_of(offered)
         stored = self.versions.read(parts, before=batch)
 
         version, old = F.struct(*VERSION_ORDER), F.col("old")
         compared = offered.join(stored.select(RECORD_ID, version.alias("old")), RECORD_ID, "left")
-        newer = keep(compared.where(old.isNull() | (version > old)))
+        newer = self._keep(compared.where(old.isNull() | (version > old)))
 
         added = newer.drop("old").unionByName(without_id(rows)).select(*VERSION_ORDER)
         signed = added.withColumn("sign", F.lit(1)).union(newer.select("old.*", F.lit(-1)))
         found = mentions(with_day_key(signed), "day", "sign")
         changes = tally(found, "day", "name", weight=F.col("sign"))
-        add_counts(self.counts, batch, keep(changes.where(F.col("mentions") != 0)))
+        add_counts(self.counts, batch, self._keep(changes.where(F.col("mentions") != 0)))
 
         current = stored.join(newer, RECORD_ID, "left_anti").unionByName(newer.drop("old"))
         self.versions.commit(batch, current, replacing=parts)

@@ -15,7 +15,9 @@ SELECT
     max(published_at) AS last_seen,
     sum(uses)::BIGINT AS mentions
 FROM (
-    SELECT *, count(*) FILTER (after_silence) OVER (PARTITION BY name ORDER BY published_at) AS breaks
+    SELECT
+        *,
+        count(*) FILTER (after_silence) OVER (PARTITION BY name ORDER BY published_at) AS breaks
     FROM moments
 )
 GROUP BY name, breaks

@@ -1,11 +1,16 @@
-"""Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
+"""Intermediate results, kept in the cluster's shared folder so that they outlive executors.
+
+A job's lazy result may read such tables, so they stay unless the job runs in a :func:`scratch`
+block.
+"""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,8 +18,7 @@ from presstally.filesystem import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# A function that computes a DataFrame once and returns the stored rows.
-Keep = Callable[[DataFrame], DataFrame]
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,45 +35,47 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/presstally/{label}-{uuid.uuid4().hex}"
+    parent = _scratch_folder.get() or f"{shared_folder(spark)}/presstally"
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Hand out the block's new folders inside one that is made here and removed at the end.
+
+    Anything that must last is written to a folder that was chosen before the block.
+    """
+    own_folder = new_folder(spark, "scratch")
+    system, location = locate(spark, own_folder)
+    system.mkdirs(location)
+    token = _scratch_folder.set(own_folder)
+    try:
+        yield
+    finally:
+        _scratch_folder.reset(token)
+        system.delete(location, True)
 
 
 def materialize(
-    rows: DataFrame, folder: str | None = None, *, divided_by: str | None = None
+    rows: DataFrame,
+    folder: str | None = None,
+    *,
+    divided_by: str | None = None,
+    reader: SparkSession | None = None,
 ) -> DataFrame:
     """Compute ``rows`` once, as a Parquet table, for a job that reads them several times.
 
     Besides cutting the lineage, a table gives later plans its true size and lets them read
     only the columns they need. Row order and partitioning are not kept. ``folder`` must be new
     if it is given. ``divided_by`` names a column whose few values will be read one at a time.
+    ``reader`` is the session that will use the table, if not that of ``rows``.
     """
-    spark = rows.sparkSession
+    spark = reader or rows.sparkSession
     folder = folder or new_folder(spark, "stage")
     rows.write.parquet(folder, partitionBy=divided_by)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-@contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[Keep]:
-    """A :func:`materialize` whose tables last only as long as the ``with`` block.
-
-    They go into a folder of their own, made here and removed at the end, so that a loop or a
-    long-running stream does not fill the workspace. They are read back through ``spark``.
-    """
-    own_folder = new_folder(spark, "temporary")
-
-    def keep(rows: DataFrame) -> DataFrame:
-        table = f"{own_folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(table)
-        return spark.read.schema(rows.schema).parquet(table)
-
-    try:
-        yield keep
-    finally:
-        system, location = locate(spark, own_folder)
-        system.delete(location, True)
-
-
 def freeze_layout(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows``, which fixes their partitions and the order within each."""
     context = rows.sparkSession.sparkContext

@@ -28,7 +28,7 @@ ODD_DATES = [
     *[None, "", "0", "2024", "20240310", "20240230120000", "20241301000000", "20240310250000"],
     *["20240310235960", "00000310000000", " 20240310120000", "+120240310120000", "a/b=c%é:"],
     # Valid, but before 1970, far ahead, or in an hour that New York's clocks skip.
-    *["19691231235959", "19700101000000", "22240310000000", "20240310023000"],
+    *["12000101000000", "19691231235959", "19700101000000", "22240310000000", "20240310023000"],
 ]
 ODD_LISTS = [None, "", ";", ";;", ",", ",;,", "Lima", ";Lima,1;;"]
 SOURCES = [None, "", "A.example", *["a.example"] * 4, "b.example", "c.example", "d.example"]

@@ -88,7 +88,8 @@ def test_kinds_of_unseen_names(spark, sample_dir):
 
     found = rows_of(queries.classify_name_kind(spark, sample_dir))
     assert [row[:3] for row in found] == [
-        (name, leaders(tags[name], 1)[0] if tags[name] else None, name not in seen) for name in names
+        (name, leaders(tags[name], 1)[0] if tags[name] else None, name not in seen)
+        for name in names
     ]
     assert {row[3] for row in found} == set(kinds.KINDS)
     trials = [(tag, predicted) for _, tag, held_out, predicted in found if held_out and tag]
@@ -96,6 +97,26 @@ def test_kinds_of_unseen_names(spark, sample_dir):
     assert sum(tag != predicted for tag, predicted in trials) <= constant_errors / 4
 
 
+def test_untagged_names_are_ranked_under_their_predicted_kind(spark):
+    rows = [
+        article(
+            f"{word} Bank",
+            v2persons=f"Jo {word}son,1",
+            v2organizations=f"{word} Bank,1",
+            v2locations=f"1#Lake {word}#XA;1#West Bank#XB",
+        )
+        for word in ("Orn", "Vel", "Tam")
+    ]
+    articles = archive(spark, [*rows, article("Al Newson", "New Bank", "New Bank", "West Bank")])
+    classified = kinds.classify_names(articles, datetime.max)
+    ranked = kinds.rank_by_kind(counts_by_date(articles), classified, k=1)
+    assert rows_of(ranked, "kind", "name", "predicted", "mentions") == [
+        ("organization", "New Bank", True, 2),
+        ("person", "Al Newson", True, 1),
+        ("place", "West Bank", False, 1),
+    ]
+
+
 def test_predicted_tone_beats_the_mean(spark, sample_dir):
     tones = {True: [], False: []}
     for item in read_news(sample_dir):
@@ -137,6 +158,14 @@ def test_models_answer_without_any_training_data(spark):
     assert rows_of(chances) == [(date(2024, 3, 13), "Ada", False, 0.2)]
 
 
+def neighbour_rows(neighbours):
+    return [
+        (name, other, cosine, rank)
+        for name, others, cosines in neighbours.collect()
+        for rank, (other, cosine) in enumerate(zip(others, cosines, strict=True), 1)
+    ]
+
+
 def test_names_in_the_same_role_are_close_though_they_never_meet(spark):
     pick = random.Random(0)
     circles = {letter: [f"{letter}{number}" for number in range(10)] for letter in "abcd"}
@@ -148,10 +177,11 @@ def test_names_in_the_same_role_are_close_though_they_never_meet(spark):
     casts = store_casts(archive(spark, [*rows, article("Alone"), article()]))
     vectors = embeddings.embed_names(casts)
     assert np.allclose([np.linalg.norm(row.vector) for row in vectors.collect()], [1] * 49)
-    found = rows_of(nearest_neighbours(vectors).where("name != 'Hub'"), "name", "similar_name", "rnk")
+    found = [row for row in neighbour_rows(nearest_neighbours(vectors)) if row[0] != "Hub"]
     assert len(found) == 48 * 5
-    assert all(name[0] == other[0] for name, other, _ in found)
-    assert all((f"{letter} chair 0", f"{letter} chair 1", 1) in found for letter in circles)
+    assert all(name[0] == other[0] for name, other, _, _ in found)
+    closest = {name: other for name, other, _, rank in found if rank == 1}
+    assert all(closest[f"{letter} chair 0"] == f"{letter} chair 1" for letter in circles)
 
 
 def test_the_search_in_blocks_finds_most_true_neighbours(spark):
@@ -160,13 +190,14 @@ def test_the_search_in_blocks_finds_most_true_neighbours(spark):
     points += 0.3 * generator.normal(size=points.shape)
     points[:1000] = points[0]
     points /= np.linalg.norm(points, axis=1, keepdims=True)
-    cosines = points @ points.T
+    points = points.astype(np.float32).astype(float)
+    cosines = (points @ points.T).clip(-1, 1)
     fifth_best = np.sort(cosines, axis=1)[:, -6]
     rows = [(str(number), point.tolist()) for number, point in enumerate(points)]
 
-    vectors = table(spark, "name string, vector array<double>", rows)
-    found = rows_of(nearest_neighbours(vectors, block_size=200))
-    assert len(found) == 5 * len(points)
+    vectors = table(spark, "name string, vector array<float>", rows)
+    found = neighbour_rows(nearest_neighbours(vectors, block_size=200))
+    assert len({row[:2] for row in found}) == len(found) == 5 * len(points)
     assert all(np.isclose(cosine, cosines[int(a), int(b)]) and a != b for a, b, cosine, _ in found)
     assert np.mean([cosine >= fifth_best[int(a)] - 1e-9 for a, _, cosine, _ in found]) > 0.95
 
@@ -190,7 +221,8 @@ def test_namesakes_are_told_apart_and_short_forms_attached(spark):
         article("J Marsh", themes=None, pubdate=None),
     ]
     links = [("J Marsh", "Jo Marsh"), *((f"The Bank {n}", f"Bank {n}") for n in range(3))]
-    edits = table(spark, TABLE_SCHEMAS["name_aliases"], [(n, *link) for n, link in enumerate(links)])
+    log = [(number, *link) for number, link in enumerate(links)]
+    edits = table(spark, TABLE_SCHEMAS["name_aliases"], log)
 
     resolved = referents.resolve_mentions(archive(spark, rows), edits)
     ranked = referents.rank_referents(resolved)

@@ -64,7 +64,8 @@ def test_planted_communities_are_not_fused_by_hubs(spark, as_if_large):
 
 
 def test_communities_of_the_sample_news_are_dense_and_cover_all_names(spark, sample_dir):
-    found = rows_of(queries.name_communities(spark, sample_dir), "name", "community", "community_size")
+    result = queries.name_communities(spark, sample_dir)
+    found = rows_of(result, "name", "community", "community_size")
     community = {name: label for name, label, _ in found}
     casts = [sorted(set(item.names)) for item in read_news(sample_dir)]
     assert len(found) == len(community)
@@ -95,7 +96,7 @@ def test_a_story_starts_grows_splits_merges_and_fades(spark):
     ]
     rows += [article("Reprinted", "Often")] * 20 + [article("a", "b", pubdate=None)]
     threads = stories.trace_threads(store_casts(with_calendar_day(archive(spark, rows)), "day"))
-    assert threads.count() == sum(len(story) for stories in days.values() for story in stories)
+    assert threads.count() == sum(len(story) for told in days.values() for story in told)
     course = threads.selectExpr("day(day)", "story", "arrival", "outcome", "thread").distinct()
     assert rows_of(course) == [
         (1, "a", "start", "continues", "2024-03-01 a"),

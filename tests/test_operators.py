@@ -120,13 +120,13 @@ def test_a_lookup_is_broadcast_only_within_the_limit(skewed, lookup, settings, l
     assert ("_lane" in executed_plan(join_lookup(skewed, lookup, ["key"]))) == in_lanes
 
 
-@pytest.mark.parametrize(("text", "size"), [("10485760b", 10 << 20), ("2k", 2048), ("1GB", 1 << 30)])
+@pytest.mark.parametrize(("text", "size"), [("512b", 512), ("2k", 2048), ("1GB", 1 << 30)])
 def test_the_broadcast_limit_is_read_in_any_unit(spark, settings, text, size):
     settings({"spark.sql.autoBroadcastJoinThreshold": text})
     assert broadcast_limit(spark) == size
 
 
-def test_a_repeated_join_answers_each_lookup_and_frees_its_cache(spark, skewed, lookup, as_if_large):
+def test_a_repeated_join_serves_each_lookup_and_frees_its_cache(spark, skewed, lookup, as_if_large):
     with repeated_join(skewed, "key", small=False) as join:
         for chosen in (lookup, lookup.where("value = 3")):
             expected = skewed.join(chosen, "key")

@@ -5,7 +5,9 @@ import pytest
 from presstally import catalog
 from tests.comparison import assert_matches_sql
 
-EXACT_JOBS = [pytest.param(job, id=name) for name, job in catalog.jobs().items() if catalog.sql_for(job)]
+EXACT_JOBS = [
+    pytest.param(job, id=name) for name, job in catalog.jobs().items() if catalog.sql_for(job)
+]
 
 
 @pytest.mark.parametrize("job", EXACT_JOBS)

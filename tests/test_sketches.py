@@ -100,7 +100,8 @@ def test_sampled_leaders(spark, data_dir):
 def test_sketches_hold_with_far_more_names_than_counters(spark):
     number = F.col("id")
     slot = F.pmod(number, 1000)
-    name = F.when(slot < 10, "one percent").when(slot < 17, "just short").otherwise(number.cast("string"))
+    frequent = F.when(slot < 10, "one percent").when(slot < 17, "just short")
+    name = frequent.otherwise(number.cast("string"))
     mentions = spark.range(400_000).select(F.lit("day").alias("day"), name.alias("name"))
 
     [(_, leader, estimate, _)] = rows_of(previews.find_heavy_hitters(mentions))

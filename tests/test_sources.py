@@ -39,7 +39,8 @@ def test_faulty_lines(spark, tmp_path):
         strict_records(read_lines(spark, pattern)),
     ]
     for column, records in enumerate(readings, 1):
-        expected = {str(n): fault[column] for n, fault in enumerate(FAULTS) if fault[column] != NO_ROW}
+        outcomes = enumerate(fault[column] for fault in FAULTS)
+        expected = {str(number): names for number, names in outcomes if names != NO_ROW}
         assert dict(rows_of(records, "gkgrecordid", "allnames")) == expected
         assert {row.gkgrecordid: row.allnames for row in records.collect()} == expected
 
@@ -103,6 +104,14 @@ def test_a_day_table_keeps_odd_day_keys_and_is_replaced_by_a_rerun(spark, tmp_pa
         assert rows_of(read_one_day(spark, path, row[0])) == [row]
 
 
+def test_a_folder_with_other_data_is_never_replaced(spark, tmp_path):
+    write_lines(tmp_path / "notes.txt", ["keep me"])
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write_day_table(table(spark, "day string", [("20240101",)]), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me\n"
+
+
 def test_conform_binds_by_name_and_is_idempotent(spark):
     schema = "Surplus int, AllNames string, SOURCECOLLECTIONIDENTIFIER bigint, DATE string"
     bound = conform(table(spark, schema, [(0, " A,1", 3, "")]))

@@ -56,10 +56,11 @@ def test_a_writer_that_has_been_overtaken_is_refused(spark, reopen):
     assert rows_of(reopen().read(["a"])) == [("a", 1), ("a", 5)]
 
 
-def test_temporary_tables_are_removed_and_others_are_not(spark):
-    with workspace.temporary_tables(spark) as keep:
-        passing = keep(spark.range(3))
-        lasting = workspace.materialize(passing)
+def test_a_scratch_block_removes_its_own_tables_and_no_others(spark):
+    outside = workspace.new_folder(spark, "lasting")
+    with workspace.scratch(spark):
+        passing = workspace.materialize(spark.range(3))
+        lasting = workspace.materialize(passing, outside)
     assert not any(filesystem.exists(spark, file) for file in passing.inputFiles())
     assert lasting.count() == 3
 
