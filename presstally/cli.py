@@ -22,6 +22,7 @@ from presstally.session import open_session
 from presstally.sources.downloads import read_downloads
 from presstally.sources.reports import REPORT_STYLES, write_report
 from presstally.sources.schema import conform
+from presstally.sources.versioned import read_stored
 from presstally.streaming.alerts import WatchAlerts
 from presstally.streaming.closing import ClosedDays
 from presstally.streaming.episodes import NameEpisodes
@@ -55,9 +56,9 @@ def rank(args: argparse.Namespace) -> None:
 
 
 def rank_table(args: argparse.Namespace) -> None:
-    """Write a report of each day's most mentioned names in a Parquet table of articles."""
+    """Write a report of each day's most mentioned names in a stored table of articles."""
     plan = _chosen_plan(args)
-    articles = conform(_session(args).read.parquet(args.table))
+    articles = conform(read_stored(_session(args), args.table))
     write_report(plan.rank(with_day_key(articles)), args.output, plan.style)
 
 

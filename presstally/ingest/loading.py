@@ -11,6 +11,7 @@ from presstally.operators.mentions import with_day_key, with_names
 from presstally.sources.day_tables import replace_folders
 from presstally.sources.downloads import finished_segments, stored_bytes
 from presstally.sources.segments import read_segments, record_line
+from presstally.workspace import materialize
 
 
 def load_segments(spark: SparkSession, pattern: str, path: str) -> DataFrame:
@@ -63,8 +64,11 @@ def compact_downloads(lines: DataFrame, path: str) -> DataFrame:
     dated = finished_segments(lines).withColumn("file_day", day_key(F.col("file_name")))
     text = dated.select("file_day", "line_text")
     written = replace_folders(text, path, "file_day", whole_table=False, file_format="text")
-    stored = written.groupBy("file_day").agg(
+    files = F.count_distinct("file_name").alias("source_files")
+    sources = materialize(dated.groupBy("file_day").agg(files))
+    # Naming the new folders keeps the count from reading those of all earlier runs.
+    is_new = F.col("file_day").isin([row.file_day for row in sources.collect()])
+    stored = written.where(is_new).groupBy("file_day").agg(
         F.count("*").alias("line_count"), F.sum(stored_bytes()).alias("total_bytes")
     )
-    sources = dated.groupBy("file_day").agg(F.count_distinct("file_name").alias("source_files"))
     return sources.join(stored, "file_day")

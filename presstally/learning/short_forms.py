@@ -12,7 +12,7 @@ evidence is tried from the strongest down, and ``basis`` records which decided:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presstally.functions.folding import squeeze_spaces
@@ -26,108 +26,111 @@ MIN_STEM = 3
 # A leading word is a title, like "Minister", if this many aliases do nothing but drop it.
 MIN_TITLE_ALIASES = 3
 
+# Each basis, strongest first, with the column that holds its answer.
+_ANSWERS = {
+    "article": "by_article",
+    "field": "by_field",
+    "alias": "by_alias",
+    "frequency": "by_frequency",
+    "written": "written_name",
+}
+
 
 def attach_short_forms(found: DataFrame, edits: DataFrame) -> DataFrame:
     """Add ``name`` and ``basis`` to stored rows of ``article``, ``field`` and ``written_name``."""
     aliases = resolve_aliases(edits).where(~F.col("endless"))
     aliases = aliases.select("alias_name", "final_name").toDF("written_name", "by_alias")
-    known = materialize(
-        join_lookup(found, aliases, ["written_name"], "left").withColumn(
-            "name", F.coalesce("by_alias", "written_name")
-        )
+    spellings = materialize(
+        found.groupBy("written_name", "field")
+        .agg(F.count("*").alias("uses"))
+        .join(aliases, "written_name", "left")
     )
-    spelled_out = known.where(~_is_abbreviation(F.col("written_name")))
-    usage = materialize(
-        spelled_out.groupBy("name", "field")
-        .agg(F.count("*").alias("in_field"))
-        .withColumn("overall", F.sum("in_field").over(Window.partitionBy("name")))
+    spelled_out = spellings.where(~_is_abbreviation()).withColumn(
+        "name", F.coalesce("by_alias", "written_name")
     )
-    names = usage.select("name", "overall").distinct()
-    written = materialize(known.select("written_name").distinct())
+    names = materialize(spelled_out.groupBy("name").agg(F.sum("uses").alias("overall")))
+    written = spellings.select("written_name").distinct()
+
     expansions = materialize(_expansions(written, names, _titles(edits)))
-    fits = materialize(
-        expansions.unionByName(_surnames(written, names))
-        .unionByName(_former_targets(edits, aliases).join(names, "name"))
-        .where(F.col("written_name") != F.col("name"))
-        .distinct()
-    )
+    former = _former_targets(edits, aliases).join(names, "name")
+    fits = expansions.unionByName(_surnames(written, names)).unionByName(former)
+    by_article = _choose_by_article(found, fits, spelled_out)
 
-    present = spelled_out.select("article", "name", F.col("written_name").alias("witness"))
-    in_article = join_lookup(present, fits, ["name"]).where("witness != written_name")
-    by_article = _commonest(in_article, ["article", "written_name"], "by_article")
-    in_field = expansions.join(usage.drop("overall").dropna(subset="field"), "name")
-    by_field = _commonest(in_field, ["written_name", "field"], "by_field", "in_field")
+    in_fields = spelled_out.groupBy("name", "field").agg(F.sum("uses").alias("in_field"))
+    in_field = ["written_name", "field"]
+    by_field = _commonest(expansions.join(in_fields, "name"), in_field, "by_field", "in_field")
     by_frequency = _commonest(expansions, ["written_name"], "by_frequency")
-
-    weighed = join_lookup(known, materialize(by_field), ["written_name", "field"], "left")
-    weighed = join_lookup(weighed, by_frequency, ["written_name"], "left", keys_like=known)
-    weighed = weighed.join(by_article, ["article", "written_name"], "left")
-    answers = {basis: f"by_{basis}" for basis in ("article", "field", "alias", "frequency")}
-    answers["written"] = "written_name"
-    bases = [F.when(F.col(answer).isNotNull(), basis) for basis, answer in answers.items()]
-    return weighed.select(
-        *found.columns,
-        F.coalesce(*answers.values()).alias("name"),
-        F.coalesce(*bases).alias("basis"),
+    defaults = materialize(
+        spellings.drop("uses")
+        .join(by_field, in_field, "left")
+        .join(by_frequency, "written_name", "left")
+        .dropna(how="all", subset=["by_alias", "by_frequency"])
     )
 
+    weighed = join_lookup(found, defaults, in_field, "left", null_safe=True)
+    weighed = weighed.join(materialize(by_article), ["article", "written_name"], "left")
+    bases = [F.when(F.col(answer).isNotNull(), basis) for basis, answer in _ANSWERS.items()]
+    name = F.coalesce(*_ANSWERS.values())
+    return weighed.select(*found.columns, name.alias("name"), F.coalesce(*bases).alias("basis"))
+
+
+def _choose_by_article(found: DataFrame, fits: DataFrame, spelled_out: DataFrame) -> DataFrame:
+    """Per article and short form, the commonest fitting name that the article spells out."""
+    spellings = spelled_out.select("name", F.col("written_name").alias("witness")).distinct()
+    clues = fits.join(spellings, "name").where("written_name NOT IN (name, witness)").distinct()
+    witnesses = found.select("article", F.col("written_name").alias("witness"))
+    supported = join_lookup(witnesses, materialize(clues), ["witness"])
+    key = ["article", "written_name"]
+    return _commonest(supported.join(found.select(*key), key), key, "by_article")
+
 
 def _commonest(fits: DataFrame, keys: list[str], output: str, *first_by: str) -> DataFrame:
     order = [-F.col(count) for count in (*first_by, "overall")]
     return fits.groupBy(*keys).agg(F.min(F.struct(*order, "name"))["name"].alias(output))
 
 
-def _is_abbreviation(name: Column) -> Column:
+def _is_abbreviation() -> Column:
+    name = F.col("written_name")
     return name.endswith(".") & name.rlike(rf"\pL{{{MIN_STEM}}}\.\z")
 
 
-def _words(name: str) -> Column:
-    return F.split(squeeze_spaces(F.col(name)), " ")
-
-
 def _titles(edits: DataFrame) -> DataFrame:
     title = F.substring_index("alias_name", " ", 1)
     return (
         edits.where(F.col("alias_name") == F.concat(title, F.lit(" "), "target_name"))
-        .groupBy(title.alias("title"))
-        .agg(F.count_distinct("alias_name").alias("aliases"))
-        .where(F.col("aliases") >= MIN_TITLE_ALIASES)
+        .groupBy(title.alias("first_word"))
+        .agg((F.count_distinct("alias_name") >= MIN_TITLE_ALIASES).alias("is_title"))
     )
 
 
 def _expansions(written: DataFrame, names: DataFrame, titles: DataFrame) -> DataFrame:
-    """For each abbreviation, the names with a word that continues it and all its other words."""
-    words = F.col("words")
-    abbreviations = (
-        written.where(_is_abbreviation(F.col("written_name")))
-        .withColumn("words", _words("written_name"))
-        .withColumn("title", words[0])
-    )
-    skipped = F.col("aliases").isNotNull().cast("int")
-    stems = materialize(
-        join_lookup(abbreviations, titles, ["title"], "left").select(
-            "written_name",
-            F.rtrim(F.element_at(words, -1), F.lit(".")).alias("stem"),
-            F.slice(F.slice(words, 1, F.size(words) - 1), skipped + 1, F.size(words)).alias("rest"),
-        )
+    """For each abbreviation, the names that begin with its stem or have a word that does.
+
+    The stem is all but the title and the full stop. Abbreviations of one stem can therefore
+    differ only in title and spacing, which keeps the join from pairing many with many.
+    """
+    text = squeeze_spaces(F.rtrim("written_name", F.lit(".")))
+    stem = F.when(F.col("is_title"), F.substr(text, F.length("first_word") + 2)).otherwise(text)
+    abbreviations = written.where(_is_abbreviation()).withColumn(
+        "first_word", F.substring_index(text, " ", 1)
     )
+    titled = join_lookup(abbreviations, titles, ["first_word"], "left")
+    stems = materialize(titled.select("written_name", stem.alias("stem")))
+
+    full = squeeze_spaces(F.col("name"))
     beginnings = (
-        names.withColumn("word", F.explode(_words("name")))
-        .where(F.length("word") >= MIN_STEM)
-        .withColumn("length", F.explode(F.sequence(F.lit(MIN_STEM), F.length("word"))))
-        .select("name", "overall", F.left("word", "length").alias("stem"))
-    )
-    return (
-        join_lookup(beginnings, stems, ["stem"])
-        .where(F.size(F.array_except("rest", _words("name"))) == 0)
-        .select("written_name", "name", "overall")
+        names.withColumn("part", F.explode(F.array_append(F.split(full, " "), full)))
+        .where(F.length("part") >= MIN_STEM)
+        .withColumn("length", F.explode(F.sequence(F.lit(MIN_STEM), F.length("part"))))
+        .select("name", "overall", F.left("part", "length").alias("stem"))
     )
+    return join_lookup(beginnings, stems, ["stem"]).drop("stem")
 
 
 def _surnames(written: DataFrame, names: DataFrame) -> DataFrame:
     """Single words that end a longer name. They are names too, so only an article can tell."""
-    endings = names.withColumn("written_name", F.element_at(_words("name"), -1))
-    single_words = written.where(~F.col("written_name").contains(" "))
+    endings = names.withColumn("written_name", F.substring_index("name", " ", -1))
+    single_words = materialize(written.where(~F.col("written_name").contains(" ")))
     return join_lookup(endings, single_words, ["written_name"])
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -25,7 +26,8 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], output: str) ->
     part = F.shiftright(output, _POSITION_BITS)
     sizes = dict(ranges.groupBy(part).count().collect())
     firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    first = F.get(F.lit(list(firsts)).cast("array<long>"), part.cast("int"))
+    # As JSON, even a very long list reaches the JVM in one call.
+    first = F.get(F.from_json(F.lit(json.dumps(list(firsts))), "array<long>"), part.cast("int"))
     return ranges.withColumn(output, first + F.col(output) - F.shiftleft(part, _POSITION_BITS))
 
 

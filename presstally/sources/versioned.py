@@ -33,6 +33,14 @@ def month_part(time: str) -> Column:
     return F.trunc(F.col(time).cast("date"), "month")
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a non-empty table, versioned or plain Parquet, with its own schema."""
+    if not filesystem.exists(spark, f"{path}/commits"):
+        return spark.read.parquet(path)
+    folders = VersionedTable(spark, path, StructType(), F.lit(None)).live_folders(1)
+    return spark.read.parquet(*folders, recursiveFileLookup=True)
+
+
 class VersionedTable:
     """A handle on the table at ``path``, which need not exist yet.
 

@@ -41,15 +41,16 @@ class ClosedDays(StreamJob):
         is_published = day.cast("string").isin(self.rankings.parts(before=batch))
         is_late = (F.col("loaded_at") >= closing_time(day)) | is_published
         reason = F.when(day.isNull(), "undated").when(is_late, "late")
+        rejected = F.when(reason.isNotNull(), F.struct(*self.columns, reason.alias("reason")))
         dated = rows.withColumn("day", published_on(F.col("pubdate")))
-        judged = self._keep(dated.withColumn("reason", reason))
+        judged = self._keep(dated.select(day, "loaded_at", "allnames", rejected.alias("rejected")))
 
         clock = judged.agg(F.max("loaded_at")).first()[0]
         if clock is None:
             return
-        self.set_aside.commit(batch, judged.where(F.col("reason").isNotNull()))
+        self.set_aside.commit(batch, judged.where("rejected IS NOT NULL").select("rejected.*"))
         last_closed_day = (clock - DAY_CLOSES_AFTER).date()
-        self._close(batch, last_closed_day, judged.where(F.col("reason").isNull()))
+        self._close(batch, last_closed_day, judged.where("rejected IS NULL"))
 
     def finish(self) -> None:
         nothing = self.set_aside.read([]).withColumn("day", F.lit(None).cast("date"))

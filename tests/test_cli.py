@@ -58,6 +58,8 @@ def test_compact_merge_and_watch(run, segments, tmp_path, capsys):
     assert len(read_text(tmp_path / "compacted" / "file_day=20240301")) == 3
     run("merge", segments, tmp_path / "records")
     assert "|inserted|    2|" in capsys.readouterr().out
+    run("rank-table", tmp_path / "records", tmp_path / "report", "--length", "1")
+    assert read_text(tmp_path / "report") == ["[20240301,Ada,2,1]"]
     run("watch", "daily-leaders", segments.parent, tmp_path / "state")
     shown = capsys.readouterr().out
     assert "Paris" in shown and "Unfinished" not in shown
