@@ -29,6 +29,12 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(location))
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under ``folder``."""
+    system, location = locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``; none if it does not exist."""
     system, location = locate(spark, folder)

@@ -1,11 +1,11 @@
-"""Telling persons, organizations and places apart by their spelling."""
+"""Telling persons, organizations and places apart by their spelling, with naive Bayes."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,10 @@ from presstally.operators.ranking import TOP_TEN, top_exact
 from presstally.workspace import materialize
 
 # In alphabetical order, which settles ties between tags.
-KINDS = ("organization", "person", "place")
+KINDS = ["organization", "person", "place"]
+
+# Hashing keeps the model at this size however many different words there are.
+HASH_WIDTH = 2**16
 
 
 def classify_names(articles: DataFrame, cutoff: datetime) -> DataFrame:
@@ -30,20 +33,19 @@ def classify_names(articles: DataFrame, cutoff: datetime) -> DataFrame:
     names = mentions(articles).distinct().join(tags, "name", "left")
     training = tags.where(F.col("label").isNotNull())
 
-    if training.isEmpty():
-        predicted = names.withColumn("prediction", F.lit(KINDS.index("person")))
+    # The model numbers only the kinds that it has seen.
+    seen = [KINDS[row.label] for row in sorted(training.select("label").distinct().collect())]
+    if len(seen) > 1:
+        hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=HASH_WIDTH)
+        model = Pipeline(stages=[hashing, NaiveBayes()]).fit(_with_clues(training))
+        predicted = model.transform(_with_clues(names))
     else:
-        stages = [
-            HashingTF(inputCol="clues", outputCol="features", numFeatures=2**16, binary=True),
-            LogisticRegression(maxIter=20, regParam=0.001, family="multinomial"),
-        ]
-        predicted = Pipeline(stages=stages).fit(_with_clues(training)).transform(_with_clues(names))
-    kinds = F.lit(list(KINDS))
+        predicted = names.withColumn("prediction", F.lit(0))
     return predicted.select(
         "name",
-        F.get(kinds, "tag").alias("tagged_kind"),
+        F.get(F.lit(KINDS), "tag").alias("tagged_kind"),
         F.col("label").isNull().alias("held_out"),
-        F.get(kinds, F.col("prediction").cast("int")).alias("predicted_kind"),
+        F.get(F.lit(seen or ["person"]), F.col("prediction").cast("int")).alias("predicted_kind"),
     )
 
 

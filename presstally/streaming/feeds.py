@@ -19,6 +19,9 @@ from presstally.streaming.job import StreamJob
 
 REPLAY_DELIVERIES = 3
 
+# A replay gets one shuffle partition for this much input, and at least one for each core.
+_BYTES_PER_PARTITION = 256 * 1024**2
+
 
 def watch_segments(spark: SparkSession, folder: str) -> DataFrame:
     """The ``line_text`` of each segment that lands in ``folder``."""
@@ -75,8 +78,11 @@ def _replay(
         rows.write.partitionBy("delivery").save(draft, file_format)
         filesystem.publish(spark, draft, waiting)
 
+    by_size = filesystem.total_bytes(spark, waiting) // _BYTES_PER_PARTITION
+    partitions = max(by_size, spark.sparkContext.defaultParallelism)
+
     def catch_up() -> None:
-        job.start(watch(spark, inbox)).awaitTermination()
+        job.start(watch(spark, inbox), partitions=partitions).awaitTermination()
 
     if filesystem.exists(spark, inbox):
         catch_up()

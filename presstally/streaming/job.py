@@ -12,14 +12,15 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from presstally.workspace import materialize, scratch
 
-# Keep Spark's own streaming state on disk, and checkpoint only what each batch changes.
-# Counting the state's rows would cost a second lookup for every update.
+# Unless the session says otherwise, keep Spark's own streaming state on disk and checkpoint only
+# what each batch changes. Counting the state's rows would cost a second lookup for every update.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -28,6 +29,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = Lock()
+
 
 class StreamJob(ABC):
     """A job whose checkpoint and tables lie in ``folder``; started again there, it resumes."""
@@ -55,8 +58,14 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's stored result as it now stands."""
 
-    def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run on a streaming DataFrame at an interval, or else until it has nothing new."""
+    def start(
+        self, feed: DataFrame, every: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Run on a streaming DataFrame at an interval, or else until it has nothing new.
+
+        ``partitions`` replaces the session's number of shuffle partitions. Spark's state keeps
+        the number that it first had, and pays a little for each partition in every batch.
+        """
         writer = (
             self.prepare(feed.select(*self.columns))
             .writeStream.outputMode(self.output_mode)
@@ -64,9 +73,11 @@ class StreamJob(ABC):
             .foreachBatch(self._run_batch)
         )
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        # State keeps its first number of partitions, and each has a cost in every batch.
-        partitions = {"spark.sql.shuffle.partitions": self.spark.sparkContext.defaultParallelism}
-        with _default_settings(feed.sparkSession, STATE_SETTINGS | partitions):
+        conf = feed.sparkSession.conf
+        settings = {key: conf.get(key, None) or value for key, value in STATE_SETTINGS.items()}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        with _starting, _changed_settings(feed.sparkSession, settings):
             return writer.trigger(**trigger).start()
 
     def _run_batch(self, rows: DataFrame, number: int) -> None:
@@ -79,13 +90,16 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
-    """Fill in unset settings for a moment. A query copies the session's when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for a moment. A query copies those of the session when it starts."""
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -117,6 +117,13 @@ def test_untagged_names_are_ranked_under_their_predicted_kind(spark):
     ]
 
 
+def test_kinds_are_not_mixed_up_when_one_was_never_tagged(spark):
+    row = article("Al Orson", "Lake New", v2persons="Jo Orson,1", v2locations="1#Lake Orn#XA")
+    classified = kinds.classify_names(archive(spark, [row]), datetime.max)
+    expected = [("Al Orson", "person"), ("Lake New", "place")]
+    assert rows_of(classified, "name", "predicted_kind") == expected
+
+
 def test_predicted_tone_beats_the_mean(spark, sample_dir):
     tones = {True: [], False: []}
     for item in read_news(sample_dir):

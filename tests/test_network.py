@@ -37,6 +37,14 @@ def test_a_huge_list_of_rare_names_is_not_paired_up(spark):
     assert pairs.count_nearby_pairs(articles, 1000).count() == len(huge) - 1
 
 
+def test_node_ids_rise_with_the_names_across_partitions(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    names = [f"n{number}" for number in range(100)]
+    graph = build_graph(store_casts(archive(spark, [article(*names)] * 2)))
+    assert [name for _, name in rows_of(graph.nodes, "id", "name")] == sorted(names)
+    assert graph.links.where("a < b AND together = 2").count() == 100 * 99 // 2
+
+
 def test_a_network_without_links(spark):
     casts = store_casts(archive(spark, [article("Ada", "Bo"), article("Cy"), article()]))
     graph = build_graph(casts)
