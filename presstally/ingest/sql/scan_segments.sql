@@ -1,32 +1 @@
-SELECT
-    field[1] AS gkgrecordid,
-    field[2] AS pubdate,
-    CASE
-        WHEN regexp_full_match(field[3], '[+-]?[0-9]+') THEN try_cast(field[3] AS INTEGER)
-    END AS sourcecollectionidentifier,
-    field[4] AS sourcecommonname,
-    field[5] AS documentidentifier,
-    field[6] AS counts,
-    field[7] AS v2counts,
-    field[8] AS themes,
-    field[9] AS v2themes,
-    field[10] AS locations,
-    field[11] AS v2locations,
-    field[12] AS persons,
-    field[13] AS v2persons,
-    field[14] AS organizations,
-    field[15] AS v2organizations,
-    field[16] AS v2tone,
-    field[17] AS dates,
-    field[18] AS gcam,
-    field[19] AS sharingimage,
-    field[20] AS relatedimages,
-    field[21] AS socialimageembeds,
-    field[22] AS socialvideoembeds,
-    field[23] AS quotations,
-    field[24] AS allnames,
-    field[25] AS amounts,
-    field[26] AS translationinfo,
-    field[27] AS extras,
-    published_at
-FROM lenient_records
+SELECT * FROM lenient_records

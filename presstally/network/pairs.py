@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from presstally.functions.names import entry_head, entry_offset, is_name, split_keep_trailing
 from presstally.network.casts import members, pair_up, regroup, with_followers
 from presstally.network.graph import build_graph
-from presstally.operators.joins import join_lookup
+from presstally.operators.joins import join_lookup, narrow_to
 from presstally.operators.mentions import with_names
 from presstally.operators.ranking import TOP_TEN, top_exact
 from presstally.workspace import materialize
@@ -36,8 +36,7 @@ def rank_daily_pairs(casts: DataFrame, k: int = TOP_TEN) -> DataFrame:
     ).where("can_place")
 
     def best_pairs(names: DataFrame) -> DataFrame:
-        chosen = materialize(names.select(*key))
-        kept = join_lookup(cast_members, chosen, key, "left_semi", null_safe=True)
+        kept = narrow_to(cast_members, names, key)
         counts = (
             pair_up(regroup(kept, F.col("name"), "day"), "day")
             .groupBy("day", F.col("a").alias("name_a"), F.col("b").alias("name_b"))

@@ -24,6 +24,9 @@ DEFAULT_LANE_ROWS = 500_000
 # rows, and is joined in a single lane.
 MAX_HOT_KEYS = 10_000
 
+# Bounds the broadcast of ``narrow_to``, at one integer for each bucket in use.
+FILTER_BUCKETS = 2**20
+
 _ROW_BYTES = 16
 _FIELD_BYTES = 8
 
@@ -62,6 +65,17 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep every row whose keys are ``wanted``, and a few others, without shuffling ``rows``.
+
+    Only the hash buckets of the wanted keys are broadcast, so they may be any number. The more
+    they are, the more other rows pass; later steps must ignore or remove those.
+    """
+    bucket = F.pmod(F.hash(*keys), FILTER_BUCKETS).alias("_bucket")
+    in_use = F.broadcast(wanted.select(bucket).distinct())
+    return rows.select("*", bucket).join(in_use, "_bucket", "left_semi").drop("_bucket")
+
+
 class Lanes:
     """The hot keys of a table, and the number of lanes that each of them needs."""
 
@@ -118,7 +132,9 @@ def join_lookup(
     def join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
         return join_null_safe(left, right, on, how) if null_safe else left.join(right, [*on], how)
 
-    if fits_broadcast(lookup) if small is None else small:
+    if small is None:
+        small = fits_broadcast(lookup)
+    if small:
         return join(rows, F.broadcast(lookup), keys)
     lanes = Lanes(rows if keys_like is None else keys_like, keys)
     return join(lanes.deal(rows), lanes.copy(lookup), lanes.join_keys).drop("_lane")

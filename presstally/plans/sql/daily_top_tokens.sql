@@ -1,9 +1,9 @@
 WITH dated_entries AS (
     SELECT
         strftime(published_at, '%Y-%m-%d') AS day,
-        unnest(string_split(rtrim(field[24], ';'), ';')) AS entry
+        unnest(string_split(rtrim(allnames, ';'), ';')) AS entry
     FROM lenient_records
-    WHERE published_at IS NOT NULL AND rtrim(field[24], ';') <> ''
+    WHERE published_at IS NOT NULL AND rtrim(allnames, ';') <> ''
 ),
 tokens AS (
     SELECT day, unnest(string_split(rtrim(entry, ','), ',')) AS name

@@ -1 +1 @@
-SELECT field[1] AS gkgrecordid, published_at AS pubdate, field[24] AS allnames FROM lenient_records
+SELECT * EXCLUDE published_at REPLACE (published_at AS pubdate) FROM lenient_records

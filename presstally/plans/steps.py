@@ -26,9 +26,8 @@ from presstally.workspace import new_folder
 
 
 def scan_segments_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read each segment line's id, names and time, the time parsed while reading."""
-    records = segments.read_segments(spark, segment_files(spark, data_dir), parse_time=True)
-    return records.select("gkgrecordid", "pubdate", "allnames")
+    """Read the segment files as records whose time is parsed during the scan."""
+    return segments.read_segments(spark, segment_files(spark, data_dir), parse_time=True)
 
 
 def scan_lines(spark: SparkSession, data_dir: str) -> DataFrame:

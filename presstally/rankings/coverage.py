@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presstally.functions.fields import tone
-from presstally.operators.joins import join_lookup, join_null_safe
+from presstally.operators.joins import join_null_safe, narrow_to
 from presstally.operators.mentions import (
     counts_by_day_key,
     mentions,
@@ -34,7 +34,7 @@ def rank_by_reach(articles: DataFrame, k: int = TOP_TEN) -> DataFrame:
     )
     contenders = materialize(top_with_ties(spread, ["day"], k, by="sources").drop("rnk"))
     documents = (
-        _of_names(mentions(dated, "day", _DOCUMENT), contenders)
+        narrow_to(mentions(dated, "day", _DOCUMENT), contenders, _KEY)
         .groupBy(*_KEY)
         .agg(F.count_distinct(_DOCUMENT).alias("documents"))
     )
@@ -65,13 +65,9 @@ def find_evidence(articles: DataFrame, k: int = TOP_TEN, documents: int = 3) ->
     leaders = materialize(top_with_ties(counts_by_day_key(articles), ["day"], k))
     addressed = with_day_key(articles).where(F.col(_DOCUMENT).isNotNull())
     candidates = (
-        _of_names(names_per_article(addressed, "day", _DOCUMENT), leaders)
+        narrow_to(names_per_article(addressed, "day", _DOCUMENT), leaders, _KEY)
         .groupBy(*_KEY, _DOCUMENT)
         .agg(F.max("mentions").alias("document_mentions"))
     )
     best = top_exact(candidates, _KEY, documents, [F.desc("document_mentions"), _DOCUMENT])
-    return best.withColumnRenamed("rnk", "place")
-
-
-def _of_names(rows: DataFrame, chosen: DataFrame) -> DataFrame:
-    return join_lookup(rows, chosen.select(*_KEY), _KEY, "left_semi", null_safe=True)
+    return join_null_safe(best, leaders, _KEY, "left_semi").withColumnRenamed("rnk", "place")

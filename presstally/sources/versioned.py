@@ -24,6 +24,9 @@ from pyspark.sql.types import StructType
 from presstally import filesystem
 from presstally.sources.day_tables import folder_writer
 
+# A part that has been added to this often is rewritten as one folder by the next batch.
+MAX_FOLDERS_PER_PART = 32
+
 _BATCH_NAME = r"[\w.-]+"
 _COMMIT_NAME = re.compile(rf"[0-9]+-({_BATCH_NAME})\.json")
 
@@ -92,19 +95,18 @@ class VersionedTable:
             return
         if not re.fullmatch(_BATCH_NAME, batch):
             raise ValueError(f"a batch is named with letters, digits, dots and dashes: {batch!r}")
+        kept = {part: ids for part, ids in self._folders(None).items() if part not in replacing}
+        folders = {part: ids for part, ids in kept.items() if len(ids) < MAX_FOLDERS_PER_PART}
+        rows = rows.to(self.schema)
+        if scattered := kept.keys() - folders.keys():
+            rows = self.read(scattered).union(rows)
+
         write_id = uuid.uuid4().hex
         data = f"{self.path}/data/{write_id}"
-        folder_writer(rows.to(self.schema).withColumn("part", self.part), "part").parquet(data)
-
-        folders = {part: ids for part, ids in self._folders(None).items() if part not in replacing}
+        folder_writer(rows.withColumn("part", self.part), "part").parquet(data)
         for part in filesystem.partition_values(self.spark, data, "part"):
             folders.setdefault(part, []).append(write_id)
-        sequence = len(self._batches)
-        if filesystem.any_match(self.spark, self._commit_file(sequence, "*")):
-            raise FileExistsError(f"another writer has changed {self.path} since it was opened")
-        listing = json.dumps(folders, sort_keys=True)
-        filesystem.publish_small_file(self.spark, self._commit_file(sequence, batch), listing)
-        self._batches.append(batch)
+        self._publish(batch, folders)
 
     def live_folders(self, versions: int = 2) -> set[str]:
         """The data folders of the newest versions. A retention job may clear all others."""
@@ -116,6 +118,14 @@ class VersionedTable:
             for write_id in write_ids
         }
 
+    def _publish(self, batch: str, folders: dict[str, list[str]]) -> None:
+        sequence = len(self._batches)
+        if filesystem.any_match(self.spark, self._commit_file(sequence, "*")):
+            raise FileExistsError(f"another writer has changed {self.path} since it was opened")
+        listing = json.dumps(folders, sort_keys=True)
+        filesystem.publish_small_file(self.spark, self._commit_file(sequence, batch), listing)
+        self._batches.append(batch)
+
     def _folders(self, before: str | None) -> dict[str, list[str]]:
         applied = self._batches.index(before) if before in self._batches else len(self._batches)
         if applied == 0:

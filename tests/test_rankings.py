@@ -1,9 +1,11 @@
 import pytest
 
+from presstally import catalog
 from presstally.operators.mentions import name_counts
 from presstally.rankings import aliases, cleaned
 from presstally.sources.tables import read_articles, read_table
 from tests.builders import rows_of, table
+from tests.comparison import assert_matches_sql
 
 TERMS = "term string, whole_name boolean"
 
@@ -21,6 +23,15 @@ def test_lists_of_any_length_exclude_the_same_way(spark, totals, size):
     assert rows_of(kept) == expected
 
 
+@pytest.mark.parametrize(
+    "name", ["daily_top_names_by_reach", "top_name_evidence", "daily_top_pairs"]
+)
+def test_rows_that_slip_through_a_crowded_filter_change_nothing(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr("presstally.operators.joins.FILTER_BUCKETS", 256)
+    job = catalog.jobs()[name]
+    assert_matches_sql(job(spark, odd_dir), catalog.sql_for(job), odd_dir)
+
+
 def test_aliases_are_published_with_a_report_of_rings(spark, odd_dir, tmp_path):
     resolved = aliases.resolve_aliases(read_table(spark, odd_dir, "name_aliases"))
     aliases.publish_aliases(resolved, str(tmp_path))

@@ -34,6 +34,14 @@ def test_a_commit_replaces_empties_and_extends_parts_and_leaves_the_rest(spark,
     assert [len(reopen().live_folders(versions)) for versions in (1, 2)] == [4, 6]
 
 
+def test_a_part_that_keeps_growing_is_gathered_into_one_folder(spark, reopen, monkeypatch):
+    monkeypatch.setattr("presstally.sources.versioned.MAX_FOLDERS_PER_PART", 2)
+    for value in (5, 6):
+        reopen().commit(f"add-{value}", table(spark, SCHEMA, [("a", value)]))
+    assert rows_of(reopen().read(["a"])) == [("a", 1), ("a", 5), ("a", 6)]
+    assert len(reopen().live_folders(1)) == 4
+
+
 def test_a_batch_is_applied_once(spark, reopen):
     reopen().commit("first", table(spark, SCHEMA, [("a", 9)]))
     assert (reopen().batches, reopen().read().count()) == (("first",), 4)
