@@ -20,6 +20,9 @@ HASH_WIDTH = 2**17
 # Each weight is drawn towards zero as if this many neutral articles had been seen for it.
 PRIOR_ARTICLES = 2.0
 
+# Tone is a difference of two percentages. Training takes a garbled value beyond this as this.
+MAX_TONE = 100.0
+
 
 def predict_tone(articles: DataFrame, cutoff: datetime) -> DataFrame:
     """``tone`` and ``predicted_tone`` of the rows loaded from ``cutoff`` on, if they have a tone.
@@ -30,7 +33,9 @@ def predict_tone(articles: DataFrame, cutoff: datetime) -> DataFrame:
         "gkgrecordid", "loaded_at", tone(F.col("v2tone")).alias("tone"), _terms().alias("terms")
     ).where(F.col("tone").isNotNull())
     is_early = F.col("loaded_at") < time_literal(cutoff)
-    training, later = examples.where(is_early), examples.where(~is_early)
+    bounded = F.greatest(F.least("tone", F.lit(MAX_TONE)), F.lit(-MAX_TONE))
+    training = examples.where(is_early).withColumn("tone", bounded)
+    later = examples.where(~is_early)
 
     size, mean, spread = training.agg(F.count("*"), F.avg("tone"), F.stddev_pop("tone")).first()
     if spread:

@@ -1,2 +1,4 @@
-SELECT gkgrecordid, [entry FOR entry IN entries IF NOT contains(entry, 'Category')] AS entries
+SELECT
+    gkgrecordid,
+    to_json([entry FOR entry IN entries IF NOT contains(entry, 'Category')])::VARCHAR AS entries
 FROM trimmed_lists

@@ -1 +1 @@
-SELECT gkgrecordid, entries FROM trimmed_lists
+SELECT gkgrecordid, to_json(entries)::VARCHAR AS entries FROM trimmed_lists

@@ -1 +1 @@
-SELECT gkgrecordid, parts FROM trimmed_lists
+SELECT gkgrecordid, to_json(parts)::VARCHAR AS parts FROM trimmed_lists

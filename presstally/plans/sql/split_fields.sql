@@ -1 +1 @@
-SELECT file_name, line_no, fields FROM segment_text
+SELECT file_name, line_no, to_json(fields)::VARCHAR AS fields FROM segment_text

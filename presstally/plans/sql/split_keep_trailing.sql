@@ -1 +1,3 @@
-SELECT gkgrecordid, string_split(allnames, ';') AS entries FROM articles WHERE allnames IS NOT NULL
+SELECT gkgrecordid, to_json(string_split(allnames, ';'))::VARCHAR AS entries
+FROM articles
+WHERE allnames IS NOT NULL

@@ -1,6 +1,7 @@
 """What each step of a daily ranking makes of the data, for tracing a surprising result.
 
-Steps that work on raw lines read the segment files; the others read the archive.
+Steps that work on raw lines read the segment files; the others read the archive. Lists are shown
+as JSON text, in which empty items and stray spaces can be seen.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ def scan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each segment line at its tabs."""
-    return segments.with_fields(_lines(spark, data_dir)).drop("line_text")
+    return _as_json(segments.with_fields(_lines(spark, data_dir)).drop("line_text"), "fields")
 
 
 def filter_field_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,23 +80,26 @@ def strip_suffixes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_keep_trailing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each name list into entries, keeping all empty ones."""
-    return _per_list(spark, data_dir, names.split_keep_trailing(F.col("allnames")).alias("entries"))
+    entries = names.split_keep_trailing(F.col("allnames"))
+    return _per_list(spark, data_dir, F.to_json(entries).alias("entries"))
 
 
 def split_drop_trailing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each name list into entries, without the empty ones at its end."""
-    return _per_list(spark, data_dir, names.split_drop_trailing(F.col("allnames")).alias("entries"))
+    entries = names.split_drop_trailing(F.col("allnames"))
+    return _per_list(spark, data_dir, F.to_json(entries).alias("entries"))
 
 
 def split_entry_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each entry of each name list at its commas."""
     parts = names.entry_parts(names.split_drop_trailing(F.col("allnames")))
-    return _per_list(spark, data_dir, parts.alias("parts"))
+    return _per_list(spark, data_dir, F.to_json(parts).alias("parts"))
 
 
 def filter_category_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each name list without the entries that are marked as page labels anywhere."""
-    return _per_list(spark, data_dir, names.unmarked_entries(F.col("allnames")).alias("entries"))
+    entries = names.unmarked_entries(F.col("allnames"))
+    return _per_list(spark, data_dir, F.to_json(entries).alias("entries"))
 
 
 def entry_head(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,12 +163,12 @@ def top_k_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 def collect_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather each day's ten names into one list, shown in order of name."""
     lists = ranking.gather_entries(top_k_exact(spark, data_dir), ["day"])
-    return lists.withColumn("top", F.sort_array("top"))
+    return _as_json(lists.withColumn("top", F.sort_array("top")), "top")
 
 
 def sort_list_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order each day's list of ten names by their mentions."""
-    return ranking.nest_ranking(top_k_exact(spark, data_dir), ["day"])
+    return _as_json(ranking.nest_ranking(top_k_exact(spark, data_dir), ["day"]), "top")
 
 
 def report_ranked_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -189,6 +193,10 @@ def _per_list(spark: SparkSession, data_dir: str, view: Column) -> DataFrame:
     return with_names(read_articles(spark, data_dir)).select("gkgrecordid", view)
 
 
+def _as_json(rows: DataFrame, column: str) -> DataFrame:
+    return rows.withColumn(column, F.to_json(column))
+
+
 def _report(leaders: DataFrame, style: str, output: str | None) -> DataFrame:
     spark = leaders.sparkSession
     output = output or new_folder(spark, "report")

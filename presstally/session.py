@@ -12,6 +12,8 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The iterative jobs run the same few hundred generated classes again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Let tasks trim their rows before the shuffle for long lists as well.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "1000000",
 }
 
 

@@ -23,8 +23,10 @@ def _counters(name: Column) -> Column:
 
 
 def build_sketch(mentions: DataFrame) -> DataFrame:
-    """``(counter, mentions)`` for the counters in use. Sketches merge by adding them up."""
-    return tally(mentions.select(_counters(F.col("name"))), "counter")
+    """``(counter, mentions)`` for all LAYERS * WIDTH counters. Sketches merge by adding up."""
+    blank = mentions.sparkSession.range(LAYERS * WIDTH).select("id", F.lit(0))
+    hits = mentions.select(_counters(F.col("name")), F.lit(1).alias("weight"))
+    return tally(hits.union(blank), "counter", weight=F.col("weight"))
 
 
 def estimate_mentions(sketch: DataFrame, names: DataFrame) -> DataFrame:
@@ -32,8 +34,8 @@ def estimate_mentions(sketch: DataFrame, names: DataFrame) -> DataFrame:
     asked = names.select("name").dropna().distinct()
     return (
         asked.select("name", _counters(F.col("name")))
-        # A sketch has at most LAYERS * WIDTH rows of two numbers.
-        .join(F.broadcast(sketch), "counter", "left")
+        # A sketch always has LAYERS * WIDTH rows of two numbers.
+        .join(F.broadcast(sketch), "counter")
         .groupBy("name")
-        .agg(F.min(F.zeroifnull("mentions")).alias("estimated_mentions"))
+        .agg(F.min("mentions").alias("estimated_mentions"))
     )

@@ -40,7 +40,8 @@ def read_segments(
     reader = spark.read.schema(TIMED_SCHEMA if parse_time else ARTICLE_SCHEMA).options(
         sep="\t",
         quote='"' if quoting else "",
-        escape="",
+        # The feed escapes nothing, so name a character that no line can hold.
+        escape="\n",
         mode="PERMISSIVE",
         timestampNTZFormat=TIME_FORMAT,
     )

@@ -17,10 +17,10 @@ from tests.builders import archive_rows, article, packed, segment_line
 HOT_NAME = "Hollis Varnmere"
 PLAIN_NAMES = [f"{given} {family}" for given in ("Ada", "Bo", "Cy") for family in "KLMNOPQR"]
 ODD_NAMES = [
-    *["", " ", " ", "null", "2020", "٢٠٣١", "Apollo 11", "News Category", "category five"],
+    *["", " ", "\u00a0", "null", "2020", "٢٠٣١", "Apollo 11", "News Category", "category five"],
     *["Paris, Texas", "Rome,Category", "Top 1,000 Club", "Hall 9,,East", "100% a_e [x].*"],
-    *["hollis varnmere", "Hollis  Varnmere ", "Hollis Varnmere", "Holis Varnmere"],
-    *["Zoë Quillan", "Zoë Quillan", "Zo\U0001d41e Quillan", "Zoｅ Quillan"],
+    *["hollis varnmere", "Hollis  Varnmere ", "Hollis\u00a0Varnmere", "Holis Varnmere"],
+    *["Zoë Quillan", "Zoe\u0308 Quillan", "Zo\U0001d41e Quillan", "Zo\uff45 Quillan"],
     *["aaaaaaaa", "aaaaaaaaa", "aaaaaaa", "abababab", "babababa", "back\\slash\\"],
 ]
 ODD_OFFSETS = ["", ",", ",,", ",-1", ",x", ",007", ",1234567890", ",٣", ",5 "]

@@ -136,6 +136,13 @@ def test_predicted_tone_beats_the_mean(spark, sample_dir):
     assert np.linalg.norm(actual - predicted) <= 0.8 * mean_error
 
 
+def test_a_garbled_tone_does_not_wreck_the_model(spark):
+    rows = [article("Ada", v2tone="9" * 400), article("Bo", v2tone="-1"), article(v2tone="NaN")]
+    rows += [article(day=12, v2tone="0", allnames=None)]
+    [(predicted,)] = rows_of(tone.predict_tone(archive(spark, rows), CUTOFF), "predicted_tone")
+    assert abs(predicted) <= tone.MAX_TONE
+
+
 def test_beats_explain_the_theme_profiles(spark, sample_dir):
     rows, usage = Counter(), defaultdict(Counter)
     for item in read_news(sample_dir):

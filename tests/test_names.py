@@ -92,7 +92,7 @@ def test_seconds_between_takes_the_floor_and_ignores_clock_changes(spark, settin
 
 
 def test_folding_ignores_case_spacing_and_form_but_not_accents(spark):
-    spellings = [" ZOË \t Q ", "Zoë Q", "Zoe Q", "İΣ"]
+    spellings = [" ZOE\u0308\xa0\t Q ", "Zoë Q", "Zoe Q", "İΣ"]
     names = table(spark, "name string", [(name,) for name in spellings])
     folded = rows_of(names.select(fold_case(squeeze_spaces(F.col("name")))))
-    assert folded == [("i̇ς",), ("zoe q",), ("zoë q",), ("zoë q",)]
+    assert folded == [("i\u0307ς",), ("zoe q",), ("zoë q",), ("zoë q",)]

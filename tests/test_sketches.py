@@ -50,7 +50,7 @@ def test_watched_counts(spark, data_dir, tmp_path):
     errors = [estimate - exact[name] for name, estimate in estimates.items()]
     assert min(errors) >= 0
     assert sum(error > math.ceil(exact.total() / 10_000) for error in errors) <= len(errors) / 100
-    assert pq.read_table(tmp_path / "s").num_rows <= count_min.LAYERS * count_min.WIDTH
+    assert pq.read_table(tmp_path / "s").num_rows == count_min.LAYERS * count_min.WIDTH
 
 
 def test_heavy_hitters(spark, data_dir):
