@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presstally.network.casts import members, pair_up, regroup
@@ -54,29 +54,42 @@ def build_graph(
     """Link the names that share ``min_together`` articles and ``min_overlap`` of those of either.
 
     With ``group``, each group has nodes of its own. Names in too few articles are left out before
-    pairing, and pairs of names too unequal for the overlap before the shuffle.
+    pairing, and pairs that provably share too few are dropped in the task that forms them.
     """
     key = [*group, "name"]
     cast_members = members(casts, *group).drop("position")
+    footprint = F.bit_or(F.expr("shiftleft(1L, pmod(hash(`cast`), 64))"))
     nodes = materialize(
         cast_members.groupBy(*key)
-        .agg(F.sum("copies").alias("rows"))
+        .agg(F.sum("copies").alias("rows"), footprint.alias("footprint"))
         .where(F.col("rows") >= min_together)
         .orderBy(*key)
         .withColumn("id", F.monotonically_increasing_id())
     )
-    known = regroup(join_lookup(cast_members, nodes, key), F.struct("id", "rows"))
+    known = regroup(join_lookup(cast_members, nodes, key), F.struct("id", "rows", "footprint"))
+
+    def is_link(together: Column) -> Column:
+        either = F.col("a_rows") + F.col("b_rows") - together
+        overlaps = together * min_overlap.denominator >= either * min_overlap.numerator
+        return (together >= min_together) & overlaps
 
-    a_rows, b_rows, together = F.col("a_rows"), F.col("b_rows"), F.col("together")
-    share, whole = min_overlap.as_integer_ratio()
     links = (
         pair_up(known)
-        .select("a.id", "a.rows", "b.id", "b.rows", "copies")
-        .toDF("a", "a_rows", "b", "b_rows", "copies")
-        .where(F.least(a_rows, b_rows) * whole >= F.greatest(a_rows, b_rows) * share)
-        .groupBy("a", "b", a_rows, b_rows)
+        .select("a.id", "a.rows", "b.id", "b.rows", "copies", _most_shared(F.col("a"), F.col("b")))
+        .toDF("a", "a_rows", "b", "b_rows", "copies", "at_most")
+        .where(is_link(F.col("at_most")))
+        .groupBy("a", "b", "a_rows", "b_rows")
         .agg(F.sum("copies").alias("together"))
-        .where(together >= min_together)
-        .where(together * whole >= (a_rows + b_rows - together) * share)
+        .where(is_link(F.col("together")))
     )
-    return NameGraph(nodes, materialize(links))
+    return NameGraph(nodes.drop("footprint"), materialize(links))
+
+
+def _most_shared(one: Column, other: Column) -> Column:
+    """An upper bound on the articles that two names share, from their footprints alone.
+
+    Each article sets one of 64 bits in the footprint of each of its names. A shared article sets
+    a bit in both, and it can go unseen only where both have several articles on one bit.
+    """
+    hidden = [node["rows"] - F.bit_count(node["footprint"]) for node in (one, other)]
+    return F.bit_count(one["footprint"].bitwiseAND(other["footprint"])) + F.least(*hidden)
