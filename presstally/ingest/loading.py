@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from presstally.functions.dates import day_key, published_at
 from presstally.functions.names import entry_head, entry_offset, is_name, split_keep_trailing
 from presstally.operators.mentions import with_day_key, with_names
-from presstally.sources.day_tables import replace_folders
+from presstally.sources.day_tables import Rerun, write_folders
 from presstally.sources.downloads import finished_segments, stored_bytes
 from presstally.sources.segments import read_segments, record_line
 from presstally.workspace import materialize
@@ -24,7 +24,7 @@ def load_segments(spark: SparkSession, pattern: str, path: str) -> DataFrame:
         .withColumn("published_at", published_at(F.col("pubdate")))
         .withColumn("published_on", F.col("published_at").cast("date"))
     )
-    return replace_folders(records, path, "published_on", whole_table=True).drop("published_on")
+    return write_folders(records, path, "published_on", Rerun.REPLACES_TABLE).drop("published_on")
 
 
 def unpack_mentions(articles: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def export_archive(articles: DataFrame, path: str) -> DataFrame:
     """
     load_day = F.col("loaded_at").cast("date").alias("load_day")
     lines = articles.select(load_day, record_line().alias("line_text"))
-    return replace_folders(lines, path, "load_day", whole_table=True, file_format="text")
+    return write_folders(lines, path, "load_day", Rerun.REPLACES_TABLE, file_format="text")
 
 
 def compact_downloads(lines: DataFrame, path: str) -> DataFrame:
@@ -63,7 +63,7 @@ def compact_downloads(lines: DataFrame, path: str) -> DataFrame:
     """
     dated = finished_segments(lines).withColumn("file_day", day_key(F.col("file_name")))
     text = dated.select("file_day", "line_text")
-    written = replace_folders(text, path, "file_day", whole_table=False, file_format="text")
+    written = write_folders(text, path, "file_day", Rerun.REPLACES_OWN_FOLDERS, file_format="text")
     files = F.count_distinct("file_name").alias("source_files")
     sources = materialize(dated.groupBy("file_day").agg(files))
     # Naming the new folders keeps the count from reading those of all earlier runs.

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from presstally.ingest import counts, loading, records, restatement, validation
 from presstally.operators.deliveries import RECORD_ID
-from presstally.sources.day_tables import write_day_table
+from presstally.sources.day_tables import Rerun, write_day_table
 from presstally.sources.tables import read_articles, read_table, segment_files
 from presstally.workspace import materialize, new_folder
 
@@ -23,7 +23,7 @@ def scan_segments(spark: SparkSession, data_dir: str, output: str | None = None)
 def mention_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Unpack the name lists into a table of single mentions that is divided by day."""
     unpacked = loading.unpack_mentions(read_articles(spark, data_dir))
-    return write_day_table(unpacked, output or new_folder(spark, "mentions"))
+    return write_day_table(unpacked, output or new_folder(spark, "mentions"), Rerun.REPLACES_TABLE)
 
 
 def export_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

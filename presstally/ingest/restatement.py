@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from presstally.functions.dates import closing_time
 from presstally.operators.mentions import mentions, with_calendar_day
 from presstally.operators.ranking import TOP_TEN, top_with_ties
-from presstally.sources.day_tables import replace_folders
+from presstally.sources.day_tables import Rerun, write_folders
 from presstally.workspace import materialize
 
 REPORT_SCHEMA = "day date, name string, mentions bigint, rnk bigint"
@@ -30,10 +30,10 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
 
 
 def publish_first_report(counts: DataFrame, path: str, k: int = TOP_TEN) -> None:
-    """Store each day's top ``k`` as it stood when the day closed."""
+    """Store, in a new folder, each day's top ``k`` as it stood when the day closed."""
     on_time = counts.select("day", "name", F.col("on_time").alias("mentions"))
     leaders = top_with_ties(on_time.where(F.col("mentions") > 0), ["day"], k)
-    replace_folders(leaders, path, "day", whole_table=False)
+    write_folders(leaders, path, "day", Rerun.FAILS)
 
 
 def restate_report(counts: DataFrame, path: str, k: int = TOP_TEN) -> DataFrame:
@@ -45,7 +45,7 @@ def restate_report(counts: DataFrame, path: str, k: int = TOP_TEN) -> DataFrame:
     totals = counts.select("day", "name", (F.col("on_time") + F.col("late")).alias("mentions"))
     late_days = counts.where(F.col("late") > 0).select("day").distinct()
     corrected = top_with_ties(totals, ["day"], k).join(late_days, "day")
-    final = replace_folders(corrected, path, "day", whole_table=False)
+    final = write_folders(corrected, path, "day", Rerun.REPLACES_OWN_FOLDERS)
 
     def prefixed(report: DataFrame, prefix: str) -> DataFrame:
         return report.withColumnsRenamed({name: prefix + name for name in ("mentions", "rnk")})

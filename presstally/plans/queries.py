@@ -13,7 +13,7 @@ from presstally.operators.mentions import counts_by_day_key
 from presstally.operators.ranking import as_entries, flatten_ranking, nest_ranking, rank_all
 from presstally.operators.sequences import number_rows
 from presstally.plans import daily
-from presstally.sources.day_tables import write_day_table
+from presstally.sources.day_tables import Rerun, write_day_table
 from presstally.sources.tables import read_articles, segment_files
 from presstally.workspace import materialize, new_folder
 
@@ -64,7 +64,7 @@ def reshape_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_in_day(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every name's count and rank for every day, for lookups below the top ten."""
     ranked = rank_all(counts_by_day_key(read_articles(spark, data_dir)), ["day"])
-    return write_day_table(ranked, output or new_folder(spark, "ranks"))
+    return write_day_table(ranked, output or new_folder(spark, "ranks"), Rerun.FAILS)
 
 
 def sort_by_count(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

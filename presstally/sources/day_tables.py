@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from enum import Enum
+
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,14 @@ DAY_FOLDER = "day_folder"
 _SPARK_BOOKKEEPING = ("_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging")
 
 
+class Rerun(Enum):
+    """What a write does if its table exists. The values are Spark's overwrite modes."""
+
+    FAILS = None
+    REPLACES_TABLE = "static"
+    REPLACES_OWN_FOLDERS = "dynamic"
+
+
 def folder_writer(rows: DataFrame, column: str) -> DataFrameWriter:
     """A writer that makes one folder per value of ``column``, with files of even size.
 
@@ -20,10 +30,10 @@ def folder_writer(rows: DataFrame, column: str) -> DataFrameWriter:
     return rows.hint("rebalance", column).write.partitionBy(column)
 
 
-def replace_folders(
-    rows: DataFrame, path: str, column: str, *, whole_table: bool, file_format: str = "parquet"
+def write_folders(
+    rows: DataFrame, path: str, column: str, rerun: Rerun, file_format: str = "parquet"
 ) -> DataFrame:
-    """Write ``rows`` in place of the whole table, or of just their own folders; read it back.
+    """Write ``rows`` with one folder per value of ``column``, and read the table back.
 
     A ``path`` that holds anything but such a table is refused, so a slip cannot wipe other data.
     """
@@ -31,8 +41,10 @@ def replace_folders(
     for name in list_names(spark, path):
         if not name.startswith((f"{column}=", *_SPARK_BOOKKEEPING)):
             raise FileExistsError(f"{path} holds {name}, so it is no table divided by {column}")
-    scope = "static" if whole_table else "dynamic"
-    folder_writer(rows, column).save(path, file_format, "overwrite", partitionOverwriteMode=scope)
+    writer = folder_writer(rows, column).format(file_format)
+    if rerun is not Rerun.FAILS:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", rerun.value)
+    writer.save(path)
     if not partition_values(spark, path, column):
         return rows.where(F.lit(False))
     return spark.read.load(path, file_format, rows.schema).select(*rows.columns)
@@ -49,10 +61,10 @@ def day_folder(day: Column) -> Column:
     return F.when(looks_like_date, day).otherwise("undated")
 
 
-def write_day_table(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with ``rows``, divided by their text ``day``; read it back."""
+def write_day_table(rows: DataFrame, path: str, rerun: Rerun) -> DataFrame:
+    """Store ``rows`` divided by their text ``day``, and read them back."""
     divided = rows.withColumn(DAY_FOLDER, day_folder(F.col("day")))
-    return replace_folders(divided, path, DAY_FOLDER, whole_table=True).drop(DAY_FOLDER)
+    return write_folders(divided, path, DAY_FOLDER, rerun).drop(DAY_FOLDER)
 
 
 def read_one_day(spark: SparkSession, path: str, day: str | None) -> DataFrame:

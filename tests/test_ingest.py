@@ -102,16 +102,17 @@ def test_weekly_loads_resume_after_a_stop_and_count_once(spark, tmp_path):
 
 
 def test_a_restatement_rewrites_only_the_days_with_late_articles(spark, tmp_path):
+    report = tmp_path / "report"
     late = article("Bo", "Bo", day=1, loaded_at=datetime(2024, 3, 2, 2))
     articles = archive(spark, [article("Ada", day=1), article("Ada", day=2), late])
     split_counts = restatement.counts_by_punctuality(articles)
-    restatement.publish_first_report(split_counts, str(tmp_path), k=1)
-    punctual_day = sorted((tmp_path / "day=2024-03-02").iterdir())
+    restatement.publish_first_report(split_counts, str(report), k=1)
+    punctual_day = sorted((report / "day=2024-03-02").iterdir())
 
-    assert rows_of(restatement.restate_report(split_counts, str(tmp_path), k=1)) == [
+    assert rows_of(restatement.restate_report(split_counts, str(report), k=1)) == [
         (date(2024, 3, 1), "Ada", 1, 1, None, None),
         (date(2024, 3, 1), "Bo", None, None, 2, 1),
         (date(2024, 3, 2), "Ada", 1, 1, 1, 1),
     ]
-    assert sorted((tmp_path / "day=2024-03-02").iterdir()) == punctual_day
-    assert restatement.read_report(spark, str(tmp_path)).count() == 2
+    assert sorted((report / "day=2024-03-02").iterdir()) == punctual_day
+    assert restatement.read_report(spark, str(report)).count() == 2

@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from presstally.sources import reports
-from presstally.sources.day_tables import read_one_day, write_day_table
+from presstally.sources.day_tables import Rerun, read_one_day, write_day_table
 from presstally.sources.downloads import read_downloads
 from presstally.sources.schema import ARTICLE_SCHEMA, conform
 from presstally.sources.segments import read_lines, read_segments, strict_records
@@ -96,8 +96,11 @@ def test_report_styles(spark, tmp_path, style, lines):
 def test_a_day_table_keeps_odd_day_keys_and_is_replaced_by_a_rerun(spark, tmp_path):
     rows = [(None, 1), ("", 2), ("00010101", 3), ("20240229", 4), ("20240230", 5), ("a/b=é", 6)]
     path = str(tmp_path / "days")
-    write_day_table(table(spark, "day string, n int", [("20230101", 0)]), path)
-    assert rows_of(write_day_table(table(spark, "day string, n int", rows), path)) == rows
+    write_day_table(table(spark, "day string, n int", [("20230101", 0)]), path, Rerun.FAILS)
+    days = table(spark, "day string, n int", rows)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        write_day_table(days, path, Rerun.FAILS)
+    assert rows_of(write_day_table(days, path, Rerun.REPLACES_TABLE)) == rows
     folders = sorted(folder.name for folder in (tmp_path / "days").glob("day_folder=*"))
     assert folders == ["day_folder=20240229", "day_folder=20240230", "day_folder=undated"]
     for row in rows:
@@ -106,9 +109,10 @@ def test_a_day_table_keeps_odd_day_keys_and_is_replaced_by_a_rerun(spark, tmp_pa
 
 def test_a_folder_with_other_data_is_never_replaced(spark, tmp_path):
     write_lines(tmp_path / "notes.txt", ["keep me"])
+    days = table(spark, "day string", [("20240101",)])
     for path in (tmp_path, tmp_path / "notes.txt"):
         with pytest.raises(FileExistsError, match="notes.txt"):
-            write_day_table(table(spark, "day string", [("20240101",)]), str(path))
+            write_day_table(days, str(path), Rerun.REPLACES_TABLE)
     assert (tmp_path / "notes.txt").read_text() == "keep me\n"
 
 
