@@ -70,7 +70,6 @@ class StreamJob(ABC):
             self.prepare(feed.select(*self.columns))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self._run_batch)
         )
         trigger = {"processingTime": every} if every else {"availableNow": True}
         conf = feed.sparkSession.conf
@@ -78,7 +77,7 @@ class StreamJob(ABC):
         if partitions:
             settings["spark.sql.shuffle.partitions"] = str(partitions)
         with _starting, _changed_settings(feed.sparkSession, settings):
-            return writer.trigger(**trigger).start()
+            return writer.foreachBatch(self._run_batch).trigger(**trigger).start()
 
     def _run_batch(self, rows: DataFrame, number: int) -> None:
         with scratch(self.spark):

@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 from presstally.operators.joins import LANE_ROWS_SETTING
 from tests.odd_news import write_odd_tables
 
+# Makes small inputs take the paths meant for large ones: no broadcasts, and hot keys.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", LANE_ROWS_SETTING: "20"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -49,8 +52,7 @@ def settings(spark):
 
 @pytest.fixture
 def as_if_large(settings):
-    """Make small inputs take the paths meant for large ones: no broadcasts, and hot keys."""
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", LANE_ROWS_SETTING: "20"})
+    settings(AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")

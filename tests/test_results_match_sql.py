@@ -1,21 +1,49 @@
 """Every job whose result SQL can state is compared with that SQL in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from presstally import catalog
 from tests.comparison import assert_matches_sql
+from tests.conftest import AS_IF_LARGE
+
+pytestmark = pytest.mark.parametrize(
+    "job",
+    [pytest.param(job, id=name) for name, job in catalog.jobs().items() if catalog.sql_for(job)],
+)
+
+
+def compare_selected_jobs(request, spark, data_dir):
+    """Run the jobs of a test class several at a time, since one alone leaves most cores idle."""
+
+    def compare(job):
+        assert_matches_sql(job(spark, data_dir), catalog.sql_for(job), data_dir)
+
+    selected = [item for item in request.session.items if item.cls is request.cls]
+    jobs = [item.callspec.params["job"] for item in selected]
+    with ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(compare, job) for job in jobs}
+
+
+@pytest.fixture(scope="class")
+def sample_comparisons(request, spark, sample_dir):
+    return compare_selected_jobs(request, spark, sample_dir)
+
 
-EXACT_JOBS = [
-    pytest.param(job, id=name) for name, job in catalog.jobs().items() if catalog.sql_for(job)
-]
+@pytest.fixture(scope="class")
+def odd_comparisons(request, spark, odd_dir):
+    session = spark.newSession()
+    for key, value in (AS_IF_LARGE | {"spark.sql.session.timeZone": "America/New_York"}).items():
+        session.conf.set(key, value)
+    return compare_selected_jobs(request, session, odd_dir)
 
 
-@pytest.mark.parametrize("job", EXACT_JOBS)
-def test_on_sample_news(spark, sample_dir, job):
-    assert_matches_sql(job(spark, sample_dir), catalog.sql_for(job), sample_dir)
+class TestOnSampleNews:
+    def test_result(self, sample_comparisons, job):
+        sample_comparisons[job].result()
 
 
-@pytest.mark.parametrize("job", EXACT_JOBS)
-def test_on_odd_news_without_broadcasts_in_another_zone(spark, odd_dir, as_if_large, settings, job):
-    settings({"spark.sql.session.timeZone": "America/New_York"})
-    assert_matches_sql(job(spark, odd_dir), catalog.sql_for(job), odd_dir)
+class TestOnOddNewsWithoutBroadcastsInAnotherZone:
+    def test_result(self, odd_comparisons, job):
+        odd_comparisons[job].result()
