@@ -17,6 +17,12 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and authority, so that it means the same outside Hadoop."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = locate(spark, path)
@@ -59,13 +65,13 @@ def read_small_file(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_small_file(spark: SparkSession, path: str, content: str) -> None:
+def publish_small_file(spark: SparkSession, path: str, content: str | bytes) -> None:
     """Create a bookkeeping file that appears whole or not at all, and never replaces another."""
     draft = draft_of(path)
     system, location = locate(spark, draft)
     stream = system.create(location, False)
     try:
-        stream.write(bytearray(content.encode()))
+        stream.write(bytearray(content.encode() if isinstance(content, str) else content))
     finally:
         stream.close()
     publish(spark, draft, path)

@@ -7,6 +7,8 @@ even a long chain needs only a logarithmic number of passes, each cheaper than t
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,10 +35,20 @@ def relabel(links: DataFrame, labels: DataFrame, *, small: bool | None = None) -
     return relabelled
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def first_neighbours(links: DataFrame, seed: int) -> DataFrame:
+    """``(id, head)``: among each node and its neighbours, the one with the least seeded hash."""
+    head = F.explode(F.array("id", "neighbour")).alias("head")
+    first_ranked = F.min_by("head", F.xxhash64(F.lit(seed), "head")).alias("head")
+    return both_directions(links).select("id", head).groupBy("id").agg(first_ranked)
+
+
+def connected_components(
+    links: DataFrame, choose_heads: Callable[[DataFrame, int], DataFrame] = first_neighbours
+) -> DataFrame:
     """``(id, component)`` for every node of stored ``(a, b)`` links between 64-bit ids.
 
-    A component is labelled by one of its nodes, which need not be the least.
+    A component is labelled by one of its nodes, which need not be the least. ``choose_heads``
+    may give each node any head in its component; heads from further away save passes.
     """
     spark = links.sparkSession
     links = links.select("a", "b")
@@ -45,7 +57,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         passes: list[tuple[DataFrame, bool]] = []
         while (size := links.count()) or not passes:
             small = rows_fit_broadcast(spark, 2 * size, 2)
-            heads = materialize(_choose_heads(links, seed=len(passes)))
+            heads = materialize(choose_heads(links, len(passes)))
             passes.append((heads, small))
             between = relabel(links, heads, small=small).where(F.col("a") != F.col("b"))
             ordered = between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
@@ -59,9 +71,3 @@ def connected_components(links: DataFrame) -> DataFrame:
             joined = join_lookup(heads, stored, ["head"], "left", small=labels_small)
             labels, labels_small = joined.select("id", F.coalesce("label", "head")), small
         return materialize(labels.toDF("id", "component"), result)
-
-
-def _choose_heads(links: DataFrame, seed: int) -> DataFrame:
-    head = F.explode(F.array("id", "neighbour")).alias("head")
-    first_ranked = F.min_by("head", F.xxhash64(F.lit(seed), "head")).alias("head")
-    return both_directions(links).select("id", head).groupBy("id").agg(first_ranked)

@@ -77,15 +77,18 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 class Lanes:
-    """The hot keys of a table, and the number of lanes that each of them needs."""
+    """The hot keys of a table, and the number of lanes that each of them needs.
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    If ``counted_by`` names a column, ``rows`` has one row per key with its count in that column.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], counted_by: str | None = None):
         lane_rows = int(rows.sparkSession.conf.get(LANE_ROWS_SETTING, str(DEFAULT_LANE_ROWS)))
         self._keys = list(keys)
+        counts = rows if counted_by else rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
         # Stored, so that both sides of a join see the same list whichever tasks are retried.
         self._hot = materialize(
-            rows.groupBy(*keys)
-            .agg(F.ceil(F.count("*") / lane_rows).alias("_lanes"))
+            counts.select(*keys, F.ceil(F.col(counted_by or "_rows") / lane_rows).alias("_lanes"))
             .where(F.col("_lanes") > 1)
             .orderBy(F.desc("_lanes"))
             .limit(MAX_HOT_KEYS)
@@ -120,6 +123,7 @@ def join_lookup(
     null_safe: bool = False,
     small: bool | None = None,
     keys_like: DataFrame | None = None,
+    counted_by: str | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to ``lookup``, which has few rows per key.
 
@@ -127,6 +131,7 @@ def join_lookup(
     exact copies among ``rows`` should be added up beforehand, since they would share a lane.
     ``small`` passes on the outcome of a size check that the caller has already made.
     ``keys_like`` is a cheaper table with the same keys as ``rows``, to find the hot ones in.
+    ``counted_by`` is a column of ``lookup`` that already says how many ``rows`` have each key.
     """
 
     def join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -136,7 +141,10 @@ def join_lookup(
         small = fits_broadcast(lookup)
     if small:
         return join(rows, F.broadcast(lookup), keys)
-    lanes = Lanes(rows if keys_like is None else keys_like, keys)
+    if counted_by:
+        lanes = Lanes(lookup, keys, counted_by)
+    else:
+        lanes = Lanes(rows if keys_like is None else keys_like, keys)
     return join(lanes.deal(rows), lanes.copy(lookup), lanes.join_keys).drop("_lane")
 
 
