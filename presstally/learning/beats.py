@@ -7,9 +7,10 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from presstally.functions.fields import theme_set
 from presstally.functions.names import name_set
@@ -18,9 +19,6 @@ from presstally.operators.mentions import with_names
 from presstally.operators.sequences import number_rows
 from presstally.workspace import materialize
 
-# Up to this many themes each have an axis of the profile. Rarer ones share those axes in turn.
-MAX_AXES = 1_024
-
 
 @dataclass(frozen=True)
 class Beats:
@@ -28,7 +26,7 @@ class Beats:
 
     Attributes:
         names: ``name``, its number of themed articles ``name_rows``, and its ``beat``.
-        axes: the ``axis`` of each ``theme``.
+        axes: the ``axis`` of each ``theme`` that those names have, the most used first.
         centres: one mean profile per beat.
     """
 
@@ -38,7 +36,31 @@ class Beats:
 
 
 def find_beats(articles: DataFrame, beats: int = 12, min_rows: int = 10, seed: int = 0) -> Beats:
-    """Cluster the names in at least ``min_rows`` themed articles by k-means on theme profiles."""
+    """Cluster the names in at least ``min_rows`` themed articles by k-means on theme profiles.
+
+    Profiles are sparse, with one axis per theme. There are no more beats than different profiles.
+    """
+    usage = _theme_usage(articles, min_rows)
+    totals = usage.groupBy("theme").agg(F.sum("rows").alias("rows"))
+    by_use = number_rows(totals, [F.desc("rows"), "theme"], "place")
+    axes = materialize(by_use.select("theme", (F.col("place") - 1).alias("axis")))
+    profiles = materialize(_profiles(join_lookup(usage, axes, ["theme"]), axes.count()))
+
+    different = profiles.select("features").distinct().limit(beats).collect()
+    if len(different) > 1:
+        # Unlike the block solver, the row solver copes if seeding finds fewer centres than asked.
+        learner = KMeans(k=len(different), seed=seed, initSteps=3, solver="row")
+        model = learner.setPredictionCol("beat").fit(profiles)
+        assigned, centres = model.transform(profiles), model.clusterCenters()
+    else:
+        assigned = profiles.withColumn("beat", F.lit(0))
+        centres = [row.features.toArray() for row in different]
+    names = assigned.select("name", "name_rows", F.col("beat").cast("long"))
+    return Beats(names, axes, np.array(centres))
+
+
+def _theme_usage(articles: DataFrame, min_rows: int) -> DataFrame:
+    """Stored ``rows`` per frequent ``name`` and ``theme``, beside the name's ``name_rows``."""
     themes = F.posexplode(theme_set(F.col("themes"))).alias("index", "theme")
     # Every themed article has one first theme, so counting those counts a name's articles.
     usage = materialize(
@@ -48,35 +70,22 @@ def find_beats(articles: DataFrame, beats: int = 12, min_rows: int = 10, seed: i
         .groupBy("name", "theme")
         .agg(F.count("*").alias("rows"), F.count_if(F.col("index") == 0).alias("firsts"))
     )
-    totals = usage.groupBy("theme").agg(F.sum("rows").alias("rows"))
-    by_use = number_rows(totals, [F.desc("rows"), "theme"], "place")
-    axes = materialize(by_use.select("theme", F.pmod(F.col("place") - 1, MAX_AXES).alias("axis")))
-    width = min(max(axes.count(), 1), MAX_AXES)
+    names = usage.groupBy("name").agg(F.sum("firsts").alias("name_rows"))
+    return materialize(usage.join(names.where(F.col("name_rows") >= min_rows), "name"))
 
-    profiles = _profiles(join_lookup(usage, axes, ["theme"]), width, min_rows)
-    if profiles.isEmpty():
-        assigned, centres = profiles.withColumn("beat", F.lit(0)), np.zeros((0, width))
-    else:
-        model = KMeans(k=beats, seed=seed, initSteps=3, predictionCol="beat").fit(profiles)
-        assigned, centres = model.transform(profiles), np.array(model.clusterCenters())
-    return Beats(assigned.select("name", "name_rows", F.col("beat").cast("long")), axes, centres)
-
-
-def _profiles(usage: DataFrame, width: int, min_rows: int) -> DataFrame:
-    """Each frequent name with its articles per axis as ``features`` of length one."""
-    sparse = materialize(
-        usage.groupBy("name", "axis")
-        .agg(F.sum("rows").alias("rows"), F.sum("firsts").alias("firsts"))
-        .groupBy("name")
-        .agg(
-            F.sum("firsts").alias("name_rows"),
-            F.map_from_entries(F.collect_list(F.struct("axis", "rows"))).alias("profile"),
-        )
-        .where(F.col("name_rows") >= min_rows)
-    )
-    dense = F.transform(
-        F.sequence(F.lit(0), F.lit(width - 1)),
-        lambda axis: F.coalesce(F.try_element_at("profile", axis), F.lit(0.0)),
+
+def _profiles(usage: DataFrame, width: int) -> DataFrame:
+    """Each name with its articles per axis as ``features`` of length one."""
+    entries = F.sort_array(F.collect_list(F.struct("axis", "rows")))
+    counts = usage.groupBy("name", "name_rows").agg(
+        _sparse_vector(width, entries["axis"], entries["rows"]).alias("counts")
     )
-    counts = sparse.select("name", "name_rows", array_to_vector(dense).alias("counts"))
     return Normalizer(inputCol="counts", outputCol="features").transform(counts).drop("counts")
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Spark has no function that builds a sparse vector, but it reads one from JSON."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
+    schema = StructType().add("vector", VectorUDT())
+    return F.from_json(F.to_json(F.struct(vector)), schema)["vector"]

@@ -7,6 +7,8 @@ then called after the field's leading theme. For all other names it is null.
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -72,8 +74,9 @@ def _theme_fields(beats: Beats) -> DataFrame:
     field_of_beat = np.linalg.matrix_power(alike, len(alike)).argmax(axis=1)
     field_of_axis = field_of_beat[directions.argmax(axis=0)].tolist()
 
-    number = F.get(F.lit(field_of_axis), F.col("axis").cast("int"))
-    numbered = beats.axes.withColumn("number", number)
+    # As JSON, even a very long list reaches the JVM in one call.
+    numbers = F.from_json(F.lit(json.dumps(field_of_axis)), "array<int>")
+    numbered = beats.axes.withColumn("number", F.get(numbers, F.col("axis").cast("int")))
     leading_theme = F.min(F.struct("axis", "theme"))["theme"]
     labels = numbered.groupBy("number").agg(leading_theme.alias("field"))
     return materialize(numbered.join(F.broadcast(labels), "number").select("theme", "field"))
