@@ -8,6 +8,10 @@ evidence is tried from the strongest down, and ``basis`` records which decided:
 ``alias``      the desk's log of aliases
 ``frequency``  the fitting name that is commonest overall
 ``written``    none of these; the name stays as it is
+
+A shared prefix alone renames nothing: "Acme Inc." is not "Acme Incubator". ``field`` and
+``frequency`` choose only among names that complete the cut word in a way that some article, or the
+log, has borne out for that very short form.
 """
 
 from __future__ import annotations
@@ -53,8 +57,11 @@ def attach_short_forms(found: DataFrame, edits: DataFrame) -> DataFrame:
 
     expansions = materialize(_expansions(written, names, _titles(edits)))
     former = _former_targets(edits, aliases).join(names, "name")
-    fits = expansions.unionByName(_surnames(written, names)).unionByName(former)
-    by_article = _choose_by_article(found, fits, spelled_out)
+    fits = expansions.drop("word").unionByName(_surnames(written, names)).unionByName(former)
+    by_article = materialize(_choose_by_article(found, fits, spelled_out))
+    evidence = by_article.drop("article").union(aliases).toDF("written_name", "name")
+    borne_out = expansions.join(evidence.distinct(), ["written_name", "name"], "left_semi")
+    expansions = materialize(expansions.join(borne_out, ["written_name", "word"], "left_semi"))
 
     in_fields = spelled_out.groupBy("name", "field").agg(F.sum("uses").alias("in_field"))
     in_field = ["written_name", "field"]
@@ -68,7 +75,7 @@ def attach_short_forms(found: DataFrame, edits: DataFrame) -> DataFrame:
     )
 
     weighed = join_lookup(found, defaults, in_field, "left", null_safe=True)
-    weighed = weighed.join(materialize(by_article), ["article", "written_name"], "left")
+    weighed = weighed.join(by_article, ["article", "written_name"], "left")
     bases = [F.when(F.col(answer).isNotNull(), basis) for basis, answer in _ANSWERS.items()]
     name = F.coalesce(*_ANSWERS.values())
     return weighed.select(*found.columns, name.alias("name"), F.coalesce(*bases).alias("basis"))
@@ -78,10 +85,12 @@ def _choose_by_article(found: DataFrame, fits: DataFrame, spelled_out: DataFrame
     """Per article and short form, the commonest fitting name that the article spells out."""
     spellings = spelled_out.select("name", F.col("written_name").alias("witness")).distinct()
     clues = fits.join(spellings, "name").where("written_name NOT IN (name, witness)").distinct()
-    witnesses = found.select("article", F.col("written_name").alias("witness"))
-    supported = join_lookup(witnesses, materialize(clues), ["witness"])
-    key = ["article", "written_name"]
-    return _commonest(supported.join(found.select(*key), key), key, "by_article")
+    clues, key = materialize(clues), ["article", "written_name"]
+    in_doubt = clues.select("written_name").distinct()
+    short_forms = materialize(join_lookup(found.select(*key), in_doubt, ["written_name"]))
+    witnesses = found.join(short_forms, "article", "left_semi").select(*key)
+    supported = join_lookup(materialize(witnesses.toDF("article", "witness")), clues, ["witness"])
+    return _commonest(supported.join(short_forms, key), key, "by_article")
 
 
 def _commonest(fits: DataFrame, keys: list[str], output: str, *first_by: str) -> DataFrame:
@@ -106,8 +115,9 @@ def _titles(edits: DataFrame) -> DataFrame:
 def _expansions(written: DataFrame, names: DataFrame, titles: DataFrame) -> DataFrame:
     """For each abbreviation, the names that begin with its stem or have a word that does.
 
-    The stem is all but the title and the full stop. Abbreviations of one stem can therefore
-    differ only in title and spacing, which keeps the join from pairing many with many.
+    ``word`` is the name's word in which the stem ends. The stem is all but the title and the full
+    stop. Abbreviations of one stem can therefore differ only in title and spacing, which keeps
+    the join from pairing many with many.
     """
     text = squeeze_spaces(F.rtrim("written_name", F.lit(".")))
     stem = F.when(F.col("is_title"), F.substr(text, F.length("first_word") + 2)).otherwise(text)
@@ -118,13 +128,15 @@ def _expansions(written: DataFrame, names: DataFrame, titles: DataFrame) -> Data
     stems = materialize(titled.select("written_name", stem.alias("stem")))
 
     full = squeeze_spaces(F.col("name"))
+    lengths = stems.agg(F.collect_set(F.length("stem"))).scalar()
     beginnings = (
-        names.withColumn("part", F.explode(F.array_append(F.split(full, " "), full)))
-        .where(F.length("part") >= MIN_STEM)
-        .withColumn("length", F.explode(F.sequence(F.lit(MIN_STEM), F.length("part"))))
-        .select("name", "overall", F.left("part", "length").alias("stem"))
+        names.withColumn("part", F.explode(F.array_union(F.split(full, " "), F.array(full))))
+        .withColumn("lengths", lengths)
+        .withColumn("length", F.explode(F.filter("lengths", lambda n: n <= F.length("part"))))
+        .select("name", "overall", "part", F.left("part", "length").alias("stem"))
     )
-    return join_lookup(beginnings, stems, ["stem"]).drop("stem")
+    word = F.element_at(F.split("part", " "), F.size(F.split("stem", " "))).alias("word")
+    return join_lookup(beginnings, stems, ["stem"]).select("written_name", "name", "overall", word)
 
 
 def _surnames(written: DataFrame, names: DataFrame) -> DataFrame:
@@ -135,9 +147,30 @@ def _surnames(written: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def _former_targets(edits: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Everything that an alias has ever stood for, in its final form."""
+    """What a working alias has stood for since it was last withdrawn, if it is short for that.
+
+    "J Marsh" may still mean the Jo Marsh that it pointed at before Jim Marsh. Any other link that
+    was replaced was probably a mistake.
+    """
+    withdrawn = F.col("target_name").isNull() | (F.col("target_name") == F.col("alias_name"))
+    fresh_starts = edits.groupBy(F.col("alias_name").alias("written_name")).agg(
+        F.max(F.when(withdrawn, F.col("alias_id"))).alias("withdrawal")
+    )
+    standing = join_lookup(
+        edits.withColumnRenamed("alias_name", "written_name"),
+        fresh_starts.join(aliases, "written_name", "left_semi"),
+        ["written_name"],
+    ).where("withdrawal IS NULL OR alias_id > withdrawal")
     finals = aliases.withColumnRenamed("written_name", "target_name")
-    return join_lookup(edits.dropna(subset="target_name"), finals, ["target_name"], "left").select(
-        F.col("alias_name").alias("written_name"),
-        F.coalesce("by_alias", "target_name").alias("name"),
+    targets = join_lookup(standing, finals, ["target_name"], "left").select(
+        "written_name", F.coalesce("by_alias", "target_name").alias("name")
     )
+    return targets.where(_is_short_for(F.col("written_name"), F.col("name")))
+
+
+def _is_short_for(short: Column, full: Column) -> Column:
+    """Whether each word of ``short`` begins a word of ``full``, or they make up its initials."""
+    cut, whole = (F.regexp_extract_all(name, F.lit(r"[\pL\pM\pN]+"), 0) for name in (short, full))
+    begin_words = F.forall(cut, lambda start: F.exists(whole, lambda word: word.startswith(start)))
+    initials = F.array_join(F.transform(whole, lambda word: F.left(word, F.lit(1))), "")
+    return (F.size(cut) > 0) & (begin_words | (F.array_join(cut, "") == initials))

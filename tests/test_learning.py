@@ -6,14 +6,17 @@ from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from presstally.learning import beats, embeddings, forecasting, kinds, queries, referents, tone
 from presstally.learning.neighbours import nearest_neighbours
+from presstally.learning.short_forms import attach_short_forms
 from presstally.network.casts import store_casts
 from presstally.operators.mentions import counts_by_date
 from presstally.sources.tables import TABLE_SCHEMAS, read_articles
+from presstally.workspace import materialize
 from tests.builders import archive, article, rows_of, table
 from tests.comparison import assert_same_rows
 from tests.plain_news import read_news
@@ -161,6 +164,36 @@ def test_beats_explain_the_theme_profiles(spark, sample_dir):
     assert within <= 0.55 * profiles.var(axis=0).sum()
 
 
+def test_thousands_of_themes_each_keep_their_own_axis(spark):
+    themes = {
+        f"{group} {member}": [*(f"G{group}_{n}" for n in range(100)), f"OWN{group}_{member}"]
+        + [f"PAIR{group}_{member // 2}_{n}" for n in range(40)]
+        for group in range(12)
+        for member in range(4)
+    }
+    rows = [article(name, themes=";".join(own)) for name, own in themes.items()]
+    found = beats.find_beats(archive(spark, rows), min_rows=1)
+    axes = dict(found.axes.collect())
+    assert sorted(axes.values()) == list(range(12 * 184))
+    beat = dict(rows_of(found.names, "name", "beat"))
+    profiles = np.zeros((len(themes), len(axes)))
+    for profile, own in zip(profiles, themes.values()):
+        profile[[axes[theme] for theme in own]] = 1
+    labels = np.array([beat[name] for name in themes])
+    within = sum(profiles[labels == n].var(axis=0).sum() * np.mean(labels == n) for n in {*labels})
+    assert within <= 0.65 * profiles.var(axis=0).sum()
+
+
+@pytest.mark.parametrize("profiles", [1, 3, 11])
+def test_fewer_profiles_than_beats_each_get_their_own(spark, profiles):
+    themes = [";".join(f"T{number}_{n}" for n in range(60)) for number in range(profiles)]
+    rows = [article(f"{n} one", f"{n} two", themes=own) for n, own in enumerate(themes)]
+    found = rows_of(beats.find_beats(archive(spark, rows * 10)).names)
+    assert len(found) == 2 * profiles
+    assert len({(name.split()[0], beat) for name, _, beat in found}) == profiles
+    assert {beat for *_, beat in found} == set(range(profiles))
+
+
 def test_models_answer_without_any_training_data(spark):
     articles = archive(spark, [article("Ada", day=12, v2tone="2.5,0", themes="LAW")])
     cutoff = datetime(2024, 3, 11)
@@ -216,6 +249,96 @@ def test_the_search_in_blocks_finds_most_true_neighbours(spark):
     assert np.mean([cosine >= fifth_best[int(a)] - 1e-9 for a, _, cosine, _ in found]) > 0.95
 
 
+@pytest.mark.parametrize("size", [0, 1, 3])
+def test_a_few_vectors_are_all_one_anothers_neighbours(spark, size):
+    rows = [(str(number), vector) for number, vector in enumerate(np.eye(size).tolist())]
+    found = nearest_neighbours(table(spark, "name string, vector array<float>", rows))
+    assert rows_of(found, "name", "similar_names") == [
+        (name, [other for other, _ in rows if other != name]) for name, _ in rows
+    ]
+
+
+def test_the_sample_names_get_vectors_and_their_true_neighbours(spark, sample_dir):
+    found = queries.name_embeddings(spark, sample_dir).collect()
+    casts = [set(item.names) for item in read_news(sample_dir)]
+    assert sorted(row.name for row in found) == sorted({n for c in casts if len(c) > 1 for n in c})
+    vectors = np.array([row.vector for row in found])
+    fifth_best = np.sort(vectors[::10] @ vectors.T, axis=1)[:, -6:-5]
+    assert np.mean(np.array([row.cosines for row in found[::10]]) >= fifth_best - 1e-6) >= 0.9
+
+
+def test_each_kinds_leaders_are_ranked_by_their_true_mentions(spark, sample_dir):
+    ranking = queries.daily_top_names_by_kind(spark, sample_dir)
+    found = rows_of(ranking, "day", "kind", "rnk", "name")
+    mentions = defaultdict(Counter)
+    for item in read_news(sample_dir):
+        mentions[item.day_key].update(item.names)
+    lists = defaultdict(list)
+    for day, kind, rank, name in found:
+        lists[day, kind].append((-mentions[day][name], name))
+        assert rank == len(lists[day, kind]) <= 10
+    assert all(ranked == sorted(ranked) for ranked in lists.values())
+    listed = {(day, name) for day, _, _, name in found}
+    assert len(listed) == len(found) and {kind for _, kind in lists} == set(kinds.KINDS)
+    assert {(day, name) for day in mentions for name in leaders(mentions[day], 10)} <= listed
+
+
+def test_void_links_and_bare_prefixes_rename_nobody(spark):
+    links = [("Ring One", "Ring Two"), ("Ring Two", "Ring One")]
+    links += [("Ada Orn", "Bo Vel"), ("Ada Orn", None)]
+    links += [("B Vel", "Bo Vel"), ("B Vel", None), ("B Vel", "Bea Vel")]
+    links += [("Cy Tam", "Bo Vel"), ("Cy Tam", "Cyrus Tam")]
+    links += [("J Marsh", "Jo Marsh"), ("J Marsh", "Jim Marsh")]
+    log = [(number, *link) for number, link in enumerate(links)]
+    edits = table(spark, TABLE_SCHEMAS["name_aliases"], log)
+    casts = [
+        ["Ring One", "Ring Two"],
+        ["Ada Orn", "B Vel", "Cy Tam", "Bo Vel"],
+        ["J Marsh", "Jo Marsh"],
+        ["J Marsh"],
+        ["Acme Inc."],
+        ["Acme Incubator"],
+    ]
+    rows = [(number, "LAW", name) for number, cast in enumerate(casts) for name in cast]
+    found = materialize(table(spark, "article long, field string, written_name string", rows))
+    attached = rows_of(attach_short_forms(found, edits), "written_name", "name", "basis")
+    assert len(attached) == len(rows)
+    assert [row for row in attached if row[0] != row[1]] == [
+        ("B Vel", "Bea Vel", "alias"),
+        ("Cy Tam", "Cyrus Tam", "alias"),
+        ("J Marsh", "Jim Marsh", "alias"),
+        ("J Marsh", "Jo Marsh", "article"),
+    ]
+
+
+def test_sample_referents_keep_all_mentions_and_leave_rings_as_written(spark, sample_dir):
+    readings = queries.disambiguate_names(spark, sample_dir).collect()
+    written, totals, spellings = Counter(), Counter(), defaultdict(set)
+    for row in readings:
+        written[row.written_name] += row.mentions
+        totals[row.name, row.sense] += row.mentions
+        spellings[row.name, row.sense].add(row.written_name)
+    news = read_news(sample_dir)
+    assert written == Counter(name for item in news for name in item.names)
+    assert all(row.referent_mentions == totals[row.name, row.sense] for row in readings)
+    assert {"article", "alias", "written"} <= {row.basis for row in readings}
+
+    log = pq.read_table(f"{sample_dir}/name_aliases.parquet").sort_by("alias_id").to_pylist()
+    links = {edit["alias_name"]: edit["target_name"] for edit in log}
+    rings = {name for name, target in links.items() if links.get(target) == name != target}
+    in_rings = [row for row in readings if row.written_name in rings]
+    assert in_rings and all(row.name == row.written_name for row in in_rings)
+
+    by_day = Counter((item.day_key, name) for item in news for name in item.names)
+    daily = queries.daily_top_referents(spark, sample_dir).collect()
+    assert {row.day for row in daily if row.rnk == 1} == {day for day, _ in by_day}
+    for row in daily:
+        referent = row.name, row.sense
+        at_most = sum(by_day[row.day, spelling] for spelling in spellings[referent])
+        is_shared = sum(written[spelling] for spelling in spellings[referent]) > totals[referent]
+        assert row.mentions == at_most or (is_shared and row.mentions < at_most)
+
+
 def test_namesakes_are_told_apart_and_short_forms_attached(spark):
     fields = ["LAW", "SPORT", "TRADE", "FARM", "STAGE", "RAIL"]
     rows = [
