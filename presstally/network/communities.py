@@ -7,7 +7,7 @@ components or plain label propagation would let it swallow the network.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from itertools import chain, repeat
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,23 +18,28 @@ from presstally.operators.components import both_directions, relabel
 from presstally.operators.joins import join_lookup, repeated_join, rows_fit_broadcast
 from presstally.workspace import materialize, new_folder, scratch
 
-# The sweeps of each phase. All nodes move at once, and two lone nodes would just swap places, so
-# the sweeps that start from lone nodes allow moves only to larger communities.
+# The first sweep of each phase, and its later ones. All nodes move at once, and two lone nodes
+# would just swap places, so sweeps that start from lone nodes allow moves only to larger groups.
 TO_LARGER, ANYWHERE = "to larger", "anywhere"
-FIRST_SWEEPS = (TO_LARGER, ANYWHERE, ANYWHERE)
+FIRST_SWEEPS = (TO_LARGER, ANYWHERE)
 MERGING_SWEEPS = (TO_LARGER, TO_LARGER)
-FINAL_SWEEPS = (ANYWHERE,)
+FINAL_SWEEPS = (ANYWHERE, ANYWHERE)
 
+# Sweeps and levels go on for as long as they add more than this to the modularity.
+TOLERANCE = 1e-3
 
-def find_communities(casts: DataFrame, levels: int = 3, resolution: float = 1.0) -> DataFrame:
+
+def find_communities(
+    casts: DataFrame, resolution: float = 1.0, tolerance: float = TOLERANCE
+) -> DataFrame:
     """Each name's ``community``, called after its most present name, and that community's size.
 
-    Communities are found among the ``core`` names, which meet some other name repeatedly. Every
-    other name follows the articles that it appears in.
+    Communities are found among the ``core`` names, which meet some other name in two different
+    casts; copies of an article link nothing. Every other name follows the articles that hold it.
     """
-    graph = build_graph(casts)
+    graph = build_graph(casts.withColumn("copies", F.lit(1)))
     links = graph.links.select("a", "b", F.col("together").alias("weight"))
-    core = partition_by_modularity(links, levels, resolution).join(graph.nodes, "id")
+    core = partition_by_modularity(links, resolution, tolerance).join(graph.nodes, "id")
     assigned = materialize(_assign_all(casts, materialize(core.select("name", "label"))))
     communities = assigned.groupBy("label").agg(
         F.min(F.struct(-F.col("name_rows"), "name"))["name"].alias("community"),
@@ -46,30 +51,36 @@ def find_communities(casts: DataFrame, levels: int = 3, resolution: float = 1.0)
 
 
 def partition_by_modularity(
-    links: DataFrame, levels: int = 3, resolution: float = 1.0
+    links: DataFrame, resolution: float = 1.0, tolerance: float = TOLERANCE
 ) -> DataFrame:
     """``(id, label)`` for the nodes of stored ``(a, b, weight)`` links.
 
-    Each level moves the communities of the level before as wholes. Single nodes then get a last
-    chance to move. A higher ``resolution`` gives smaller communities.
+    Each level moves the communities of the level before as wholes, until one gains no more than
+    ``tolerance``. Single nodes then move again. A higher ``resolution`` gives smaller communities.
     """
     result = new_folder(links.sparkSession, "communities")
     with scratch(links.sparkSession):
         coarse = links
-        moves = labels = _move_nodes(links, None, FIRST_SWEEPS, resolution)
-        for _ in range(levels - 1):
+        labels, gain = _move_nodes(links, None, FIRST_SWEEPS, resolution, tolerance)
+        moves = labels
+        while gain > tolerance:
             merged = relabel(coarse, moves).groupBy("a", "b")
             coarse = materialize(merged.agg(F.sum("weight").alias("weight")))
-            moves = _move_nodes(coarse, None, MERGING_SWEEPS, resolution)
+            moves, gain = _move_nodes(coarse, None, MERGING_SWEEPS, resolution, tolerance)
             followed = join_lookup(labels, moves.toDF("label", "moved"), ["label"])
             labels = materialize(followed.select("id", F.col("moved").alias("label")))
-        return materialize(_move_nodes(links, labels, FINAL_SWEEPS, resolution), result)
+        labels, _ = _move_nodes(links, labels, FINAL_SWEEPS, resolution, tolerance)
+        return materialize(labels, result)
 
 
 def _move_nodes(
-    links: DataFrame, labels: DataFrame | None, sweeps: Sequence[str], resolution: float
-) -> DataFrame:
-    """Improve ``labels``, or start with every node alone, by moving nodes to their best place."""
+    links: DataFrame,
+    labels: DataFrame | None,
+    sweeps: tuple[str, str],
+    resolution: float,
+    tolerance: float,
+) -> tuple[DataFrame, float]:
+    """Improve ``labels``, or start with every node alone; also returns the modularity gained."""
     arcs = both_directions(links, "weight")
     nodes = arcs.groupBy("id").agg(F.sum("weight").alias("strength"))
     nodes = nodes.withColumn("label", F.col("id")) if labels is None else nodes.join(labels, "id")
@@ -78,9 +89,10 @@ def _move_nodes(
     small = rows_fit_broadcast(links.sparkSession, size, 4)
     # Chance links two groups with this weight times the product of their strengths.
     chance = resolution / (all_strength or 1)
+    tried: list[tuple[float, DataFrame]] = []
 
     with repeated_join(arcs.where("id != neighbour"), "neighbour", small=small) as along_arcs:
-        for sweep in sweeps:
+        for sweep in chain(sweeps, repeat(sweeps[-1])):
             volumes = nodes.groupBy("label").agg(F.sum("strength").alias("volume"))
             placed = materialize(join_lookup(nodes, volumes, ["label"], small=small))
             places = placed.select("id", "label", "volume").toDF("id", "target", "target_volume")
@@ -93,8 +105,17 @@ def _move_nodes(
                 .agg(F.sum("weight").alias("weight"))
             )
             options = join_lookup(pulls, placed, ["id"], small=small, keys_like=arcs)
-            nodes = _admit(materialize(_wishes(options, sweep, chance)), chance, small)
-    return nodes.select("id", "label")
+            wishes = materialize(_wishes(options, sweep, chance))
+            # What all nodes gain by staying adds up to the modularity, but for a constant.
+            sums = wishes.agg(F.sum("staying"), 2 * F.sum("advantage")).first()
+            quality, promised = ((value or 0) / (all_strength or 1) for value in sums)
+            stalled = bool(tried) and quality - tried[-1][0] <= tolerance
+            tried.append((quality, nodes))
+            if stalled or promised <= tolerance:
+                break
+            nodes = _admit(wishes, chance, small)
+    quality, nodes = max(tried, key=lambda attempt: attempt[0])
+    return nodes.select("id", "label"), quality - tried[0][0]
 
 
 def _wishes(options: DataFrame, sweep: str, chance: float) -> DataFrame:
@@ -104,9 +125,11 @@ def _wishes(options: DataFrame, sweep: str, chance: float) -> DataFrame:
     gain = F.col("weight") - chance * strength * others
     if sweep == TO_LARGER:
         options = options.where(F.array("target_volume", "target") >= F.array("volume", "label"))
+    staying = F.max(F.when(stays, gain))
     return options.groupBy("id", strength, "label").agg(
         F.max(F.struct(gain, "target"))["target"].alias("target"),
-        (F.max(gain) - F.max(F.when(stays, gain))).alias("advantage"),
+        staying.alias("staying"),
+        (F.max(gain) - staying).alias("advantage"),
     )
 
 
