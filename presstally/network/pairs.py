@@ -6,11 +6,11 @@ import math
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presstally.functions.names import entry_head, entry_offset, is_name, split_keep_trailing
-from presstally.network.casts import members, pair_up, regroup, with_followers
+from presstally.network.casts import STRIPE, members, pair_up, regroup, with_followers
 from presstally.network.graph import build_graph
 from presstally.operators.joins import join_lookup, narrow_to
 from presstally.operators.mentions import with_names
@@ -36,7 +36,9 @@ def rank_daily_pairs(casts: DataFrame, k: int = TOP_TEN) -> DataFrame:
     ).where("can_place")
 
     def best_pairs(names: DataFrame) -> DataFrame:
-        kept = narrow_to(cast_members, names, key)
+        names = materialize(names.select(*key))
+        likely = narrow_to(cast_members, names, key)
+        kept = join_lookup(likely, names, key, "left_semi", null_safe=True)
         counts = (
             pair_up(regroup(kept, F.col("name"), "day"), "day")
             .groupBy("day", F.col("a").alias("name_a"), F.col("b").alias("name_b"))
@@ -105,36 +107,67 @@ def _article_count(casts: DataFrame) -> int:
 def count_nearby_pairs(articles: DataFrame, max_distance: int = 100) -> DataFrame:
     """For each two names, how often they stand at most ``max_distance`` characters apart.
 
-    Each article's entries are sorted by offset, and each meets only those within its reach. To
-    find the reach, the offsets are sorted together with the ends of their reaches: the i-th end
-    then stands behind i other ends and behind every entry up to the last that it covers.
+    Equal entries of an article become one *spot* with a weight, and each spot meets only the later
+    ones within its reach. A long list is paired up in stripes by many tasks.
     """
-    spots, index = F.col("spots"), F.col("index")
+    spots, start, one, other = map(F.col, ("spots", "start", "one", "other"))
+    is_long = F.size(split_keep_trailing(F.col("allnames"))) > STRIPE
+    reach_beyond = F.zeroifnull(F.get(spots, start + STRIPE - 1)["followers"])
+    stripes = (
+        _spots(with_names(articles).where(is_long), max_distance)
+        .select(spots, F.explode(F.sequence(F.lit(0), F.size(spots), F.lit(STRIPE))).alias("start"))
+        .select(F.slice(spots, start + 1, STRIPE + reach_beyond).alias("spots"))
+        .repartition(int(articles.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    )
+    within_reach = F.slice(spots, F.col("index") + 2, one["followers"])
+    return (
+        _spots(with_names(articles).where(~is_long), max_distance)
+        .union(stripes)
+        .select(spots, F.posexplode(F.slice(spots, 1, STRIPE)).alias("index", "one"))
+        .select(one, F.explode(within_reach).alias("other"))
+        .where(one["name"] != other["name"])
+        .groupBy(
+            F.least(one["name"], other["name"]).alias("name_a"),
+            F.greatest(one["name"], other["name"]).alias("name_b"),
+        )
+        .agg(
+            F.sum(one["weight"] * other["weight"]).alias("near_count"),
+            F.min(other["offset"] - one["offset"]).alias("min_distance"),
+        )
+    )
+
+
+def _spots(articles: DataFrame, max_distance: int) -> DataFrame:
+    """Each article's ``spots`` by offset, with ``weight`` and number of ``followers`` in reach.
+
+    To find the reach, the offsets are sorted together with the ends of their reaches: the i-th end
+    then stands behind i other ends and behind every spot up to the last that it covers.
+    """
+    entries, firsts, offsets = F.col("entries"), F.col("firsts"), F.col("offsets")
     parsed = F.transform(
         split_keep_trailing(F.col("allnames")),
         lambda text: F.struct(entry_offset(text).alias("offset"), entry_head(text).alias("name")),
     )
-    usable = F.filter(parsed, lambda spot: spot["offset"].isNotNull() & is_name(spot["name"]))
+    usable = F.filter(parsed, lambda entry: entry["offset"].isNotNull() & is_name(entry["name"]))
+    changes = F.transform(
+        entries, lambda entry, i: F.when(~entry.eqNullSafe(F.get(entries, i - 1)), i)
+    )
     # Offsets are doubled, and ends made odd, so that an end sorts after an equal offset.
     events = F.concat(
-        F.transform(spots["offset"], lambda offset: offset * 2),
-        F.transform(spots["offset"], lambda offset: (offset + max_distance) * 2 + 1),
+        F.transform(offsets, lambda offset: offset * 2),
+        F.transform(offsets, lambda offset: (offset + max_distance) * 2 + 1),
     )
     end_places = F.transform(F.sort_array(events), lambda event, i: F.when(event % 2 == 1, i))
-    reaches = F.arrays_zip(spots.alias("spot"), F.array_compact(end_places).alias("end"))
-    within_reach = F.slice(spots, index + 2, F.col("reach.end") - 2 * index - 1)
+
+    def spot(end_place: Column, i: Column) -> Column:
+        weight = F.coalesce(F.get(firsts, i + 1), F.size(entries)) - firsts[i]
+        weighted = entries[firsts[i]].withField("weight", weight.cast("long"))
+        return weighted.withField("followers", end_place - 2 * i - 1)
+
+    # Going through a generator keeps Spark from working a list out again for each of its items.
     return (
-        with_names(articles)
-        .select(F.sort_array(usable).alias("spots"))
-        .select(spots, F.posexplode(reaches).alias("index", "reach"))
-        .select(F.col("reach.spot").alias("one"), F.explode(within_reach).alias("other"))
-        .where(F.col("one.name") != F.col("other.name"))
-        .groupBy(
-            F.least("one.name", "other.name").alias("name_a"),
-            F.greatest("one.name", "other.name").alias("name_b"),
-        )
-        .agg(
-            F.count("*").alias("near_count"),
-            F.min(F.col("other.offset") - F.col("one.offset")).alias("min_distance"),
-        )
+        articles.select(F.explode(F.array(F.sort_array(usable))).alias("entries"))
+        .withColumn("firsts", F.array_compact(changes))
+        .withColumn("offsets", F.transform(firsts, lambda first: entries[first]["offset"]))
+        .select(F.explode(F.array(F.transform(F.array_compact(end_places), spot))).alias("spots"))
     )

@@ -1,5 +1,5 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
@@ -37,6 +37,28 @@ def test_a_huge_list_of_rare_names_is_not_paired_up(spark):
     assert pairs.count_nearby_pairs(articles, 1000).count() == len(huge) - 1
 
 
+def test_repeated_entries_are_multiplied_rather_than_paired(spark):
+    flood = archive(spark, [article(allnames=";".join(["Ada,7", "Bo,7"] * 25_000))])
+    assert rows_of(pairs.count_nearby_pairs(flood)) == [("Ada", "Bo", 625_000_000, 0)]
+
+
+def test_stripes_of_long_lists_give_every_nearby_pair_once(spark):
+    pick = random.Random(1)
+    lists = [
+        [(f"n{pick.randrange(9)}", pick.randrange(reach)) for _ in range(size)]
+        for size, reach in [(3, 50), (64, 9_000), (65, 9_000), (128, 99_999), (400, 40), (500, 900)]
+    ]
+    rows = [article(allnames=";".join(f"{name},{at}" for name, at in spots)) for spots in lists]
+    distances = defaultdict(list)
+    for spots in lists:
+        for (one, here), (other, there) in combinations(sorted(spots), 2):
+            if one != other and abs(here - there) <= 100:
+                distances[one, other].append(abs(here - there))
+    assert rows_of(pairs.count_nearby_pairs(archive(spark, rows))) == sorted(
+        (*pair, len(found), min(found)) for pair, found in distances.items()
+    )
+
+
 def test_node_ids_rise_with_the_names_across_partitions(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     names = [f"n{number}" for number in range(100)]
@@ -71,6 +93,25 @@ def test_planted_communities_are_not_fused_by_hubs(spark, as_if_large):
     assert len({community for _, community in placed}) == 5
 
 
+def test_a_list_delivered_twice_links_no_names(spark):
+    rows = [article("Ada", "Bo", "Cy")] * 2 + [article("Di", "Ed", guest) for guest in "xy"]
+    found = communities.find_communities(store_casts(archive(spark, rows)))
+    assert rows_of(found.where("core"), "name") == [("Di",), ("Ed",)]
+    assert rows_of(found.where("community = 'Ada'"), "name_rows") == [(2,)] * 3
+
+
+def test_communities_grow_for_as_long_as_that_pays(spark):
+    size = 2_000
+    order = random.Random(2).sample(range(size), size)
+    ring = [(one, other, 1) for one, other in zip(order, order[1:] + order[:1])]
+    links = table(spark, "a long, b long, weight long", ring)
+    label = dict(communities.partition_by_modularity(links, tolerance=0.005).collect())
+    inside = sum(label[one] == label[other] for one, other, _ in ring) / size
+    chance = sum((members / size) ** 2 for members in Counter(label.values()).values())
+    # The best division of a ring is into as many arcs as each has nodes.
+    assert inside - chance >= 1 - 2 / size**0.5 - 0.01
+
+
 def test_communities_of_the_sample_news_are_dense_and_cover_all_names(spark, sample_dir):
     result = queries.name_communities(spark, sample_dir)
     found = rows_of(result, "name", "community", "community_size")
@@ -117,3 +158,27 @@ def test_a_story_starts_grows_splits_merges_and_fades(spark):
         (12, "a", "start", "open", "2024-03-12 a"),
         (12, "x", "start", "open", "2024-03-12 x"),
     ]
+
+
+def test_the_stories_of_the_sample_news_are_those_of_brute_force(spark, sample_dir):
+    casts = {(item.day, frozenset(item.names)) for item in read_news(sample_dir) if item.day}
+    reports = Counter((day, name) for day, cast in casts for name in cast)
+    together = Counter(
+        pair
+        for day, cast in casts
+        for pair in combinations(sorted((day, n) for n in cast if reports[day, n] >= 3), 2)
+    )
+    story = {}
+    for (one, other), shared in together.items():
+        if shared >= 3 and 8 * shared >= reports[one] + reports[other] - shared:
+            joined = story.get(one, {one}) | story.get(other, {other})
+            story |= dict.fromkeys(joined, joined)
+
+    threads = queries.story_threads(spark, sample_dir).collect()
+    assert story and sorted(row[:5] for row in threads) == sorted(
+        (*role, reports[role], min(told)[1], len(told)) for role, told in story.items()
+    )
+    for row in threads:
+        course = sorted((each.day, each.story) for each in threads if each.thread == row.thread)
+        assert row.thread == "{} {}".format(*course[0])
+        assert row.thread_days == (course[-1][0] - course[0][0]).days + 1
