@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from presstally import filesystem
 from presstally.functions.dates import time_literal
 from presstally.operators.mentions import mentions, with_day_key
 from presstally.sources.day_tables import day_folder
@@ -17,24 +18,12 @@ from presstally.workspace import materialize
 _WEEK = timedelta(weeks=1)
 
 
-def add_counts(table: VersionedTable, batch: str, changes: DataFrame, *others: Column) -> None:
-    """Add stored ``(day, name, mentions)`` changes to a count table, once for this ``batch``.
+def weekly_count_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The table that :func:`apply_weekly_loads` keeps.
 
-    Only the days that change are rewritten, and names that fall to zero are removed. ``others``
-    are the aggregates that combine any further columns.
+    The batch of a complete week is named for its Monday. That of a week still being loaded adds a
+    dot and its number of mentions, and its counts are kept as ``<path>/open_weeks/<batch>``.
     """
-    parts = table.parts_of(changes)
-    totals = (
-        table.read(parts, before=batch)
-        .unionByName(changes)
-        .groupBy("day", "name")
-        .agg(F.sum("mentions").alias("mentions"), *others)
-    )
-    table.commit(batch, totals.where(F.col("mentions") != 0), replacing=parts)
-
-
-def weekly_count_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The table that :func:`apply_weekly_loads` keeps. Its batches are named for their Mondays."""
     schema = "day string, name string, mentions bigint, last_loaded_at timestamp_ntz"
     return VersionedTable(spark, path, schema, day_folder(F.col("day")))
 
@@ -44,12 +33,13 @@ def apply_weekly_loads(
 ) -> list[str]:
     """Count each week of ``loaded_at`` that the table lacks, oldest first; returns those weeks.
 
-    A week is counted only once, so it must be complete. On a growing archive pass today's date
-    as ``until``, which holds back the week that it falls in and all later ones.
+    The newest week may be incomplete, so the next run counts it again and adds the difference.
+    ``until`` instead holds back the week that it falls in and all later ones, and vouches that
+    the earlier ones are complete.
     """
     loaded_at = F.col("loaded_at")
     pending = articles
-    for start, end in _stretches(table.batches):
+    for start, end in _stretches(batch for batch in table.batches if "." not in batch):
         is_applied = (loaded_at >= time_literal(start)) & (loaded_at < time_literal(end))
         pending = pending.where(~is_applied)
     week = F.trunc(loaded_at.cast("date"), "week")
@@ -63,12 +53,46 @@ def apply_weekly_loads(
         .agg(F.count("*").alias("mentions"), F.max(loaded_at).alias("last_loaded_at")),
         divided_by="week",
     )
-    mondays = sorted(row.week for row in loads.select("week").distinct().collect())
-    latest_load = F.max("last_loaded_at").alias("last_loaded_at")
-    for monday in mondays:
-        load = loads.where(F.col("week") == F.lit(monday)).drop("week")
-        add_counts(table, monday.isoformat(), load, latest_load)
-    return [monday.isoformat() for monday in mondays]
+    sizes = dict(loads.groupBy("week").agg(F.sum("mentions")).collect())
+    applied = []
+    for monday in sorted(sizes):
+        load, batch = loads.where(F.col("week") == F.lit(monday)).drop("week"), monday.isoformat()
+        if until is None and monday == max(sizes):
+            batch = f"{monday}.{sizes[monday]}"
+            _remember_open_week(table, batch, load)
+        if batch not in table.batches:
+            _add_counts(table, batch, load.unionByName(_taken_back(table, monday)))
+            applied.append(monday.isoformat())
+    return applied
+
+
+def _remember_open_week(table: VersionedTable, batch: str, load: DataFrame) -> None:
+    """Store what ``batch`` is about to add, so that it is there whenever the batch is."""
+    folder = f"{table.path}/open_weeks/{batch}"
+    if not filesystem.exists(table.spark, folder):
+        load.write.parquet(draft := filesystem.draft_of(folder))
+        filesystem.publish(table.spark, draft, folder)
+
+
+def _taken_back(table: VersionedTable, monday: date) -> DataFrame:
+    """Changes that cancel what a week has added so far."""
+    earlier = [batch for batch in table.batches if batch.startswith(f"{monday}.")]
+    if not earlier:
+        return table.read([])
+    load = table.spark.read.schema(table.schema).parquet(f"{table.path}/open_weeks/{earlier[-1]}")
+    return load.withColumn("mentions", -F.col("mentions"))
+
+
+def _add_counts(table: VersionedTable, batch: str, changes: DataFrame) -> None:
+    """Rewrite the days that stored ``changes`` touch."""
+    parts = table.parts_of(changes)
+    totals = (
+        table.read(parts)
+        .unionByName(changes)
+        .groupBy("day", "name")
+        .agg(F.sum("mentions").alias("mentions"), F.max("last_loaded_at").alias("last_loaded_at"))
+    )
+    table.commit(batch, totals.where(F.col("mentions") != 0), replacing=parts)
 
 
 def _stretches(mondays: Iterable[str]) -> list[tuple[datetime, datetime]]:

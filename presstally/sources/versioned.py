@@ -4,7 +4,7 @@ Plain Parquet folders cannot be changed in several places at once, and a job can
 the files it is reading. Here the rows are divided into *parts*, usually days. A batch writes
 new files for the parts it changes and then publishes a small commit file that lists the current
 folders of every part. A stop before that leaves the table as it was, and no file is ever
-changed or removed. A table takes one writer at a time.
+changed. A table takes one writer at a time.
 
     <path>/data/<write id>/part=<part>/*.parquet
     <path>/commits/<sequence>-<batch>.json
@@ -27,6 +27,10 @@ from presstally.sources.day_tables import folder_writer
 # A part that has been added to this often is rewritten as one folder by the next batch.
 MAX_FOLDERS_PER_PART = 32
 
+# A writer removes a folder that it wrote once this many further versions have done without it.
+KEPT_VERSIONS = 32
+
+_ADDITIVE = "presstally.additive"
 _BATCH_NAME = r"[\w.-]+"
 _COMMIT_NAME = re.compile(rf"[0-9]+-({_BATCH_NAME})\.json")
 
@@ -36,12 +40,27 @@ def month_part(time: str) -> Column:
     return F.trunc(F.col(time).cast("date"), "month")
 
 
+def with_total(keys: str, total: str) -> StructType:
+    """A schema whose rows are changes to a ``total``, so that a batch only has to append.
+
+    Reading adds up the rows with equal ``keys``, and leaves out those that come to zero.
+    """
+    return StructType.fromDDL(keys).add(total, "long", metadata={_ADDITIVE: True})
+
+
+def _added_up(rows: DataFrame) -> DataFrame:
+    for total in (field.name for field in rows.schema if _ADDITIVE in field.metadata):
+        sums = rows.groupBy(rows.drop(total).columns).agg(F.sum(total).alias(total))
+        rows = sums.where(F.col(total) != 0)
+    return rows
+
+
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of a non-empty table, versioned or plain Parquet, with its own schema."""
     if not filesystem.exists(spark, f"{path}/commits"):
         return spark.read.parquet(path)
     folders = VersionedTable(spark, path, StructType(), F.lit(None)).live_folders(1)
-    return spark.read.parquet(*folders, recursiveFileLookup=True)
+    return _added_up(spark.read.parquet(*folders, recursiveFileLookup=True))
 
 
 class VersionedTable:
@@ -58,6 +77,7 @@ class VersionedTable:
         self.part = part.cast("string")
         names = filesystem.list_names(spark, f"{path}/commits")
         self._batches = [match[1] for match in map(_COMMIT_NAME.fullmatch, names) if match]
+        self._own_folders: dict[str, int] = {}
 
     @property
     def batches(self) -> tuple[str, ...]:
@@ -87,7 +107,8 @@ class VersionedTable:
         if not folders:
             blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(1).select(*blanks).where(F.lit(False))
-        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+        reader = self.spark.read.schema(self.schema)
+        return _added_up(reader.parquet(*folders, recursiveFileLookup=True))
 
     def commit(self, batch: str, rows: DataFrame, replacing: Collection[str] = ()) -> None:
         """Add ``rows`` and drop what the ``replacing`` parts held, unless ``batch`` is applied."""
@@ -99,14 +120,16 @@ class VersionedTable:
         folders = {part: ids for part, ids in kept.items() if len(ids) < MAX_FOLDERS_PER_PART}
         rows = rows.to(self.schema)
         if scattered := kept.keys() - folders.keys():
-            rows = self.read(scattered).union(rows)
+            rows = rows.union(self.read(scattered))
 
         write_id = uuid.uuid4().hex
         data = f"{self.path}/data/{write_id}"
         folder_writer(rows.withColumn("part", self.part), "part").parquet(data)
         for part in filesystem.partition_values(self.spark, data, "part"):
             folders.setdefault(part, []).append(write_id)
+            self._own_folders[self._data_folder(write_id, part)] = len(self._batches)
         self._publish(batch, folders)
+        self._expire_own_folders()
 
     def live_folders(self, versions: int = 2) -> set[str]:
         """The data folders of the newest versions. A retention job may clear all others."""
@@ -118,6 +141,15 @@ class VersionedTable:
             for write_id in write_ids
         }
 
+    def _expire_own_folders(self) -> None:
+        version = len(self._batches)
+        self._own_folders |= dict.fromkeys(self.live_folders(1) & {*self._own_folders}, version)
+        for folder, last_used in list(self._own_folders.items()):
+            if last_used + KEPT_VERSIONS < version:
+                system, location = filesystem.locate(self.spark, folder)
+                system.delete(location, True)
+                del self._own_folders[folder]
+
     def _publish(self, batch: str, folders: dict[str, list[str]]) -> None:
         sequence = len(self._batches)
         if filesystem.any_match(self.spark, self._commit_file(sequence, "*")):

@@ -8,11 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presstally.functions.dates import slot_number
-from presstally.ingest.counts import add_counts
-from presstally.operators.joins import join_lookup
+from presstally.operators.joins import join_lookup, narrow_to
 from presstally.operators.mentions import mentions, tally, with_calendar_day
 from presstally.operators.sequences import running_total
-from presstally.sources.versioned import VersionedTable, month_part
+from presstally.sources.versioned import VersionedTable, month_part, with_total
 from presstally.streaming.job import StreamJob
 
 # A threshold is compared only with the running totals in its own band of this width.
@@ -25,7 +24,8 @@ class WatchAlerts(StreamJob):
     """Appends to ``alerts`` in the batch that takes a day's mentions up to a watch's threshold.
 
     A total passes a threshold only once, so no record of sent alerts is needed. ``counts``
-    covers all names, which lets a watch added later start from the true total.
+    covers all names, which lets a watch added later start from the true total. The moment of
+    passing is found once per name, threshold and day, however many watches wait for it.
     """
 
     columns = ("loaded_at", "pubdate", "allnames")
@@ -34,7 +34,7 @@ class WatchAlerts(StreamJob):
         super().__init__(spark, folder)
         armed = F.col("watched_name").isNotNull() & (F.col("threshold") >= 1)
         self.watches = watches.where(armed).withColumn("name", F.col("watched_name"))
-        count = "day date, name string, mentions bigint"
+        count = with_total("day date, name string", "mentions")
         alert = (
             "watch_id bigint, day date, list_id bigint, watched_name string, alert_at timestamp_ntz"
         )
@@ -47,21 +47,41 @@ class WatchAlerts(StreamJob):
     def apply(self, rows: DataFrame, batch: str) -> None:
         arrivals = self._keep(tally(rows, *_KEY, "loaded_at"))
         earlier = self.counts.read(self.counts.parts_of(arrivals), before=batch)
-        still_open = self._keep(self._still_open(arrivals, earlier))
-        rises = self._keep(_rises(join_lookup(arrivals, still_open, _KEY)))
-
-        threshold = F.col("threshold")
-        banded = self.watches.withColumn("band", _band(threshold))
-        fired = join_lookup(banded, rises, ["name", "band"]).where(
-            F.col("day").between(F.col("first_day"), F.col("final_day"))
-            & threshold.between(F.col("lowest"), F.col("highest"))
-        )
-        self.alerts.commit(batch, fired.withColumnRenamed("loaded_at", "alert_at"))
-        add_counts(self.counts, batch, arrivals.drop("loaded_at"))
+        still_open = self._keep(self._still_open(arrivals, narrow_to(earlier, arrivals, ["name"])))
+        crossings = self._keep(self._crossings(_rises(join_lookup(arrivals, still_open, _KEY))))
+        self.alerts.commit(batch, self._fired(crossings))
+        self.counts.commit(batch, tally(arrivals, *_KEY, weight=F.col("mentions")))
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
+    def _crossings(self, rises: DataFrame) -> DataFrame:
+        """Per name, threshold and ``month``, the ``days`` on which it was reached, and when."""
+        levels = self.watches.groupBy("name", _band(F.col("threshold")).alias("band")).agg(
+            F.collect_set("threshold").alias("thresholds")
+        )
+        lowest, highest = F.col("lowest"), F.col("highest")
+        passed = F.filter("thresholds", lambda threshold: threshold.between(lowest, highest))
+        moment = F.struct("day", F.col("loaded_at").alias("alert_at"))
+        return (
+            join_lookup(rises, self._keep(levels), ["name", "band"])
+            .withColumn("threshold", F.explode(passed))
+            .groupBy("name", "threshold", month_part("day").alias("month"))
+            .agg(F.collect_list(moment).alias("days"))
+        )
+
+    def _fired(self, crossings: DataFrame) -> DataFrame:
+        """The alerts. A watch looks up one row for each of its months that has any crossing."""
+        first, final = F.col("first_day"), F.col("final_day")
+        own_months = F.filter("months", lambda month: month.between(month_part("first_day"), final))
+        waiting = (
+            self.watches.withColumn("months", crossings.agg(F.collect_set("month")).scalar())
+            .withColumn("month", F.explode(own_months))
+            .drop("months")
+        )
+        met = join_lookup(waiting, crossings, ["name", "threshold", "month"])
+        return met.select("*", F.inline("days")).where(F.col("day").between(first, final))
+
     def _still_open(self, arrivals: DataFrame, earlier: DataFrame) -> DataFrame:
         """The days and names that can still fire, with their ``start`` and highest threshold."""
         ceilings = self.watches.groupBy("name").agg(F.max("threshold").alias("ceiling"))

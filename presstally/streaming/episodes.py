@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-import operator
-from datetime import timedelta
-from functools import reduce
-from itertools import pairwise
+import math
+from bisect import bisect_left
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from presstally.functions.dates import slot_number, slot_start
+from presstally.functions.dates import slot_number
+from presstally.operators.joins import narrow_to
 from presstally.operators.mentions import mentions, with_calendar_day
-from presstally.sources.versioned import VersionedTable
+from presstally.sources.versioned import VersionedTable, with_total
 from presstally.streaming.job import StreamJob
 
 SILENCE = timedelta(hours=6)
 
-# The days of a batch are covered by at most this many time ranges when files are filtered.
-_MAX_RANGES = 8
+# A part holds the episodes that end on one day and reach back at most a power of this many days.
+_REACH_BASE = 16
 
 
 def merge_spans(spans: DataFrame, silence: timedelta = SILENCE) -> DataFrame:
@@ -42,7 +42,8 @@ class NameEpisodes(StreamJob):
     """Keeps all ``episodes``, open or ended. Late rows extend them or join them together.
 
     Mentions are first reduced to one span per name and slot of ``silence``, which no break can
-    fall into. Even the most mentioned name thus brings only a few rows a day to the merge.
+    fall into. Even the most mentioned name thus brings only a few rows a day to the merge. A batch
+    appends the episodes that it makes, and cancels those that they replace.
     """
 
     columns = ("pubdate", "allnames")
@@ -50,9 +51,9 @@ class NameEpisodes(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, silence: timedelta = SILENCE):
         super().__init__(spark, folder)
         self.silence = silence
-        schema = "name string, first_seen timestamp_ntz, last_seen timestamp_ntz, mentions bigint"
-        last_day = F.col("last_seen").cast("date")
-        self.episodes = VersionedTable(spark, f"{folder}/episodes", schema, last_day)
+        keys = "name string, first_seen timestamp_ntz, last_seen timestamp_ntz"
+        schema = with_total(keys, "mentions")
+        self.episodes = VersionedTable(spark, f"{folder}/episodes", schema, _part())
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         timed = with_calendar_day(feed).withColumn("slot", self._slot("published_at"))
@@ -66,9 +67,18 @@ class NameEpisodes(StreamJob):
                 F.count("*").alias("mentions"),
             )
         )
-        parts = self._parts_in_reach(spans, batch)
-        together = self.episodes.read(parts, before=batch).unionByName(spans.drop("slot"))
-        self.episodes.commit(batch, merge_spans(together, self.silence), replacing=parts)
+        nearby = self.episodes.read(self._parts_in_reach(spans, batch), before=batch)
+        reach = F.sequence(self._slot("first_seen") - 1, self._slot("last_seen") + 1)
+        touched = self._keep(
+            narrow_to(nearby, spans, ["name"])
+            .withColumn("slot", F.explode(reach))
+            .join(spans, ["name", "slot"], "left_semi")
+            .drop("slot")
+            .distinct()
+        )
+        merged = merge_spans(touched.unionByName(spans.drop("slot")), self.silence)
+        cancelled = touched.withColumn("mentions", -F.col("mentions"))
+        self.episodes.commit(batch, merged.unionByName(cancelled))
 
     def result(self) -> DataFrame:
         return self.episodes.read()
@@ -77,27 +87,22 @@ class NameEpisodes(StreamJob):
         return slot_number(F.col(column), self.silence)
 
     def _parts_in_reach(self, spans: DataFrame, batch: str) -> list[str]:
-        """The parts with an episode that lies in or next to the slot of a new span of its name."""
-        slots = sorted(row.slot for row in spans.select("slot").distinct().collect())
-        if not slots:
-            return []
-        overlaps = [
-            (F.col("first_seen") < slot_start(F.lit(last + 2), self.silence))
-            & (F.col("last_seen") >= slot_start(F.lit(first - 1), self.silence))
-            for first, last in _ranges(slots)
-        ]
-        nearby = self.episodes.read(before=batch).where(reduce(operator.or_, overlaps))
-        reach = F.sequence(self._slot("first_seen") - 1, self._slot("last_seen") + 1)
-        reached = nearby.withColumn("slot", F.explode(reach))
-        return self.episodes.parts_of(reached.join(spans, ["name", "slot"], "left_semi"))
+        """The parts that, going by their names, may hold an episode next to one of ``spans``."""
+        starts = spans.select(F.col("first_seen").cast("date")).distinct()
+        days = sorted(day.toordinal() for (day,) in starts.collect())
+        # A span lasts at most one silence, and joins what follows within another.
+        margin = math.ceil(2 * self.silence / timedelta(days=1))
 
+        def in_reach(part: str) -> bool:
+            last_day, _, reach = part.rpartition("-")
+            end = date.fromisoformat(last_day).toordinal()
+            next_day = bisect_left(days, end - int(reach) - margin)
+            return next_day < len(days) and days[next_day] <= end + margin
 
-def _ranges(slots: list[int]) -> list[tuple[int, int]]:
-    """Cover sorted slots with a few ranges, leaving out the widest gaps.
+        return list(filter(in_reach, self.episodes.parts(before=batch)))
 
-    One misdated row must not make a batch read all the years between it and the others.
-    """
-    gaps = sorted(pairwise(slots), key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1]
-    firsts = sorted([slots[0], *(after for _, after in gaps)])
-    lasts = sorted([slots[-1], *(before for before, _ in gaps)])
-    return list(zip(firsts, lasts))
+
+def _part() -> Column:
+    days = F.greatest(F.date_diff("last_seen", "first_seen"), F.lit(1))
+    reach = F.pow(_REACH_BASE, F.ceil(F.log(float(_REACH_BASE), days))).cast("long")
+    return F.concat_ws("-", F.col("last_seen").cast("date"), reach)

@@ -6,6 +6,7 @@ land one by one in the order of their arrival.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,51 +18,52 @@ from presstally.sources.schema import ARCHIVE_SCHEMA
 from presstally.sources.segments import SEGMENT_GLOB, SEGMENT_SUFFIX
 from presstally.streaming.job import StreamJob
 
-REPLAY_DELIVERIES = 3
+# A replay is cut into deliveries of about this many rows, and into at least this many.
+DELIVERY_ROWS = 20_000_000
+MIN_DELIVERIES = 3
 
 # A replay gets one shuffle partition for this much input, and at least one for each core.
 _BYTES_PER_PARTITION = 256 * 1024**2
 
 
-def watch_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``line_text`` of each segment that lands in ``folder``."""
-    return spark.readStream.text(f"{folder}/{SEGMENT_GLOB}").toDF("line_text")
+def watch_segments(spark: SparkSession, folder: str, batch_bytes: int | None = None) -> DataFrame:
+    """The ``line_text`` of each segment that lands in ``folder``, ``batch_bytes`` at a time."""
+    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes or sys.maxsize)
+    return reader.text(f"{folder}/{SEGMENT_GLOB}").toDF("line_text")
 
 
-def watch_articles(spark: SparkSession, folder: str) -> DataFrame:
+def watch_articles(spark: SparkSession, folder: str, batch_bytes: int | None = None) -> DataFrame:
     """The archive rows of each ``*.parquet`` file or folder that lands in ``folder``.
 
-    Deliveries must appear whole, and in the order of ``loaded_at``.
+    Deliveries must appear whole, and in the order of ``loaded_at``. With ``batch_bytes``, a backlog
+    is taken that much at a time, oldest file first, so each delivery must then be a single file.
     """
-    return spark.readStream.schema(ARCHIVE_SCHEMA).parquet(f"{folder}/*.parquet")
+    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes or sys.maxsize)
+    return reader.schema(ARCHIVE_SCHEMA).parquet(f"{folder}/*.parquet")
 
 
-def replay_archive(
-    job: StreamJob, articles: DataFrame, deliveries: int = REPLAY_DELIVERIES
-) -> DataFrame:
+def replay_archive(job: StreamJob, articles: DataFrame, size: int = DELIVERY_ROWS) -> DataFrame:
     """Stream the whole archive through ``job`` in order of loading, and return its result."""
-    number = _delivery_number(articles, F.col("loaded_at"), deliveries)
-    rows = articles.select(*job.columns, F.concat(number, F.lit(".parquet")).alias("delivery"))
-    return _replay(job, rows, "parquet", watch_articles)
+    numbered = _with_delivery(articles, F.col("loaded_at"), size, F.lit(".parquet"))
+    return _replay(job, numbered.select(*job.columns, "delivery"), "parquet", watch_articles)
 
 
-def replay_downloads(
-    job: StreamJob, lines: DataFrame, deliveries: int = REPLAY_DELIVERIES
-) -> DataFrame:
+def replay_downloads(job: StreamJob, lines: DataFrame, size: int = DELIVERY_ROWS) -> DataFrame:
     """Stream a stored download folder through ``job`` by file time, and return its result."""
     file_time = F.zeroifnull(F.substring("file_name", 1, 14).try_cast("long"))
     ending = F.when(is_finished_segment(), SEGMENT_SUFFIX).otherwise(".tmp")
-    delivery = F.concat(_delivery_number(lines, file_time, deliveries), ending)
-    rows = lines.select("line_text", delivery.alias("delivery"))
-    return _replay(job, rows, "text", watch_segments)
-
-
-def _delivery_number(rows: DataFrame, arrival: Column, deliveries: int) -> Column:
-    """Cut the rows, along ``arrival``, into deliveries of about the same size."""
-    fractions = [(index + 1) / deliveries for index in range(deliveries)]
-    ends = rows.agg(F.percentile_approx(arrival, fractions)).scalar()
-    passed = [(arrival > F.get(ends, index)).cast("int") for index in range(deliveries - 1)]
-    return F.lpad(sum(passed, F.lit(0)).cast("string"), 6, "0")
+    numbered = _with_delivery(lines, file_time, size, ending)
+    return _replay(job, numbered.select("line_text", "delivery"), "text", watch_segments)
+
+
+def _with_delivery(rows: DataFrame, arrival: Column, size: int, ending: Column) -> DataFrame:
+    """Name each row's ``delivery``, by cuts along ``arrival`` that never part equal values."""
+    count = max(MIN_DELIVERIES, -(-rows.count() // size))
+    shares = [index / count for index in range(1, count)]
+    cuts = F.percentile_approx(arrival, shares, max(10_000, 10 * count))
+    number = F.format_string("%06d", F.size(F.filter("cuts", lambda cut: arrival > cut)))
+    marked = rows.withColumn("cuts", rows.agg(cuts).scalar())
+    return marked.withColumn("delivery", F.concat(number, ending))
 
 
 def _replay(

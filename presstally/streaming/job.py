@@ -2,7 +2,7 @@
 
 Most of them may drop no row for being late, so no watermark could ever release their state.
 They keep it in :class:`~presstally.sources.versioned.VersionedTable` instances divided by day,
-where a batch reads and rewrites only the days it touches and old days cost nothing. Spark's
+where a batch reads only the days it touches and mostly just appends to them. Spark's
 checkpoint replays a stopped batch with the same rows and number, and each table applies a
 number once; together that makes every row count exactly once.
 """

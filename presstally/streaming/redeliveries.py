@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presstally.ingest.counts import add_counts
 from presstally.ingest.records import record_table
 from presstally.operators.deliveries import (
     RECORD_ID,
@@ -14,10 +13,11 @@ from presstally.operators.deliveries import (
     latest_per_id,
     without_id,
 )
+from presstally.operators.joins import narrow_to
 from presstally.operators.mentions import mentions, tally, with_day_key
 from presstally.sources.day_tables import day_folder
 from presstally.sources.schema import ARCHIVE_SCHEMA
-from presstally.sources.versioned import VersionedTable, month_part
+from presstally.sources.versioned import VersionedTable, month_part, with_total
 from presstally.streaming.job import StreamJob
 
 
@@ -50,7 +50,8 @@ class FirstDeliveries(StreamJob):
 class RevisedCounts(StreamJob):
     """Keeps daily ``counts`` in which every record counts once, in its newest version.
 
-    ``versions`` remembers what each record last said, so that a revision can take it back.
+    ``versions`` remembers what each record has said, so that a revision can take it back. A batch
+    only appends to the two tables: its newer versions, and its changes to the counts.
     """
 
     columns = (RECORD_ID, *VERSION_ORDER)
@@ -58,14 +59,14 @@ class RevisedCounts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         version = f"{RECORD_ID} string, loaded_at timestamp_ntz, allnames string, pubdate string"
-        count = "day string, name string, mentions bigint"
+        count = with_total("day string, name string", "mentions")
         self.versions = record_table(spark, f"{folder}/versions", version)
         self.counts = VersionedTable(spark, f"{folder}/counts", count, day_folder(F.col("day")))
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         offered = self._keep(latest_per_id(rows))
-        parts = self.versions.parts_of(offered)
-        stored = self.versions.read(parts, before=batch)
+        known = self.versions.read(self.versions.parts_of(offered), before=batch)
+        stored = latest_per_id(narrow_to(known, offered, [RECORD_ID]))
 
         version, old = F.struct(*VERSION_ORDER), F.col("old")
         compared = offered.join(stored.select(RECORD_ID, version.alias("old")), RECORD_ID, "left")
@@ -75,10 +76,8 @@ class RevisedCounts(StreamJob):
         signed = added.withColumn("sign", F.lit(1)).union(newer.select("old.*", F.lit(-1)))
         found = mentions(with_day_key(signed), "day", "sign")
         changes = tally(found, "day", "name", weight=F.col("sign"))
-        add_counts(self.counts, batch, self._keep(changes.where(F.col("mentions") != 0)))
-
-        current = stored.join(newer, RECORD_ID, "left_anti").unionByName(newer.drop("old"))
-        self.versions.commit(batch, current, replacing=parts)
+        self.counts.commit(batch, changes.where(F.col("mentions") != 0))
+        self.versions.commit(batch, newer.drop("old"))
 
     def result(self) -> DataFrame:
         return self.counts.read()

@@ -1,10 +1,12 @@
 from datetime import date, datetime
 
-from presstally.ingest import counts, loading, records, restatement, validation
+from presstally.catalog import sql_for
+from presstally.ingest import counts, loading, queries, records, restatement, validation
 from presstally.operators.mentions import with_day_key
 from presstally.plans.daily import STRICT_PLAN
 from presstally.sources.tables import read_articles
 from tests.builders import archive, article, read_text, rows_of, segment_line, table, write_lines
+from tests.comparison import assert_matches_sql
 from tests.stops import stop_before_commit
 
 
@@ -101,6 +103,22 @@ def test_weekly_loads_resume_after_a_stop_and_count_once(spark, tmp_path):
     assert rows_of(reopen().read()) == [("20240301", "Ada", 3, arrivals[2])]
 
 
+def test_a_half_loaded_week_is_completed_by_later_runs(spark, sample_dir, tmp_path):
+    def run(articles):
+        return counts.apply_weekly_loads(counts.weekly_count_table(spark, str(tmp_path)), articles)
+
+    articles = read_articles(spark, sample_dir)
+    run(articles.where("loaded_at < timestamp_ntz '2024-03-13'"))
+    assert run(articles.where("loaded_at < timestamp_ntz '2024-03-15'")) == ["2024-03-11"]
+    with stop_before_commit("2024-03-11"):
+        run(articles)
+    run(articles)
+    stored = counts.weekly_count_table(spark, str(tmp_path))
+    assert_matches_sql(stored.read(), sql_for(queries.incremental_daily_counts), sample_dir)
+    assert run(articles) == []
+    assert counts.weekly_count_table(spark, str(tmp_path)).batches == stored.batches
+
+
 def test_a_restatement_rewrites_only_the_days_with_late_articles(spark, tmp_path):
     report = tmp_path / "report"
     late = article("Bo", "Bo", day=1, loaded_at=datetime(2024, 3, 2, 2))

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from presstally import filesystem, workspace
-from presstally.sources.versioned import VersionedTable
+from presstally.sources.versioned import VersionedTable, read_stored, with_total
 from tests.builders import rows_of, table
 from tests.stops import stop_before_commit
 
@@ -42,6 +42,26 @@ def test_a_part_that_keeps_growing_is_gathered_into_one_folder(spark, reopen, mo
     assert len(reopen().live_folders(1)) == 4
 
 
+def test_appended_changes_are_added_up_by_every_reader(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("presstally.sources.versioned.MAX_FOLDERS_PER_PART", 2)
+    totals = VersionedTable(spark, str(tmp_path), with_total("key string", "value"), F.lit("all"))
+    for batch, changes in enumerate([[("a", 1), ("b", 2)], [("a", 2), ("b", -2)], [("a", 4)]]):
+        totals.commit(str(batch), table(spark, SCHEMA, changes))
+    assert rows_of(totals.read(before="2")) == [("a", 3)]
+    assert rows_of(totals.read()) == rows_of(read_stored(spark, str(tmp_path))) == [("a", 7)]
+    assert rows_of(spark.read.parquet(*totals.live_folders(1))) == [("a", 3), ("a", 4)]
+
+
+def test_a_writer_removes_its_own_superseded_folders_and_no_others(spark, reopen, monkeypatch):
+    monkeypatch.setattr("presstally.sources.versioned.KEPT_VERSIONS", 1)
+    writer, versions = reopen(), []
+    for value in (5, 6, 7):
+        versions += writer.read(["a"]).inputFiles()
+        writer.commit(f"set-{value}", table(spark, SCHEMA, [("a", value)]), replacing=["a"])
+    assert [filesystem.exists(spark, file) for file in versions] == [True, False, True]
+    assert rows_of(writer.read(["a"], before="set-7")) == [("a", 6)]
+
+
 def test_a_batch_is_applied_once(spark, reopen):
     reopen().commit("first", table(spark, SCHEMA, [("a", 9)]))
     assert (reopen().batches, reopen().read().count()) == (("first",), 4)

@@ -1,6 +1,7 @@
 """Streams are stopped in mid-batch and fed in awkward cuts; their results must not care."""
 
-from datetime import date, datetime
+import os
+from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,10 +12,10 @@ from presstally.streaming import queries
 from presstally.streaming.alerts import WatchAlerts
 from presstally.streaming.closing import ClosedDays
 from presstally.streaming.episodes import NameEpisodes
-from presstally.streaming.feeds import watch_articles
+from presstally.streaming.feeds import replay_archive, watch_articles
 from presstally.streaming.job import STATE_SETTINGS
 from presstally.streaming.redeliveries import FirstDeliveries, RevisedCounts
-from tests.builders import archive_rows, article, rows_of, table
+from tests.builders import archive, archive_rows, article, rows_of, table
 from tests.comparison import assert_matches_sql
 from tests.stops import stop_before_commit
 
@@ -73,6 +74,69 @@ def test_an_alert_comes_with_the_batch_that_reaches_the_threshold(spark, tmp_pat
     assert deliver(job, [article("Ada", loaded_at=late)]) == [(1, day, 7, "Ada", late)]
 
 
+def test_a_crowd_of_watches_on_one_name_over_many_days(spark, tmp_path, deliver, as_if_large):
+    days = [date(2024, 1, 20) + timedelta(days=number) for number in range(50)]
+    watches = [(n, 0, "Ada", days[n % 50], days[n % 47], 1 + n % 90) for n in range(2_000)]
+
+    def loaded(day, mentions):
+        return datetime.combine(day, datetime.min.time()) + timedelta(hours=-(-mentions // 25))
+
+    rows = [
+        article(*["Ada"] * 25, pubdate=f"{day:%Y%m%d}000000", loaded_at=loaded(day, total))
+        for day in days
+        for total in (25, 50, 75)
+    ]
+    watchlists = table(spark, TABLE_SCHEMAS["watchlists"], watches)
+    assert deliver(WatchAlerts(spark, str(tmp_path / "job"), watchlists), rows) == [
+        (watch_id, day, 0, "Ada", loaded(day, threshold))
+        for watch_id, _, _, first, final, threshold in watches
+        for day in days
+        if first <= day <= final and threshold <= 75
+    ]
+
+
+@pytest.mark.parametrize(
+    ("kind", "written"),
+    [(RevisedCounts, {"counts": 2, "versions": 1}), (NameEpisodes, {"episodes": 2})],
+)
+def test_a_small_batch_writes_only_its_own_changes(spark, tmp_path, deliver, kind, written):
+    job = kind(spark, str(tmp_path / "job"))
+    deliver(job, [article(f"Name {n}", gkgrecordid=f"20240301-{n}") for n in range(50)])
+    before = {name: getattr(job, name).live_folders(1) for name in written}
+    deliver(job, [article("Name 1", gkgrecordid="20240301-0", loaded_at=datetime(2024, 3, 2))])
+    for name, rows in written.items():
+        after = getattr(job, name).live_folders(1)
+        assert before[name] < after
+        assert spark.read.parquet(*after - before[name]).count() == rows
+
+
+def test_a_batch_opens_only_the_episodes_within_its_reach(spark, tmp_path, deliver, monkeypatch):
+    job = NameEpisodes(spark, str(tmp_path / "job"), timedelta(days=1))
+    deliver(job, [article("Ada", f"Guest {day}", day=day) for day in range(1, 31)])
+    opened, read = [], job.episodes.read
+    monkeypatch.setattr(
+        job.episodes, "read", lambda parts=None, **when: opened.append(parts) or read(parts, **when)
+    )
+    found = deliver(job, [article("Ada", day=2), article("Ada", pubdate="19700101000000")])
+    assert opened[0] == [*(f"2024-03-0{day}-1" for day in range(1, 6)), "2024-03-30-256"]
+    assert [row[3] for row in found if row[0] == "Ada"] == [1, 31]
+
+
+def test_a_backlog_is_taken_in_bounded_batches_in_order(spark, tmp_path):
+    rows = [article(f"Day {day}", day=day, gkgrecordid=str(day % 2)) for day in range(1, 6)]
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for age, row in enumerate(reversed(rows)):
+        pq.write_table(archive_rows([row]), path := inbox / f"{age}.parquet")
+        os.utime(path, (0, path.stat().st_mtime - 30 * 86_400 * age))
+    watching, replaying = (FirstDeliveries(spark, str(tmp_path / name)) for name in "ab")
+    watching.start(watch_articles(spark, str(inbox), batch_bytes=1)).awaitTermination()
+    replay_archive(replaying, archive(spark, rows), size=1)
+    for job in (watching, replaying):
+        assert len(job.delivered.batches) == 5
+        assert rows_of(job.result(), "allnames") == [("Day 1,0",), ("Day 2,0",)]
+
+
 def test_a_day_is_published_when_it_closes_and_never_changed(spark, tmp_path, deliver):
     job = ClosedDays(spark, str(tmp_path / "job"))
     closing = datetime(2024, 3, 2, 2)
