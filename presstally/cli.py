@@ -16,7 +16,6 @@ from presstally.functions.names import NAME_RULES
 from presstally.ingest.loading import compact_downloads, load_segments
 from presstally.ingest.records import merge_lines, record_table
 from presstally.ingest.validation import sort_out_lines
-from presstally.operators.mentions import with_day_key
 from presstally.plans.daily import PLANS, DailyPlan
 from presstally.session import open_session
 from presstally.sources.downloads import read_downloads
@@ -59,7 +58,7 @@ def rank_table(args: argparse.Namespace) -> None:
     """Write a report of each day's most mentioned names in a stored table of articles."""
     plan = _chosen_plan(args)
     articles = conform(read_stored(_session(args), args.table))
-    write_report(plan.rank(with_day_key(articles)), args.output, plan.style)
+    write_report(plan.rank(plan.with_day(articles)), args.output, plan.style)
 
 
 def load(args: argparse.Namespace) -> None:
@@ -95,8 +94,8 @@ def watch(args: argparse.Namespace) -> None:
     spark = _session(args)
     extras = [spark.read.parquet(args.watchlists)] if args.watchlists else []
     job = kind(spark, args.state, *extras)
-    feed = (watch_segments if kind is DailyLeaders else watch_articles)(spark, args.inbox)
-    job.start(feed, args.every).awaitTermination()
+    watch_folder = watch_segments if kind is DailyLeaders else watch_articles
+    job.start(watch_folder(spark, args.inbox, args.batch_bytes), args.every).awaitTermination()
     job.result().show()
 
 
@@ -146,6 +145,7 @@ def build_parser() -> argparse.ArgumentParser:
     streams.add_argument("inbox", help="segment files for daily-leaders, else Parquet articles")
     streams.add_argument("state", help="the folder of the job's checkpoint and tables")
     streams.add_argument("--every", help="keep running, at an interval such as '5 minutes'")
+    streams.add_argument("--batch-bytes", type=int, help="take a backlog in batches of this size")
     streams.add_argument("--watchlists", help="the Parquet table of watches")
 
     command("list", list_jobs)

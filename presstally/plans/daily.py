@@ -15,7 +15,12 @@ from pyspark.sql import functions as F
 
 from presstally.functions.dates import iso_day
 from presstally.functions.names import CLEAN, FALSE_NAME_MARK, HEAD, STRIP, TOKENS, NameRule
-from presstally.operators.mentions import counts_by_rule, name_counts, with_day_key
+from presstally.operators.mentions import (
+    counts_by_rule,
+    name_counts,
+    with_calendar_day,
+    with_day_key,
+)
 from presstally.operators.ranking import TOP_TEN, top_exact, top_with_ties
 from presstally.sources.reports import REPORT_STYLES, write_report
 from presstally.sources.segments import read_lines, read_segments, strict_records
@@ -67,6 +72,12 @@ class DailyPlan:
         records = read_segments(spark, pattern, parse_time=True, quoting=self.quoting)
         return records.dropna(subset="pubdate").withColumn("day", iso_day(F.col("pubdate")))
 
+    def with_day(self, articles: DataFrame) -> DataFrame:
+        """Give stored articles the ``day`` that :meth:`read` would, or drop them where it would."""
+        if self.reading != "timed":
+            return with_day_key(articles)
+        return with_calendar_day(articles).withColumn("day", iso_day(F.col("published_at")))
+
     def rank(self, records: DataFrame) -> DataFrame:
         """``(day, name, mentions, rnk)`` from any table with ``day`` and ``allnames``."""
         counts = name_counts(records, "day", rule=self.rule, mark=self.mark)

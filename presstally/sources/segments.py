@@ -35,7 +35,8 @@ def read_segments(
     Empty, missing and unreadable fields are null, surplus fields are ignored and blank lines
     are skipped. With ``parse_time``, ``pubdate`` is a timestamp. With ``quoting``, a field that
     stands in double quotes loses them, and a leading quote that is never closed swallows the
-    rest of its line; switch it off for a feed whose quotes are only text.
+    rest of its line. If a quote in a later field closes it, the fields up to that one become one,
+    and those after it move up. Switch ``quoting`` off for a feed whose quotes are only text.
     """
     reader = spark.read.schema(TIMED_SCHEMA if parse_time else ARTICLE_SCHEMA).options(
         sep="\t",

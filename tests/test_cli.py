@@ -53,6 +53,14 @@ def test_from_downloads_to_a_report_on_a_table(run, segments, tmp_path):
     assert read_text(tmp_path / "report") == ["(20240301,List((Ada,2), (2020,1), (Paris,1)))"]
 
 
+def test_a_table_is_dated_as_the_plan_dates_files(run, tmp_path):
+    lines = [segment_line(), segment_line(pubdate="2024"), segment_line(pubdate=None)]
+    write_lines(tmp_path / "a.gkg.csv", lines)
+    run("load", tmp_path / "a.gkg.csv", tmp_path / "table")
+    run("rank-table", tmp_path / "table", tmp_path / "report", "--plan", "tokens")
+    assert read_text(tmp_path / "report") == ["(2024-03-01,List((A,1)))"]
+
+
 def test_compact_merge_and_watch(run, segments, tmp_path, capsys):
     run("compact", segments, tmp_path / "compacted")
     assert len(read_text(tmp_path / "compacted" / "file_day=20240301")) == 3
