@@ -26,16 +26,10 @@ from pyspark.sql import functions as F
 
 from presstally.llm.links import Forest, label_groups
 from presstally.llm.pruned_graph import ShardGraph, nearest_centres, spherical_kmeans
-from presstally.llm.tasks import (
-    list_array,
-    map_batches,
-    map_tiles,
-    offsets_of,
-    ship_library,
-    spread,
-)
+from presstally.llm.tasks import list_array, map_batches, map_tiles, offsets_of, spread
 from presstally.llm.vectors import as_matrix, each_of, is_finite, one_of
 from presstally.operators.joins import join_lookup
+from presstally.shipping import ship_library
 from presstally.workspace import materialize, new_folder, scratch
 
 _PART = ("shard", "part")
@@ -149,7 +143,8 @@ def _route(nodes: DataFrame, centres: Broadcast, settings: GraphSettings) -> Dat
     def closest(vectors: pa.Array) -> pa.Array:
         scaled = _scaled(vectors, centres.value.shape[1])
         found = nearest_centres(scaled, centres.value, max(settings.probes, settings.overlap))
-        return list_array(found.ravel().astype(np.int32), np.arange(len(found) + 1) * found.shape[1])
+        offsets = np.arange(0, found.size + 1, found.shape[1])
+        return list_array(found.ravel().astype(np.int32), offsets)
 
     probes = F.arrow_udf(closest, "array<int>")("vector").alias("probes")
     routed = materialize(nodes.select("node", "draw", "copies", "vector", probes))
@@ -191,7 +186,7 @@ def _united_adjacency(routed: DataFrame, width: int, settings: GraphSettings) ->
 def _search(
     routed: DataFrame, adjacency: DataFrame, width: int, threshold: float, settings: GraphSettings
 ) -> DataFrame:
-    """``(node, links, head)``: per tile, a node's linked rows and a node that it is connected to."""
+    """``(node, links, head)``: per tile, a node's linked rows and one that it is connected to."""
     divisions = _divisions(routed, settings)
     members = _members(routed.join(adjacency, "node"), divisions)
     members = members.withColumn("lane", each_of(F.col("lanes")))
@@ -231,7 +226,9 @@ class _Points:
         self.length = np.linalg.norm(self.exact, axis=1)
         self.unit = (self.exact / self.length[:, None]).astype(np.float32)
 
-    def cosines(self, mine: np.ndarray | slice, other: _Points, theirs: np.ndarray | slice):
+    def cosines(
+        self, mine: np.ndarray | slice, other: _Points, theirs: np.ndarray | slice
+    ) -> np.ndarray:
         """The cosines, in double precision, between some of these and some of ``other``."""
         products = self.exact[mine] @ other.exact[theirs].T
         return products / np.outer(self.length[mine], other.length[theirs])
@@ -314,4 +311,5 @@ def _in_range(
         lucky = np.flatnonzero(close.any(axis=1))
         for first in range(0, len(lucky), _RANGE_BATCH):
             few = lucky[first : first + _RANGE_BATCH]
-            yield start + few, graph.expand_range(asking.unit[start + few], met[few][close[few]], floor)
+            queries, hits = start + few, met[few][close[few]]
+            yield queries, graph.expand_range(asking.unit[queries], hits, floor)

@@ -10,9 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from presstally.llm.tasks import ship_library
 from presstally.operators.components import connected_components
 from presstally.operators.joins import join_lookup
+from presstally.shipping import ship_library
 from presstally.workspace import materialize
 
 # The links that a task holds at a time while it contracts the graph.
@@ -61,7 +61,8 @@ def label_groups(nodes: DataFrame, links: DataFrame, task_links: int = TASK_LINK
 def _local_heads(task_links: int, links: DataFrame, seed: int) -> DataFrame:
     """Each node's first-ranked head among all that it reaches within one load of links."""
     loads = links.coalesce(links.count() // task_links + 1)
-    offers = loads.mapInArrow(partial(_offer_heads, task_links, seed), "id long, head long, rank long")
+    offer = partial(_offer_heads, task_links, seed)
+    offers = loads.mapInArrow(offer, "id long, head long, rank long")
     return offers.groupBy("id").agg(F.min_by("head", "rank").alias("head"))
 
 

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from presstally.llm.documents import unpack
 from presstally.llm.packing_plan import Layout, plan_sequences
-from presstally.llm.tasks import offsets_of, ship_library
+from presstally.llm.tasks import offsets_of
 from presstally.operators.sequences import number_rows
+from presstally.shipping import ship_library
 from presstally.workspace import materialize, scratch
 
 
@@ -84,12 +85,13 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     ``offsets`` says where each piece starts, for attention masks.
     """
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         placed.groupBy("sequence_id")
         .agg(in_order.alias("pieces"))
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
             F.col("pieces.offset").alias("offsets"),
             F.col("pieces.doc_id").alias("doc_ids"),
         )

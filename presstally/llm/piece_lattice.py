@@ -57,7 +57,8 @@ class PieceIndex:
             prefixes, ends = self._keys.searchsorted(keys), ends + 1
             known = np.flatnonzero(self._keys[prefixes] == keys)
             whole = known[self.ids[prefixes[known]] >= 0]
-            yield starts[whole], ends[whole], self.ids[prefixes[whole]], self.scores[prefixes[whole]]
+            pieces = prefixes[whole]
+            yield starts[whole], ends[whole], self.ids[pieces], self.scores[pieces]
             going = known[ends[known] < limits[known]]
             starts, ends, limits, prefixes = (a[going] for a in (starts, ends, limits, prefixes))
 

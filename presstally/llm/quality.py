@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from presstally.llm.tasks import per_text, ship_library
+from presstally.llm.tasks import per_text
 from presstally.llm.text_statistics import STATISTICS, text_statistics
 from presstally.llm.vectors import as_matrix
+from presstally.shipping import ship_library
 
 _WIDTH = len(STATISTICS)
 

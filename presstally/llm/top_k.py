@@ -126,7 +126,9 @@ def _quantized(embeddings: DataFrame, is_query: Column, scale: int) -> DataFrame
     )
 
 
-def _search_tile(queries: pa.Table, candidates: pa.Table, k: int, width: int, step: int) -> pa.Table:
+def _search_tile(
+    queries: pa.Table, candidates: pa.Table, k: int, width: int, step: int
+) -> pa.Table:
     hits = [np.empty((len(_HIT_COLUMNS), 0), np.int64)]
     if len(queries) and len(candidates):
         asking = as_matrix(queries["vector"], width, np.int64)

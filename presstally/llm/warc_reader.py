@@ -87,9 +87,10 @@ def resolve_revisits(records: DataFrame, inherited: Iterable[str] = ("payload",)
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     revisits = records.where(is_revisit).select(F.struct("*").alias("row"), "refers_to")
     wanted = revisits.groupBy("refers_to").agg(F.count("*").alias("revisits"))
+    first = F.struct("page_id", *inherited).alias("first")
     originals = materialize(
         records.where(~is_revisit)
-        .select(F.col("record_id").alias("refers_to"), F.struct("page_id", *inherited).alias("first"))
+        .select(F.col("record_id").alias("refers_to"), first)
         .join(wanted, "refers_to")
         .dropDuplicates(["refers_to"])
     )

@@ -26,11 +26,14 @@ from pyspark.sql import functions as F
 
 from presstally.filesystem import exists, qualified
 from presstally.llm import warc_format as warc
-from presstally.llm.tasks import ship_library, slices, text_bytes
+from presstally.llm.tasks import slices, text_bytes
+from presstally.shipping import ship_library
 from presstally.workspace import materialize, scratch
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _NOT_IN_A_FIELD = re.compile(r"[\x00-\x20\x7f]")
 _HOST_AND_REST = re.compile(r"(?:.*?://)?(?:www\.)?([^/?#]*)([^#]*)")
 

@@ -27,7 +27,7 @@ _CHUNK_BYTES = 1 << 16
 
 @dataclass(frozen=True)
 class Member:
-    """A file in the package. Its data, as compressed by ``method``, is ``size`` bytes at ``start``."""
+    """A file in the package: ``size`` bytes at ``start``, as compressed by ``method``."""
 
     name: str
     method: int

@@ -31,7 +31,8 @@ def sort_rows(rows: Iterable[tuple]) -> list[tuple]:
 
 
 def sentence(draws: random.Random, words: int = 9) -> str:
-    made = ["".join(draws.choices(string.ascii_lowercase, k=draws.randint(2, 9))) for _ in range(words)]
+    sizes = (draws.randint(2, 9) for _ in range(words))
+    made = ["".join(draws.choices(string.ascii_lowercase, k=size)) for size in sizes]
     return " ".join(made).capitalize() + "."
 
 

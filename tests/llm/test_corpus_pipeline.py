@@ -12,7 +12,10 @@ LABELS = "doc_id long, quality int"
 
 
 def write_tables(spark, folder, texts, labels):
-    rows = [(doc_id, text, None, f"site {at % 15}", len(text or "")) for at, (doc_id, text) in enumerate(texts)]
+    rows = [
+        (doc_id, text, None, f"site {at % 15}", len(text or ""))
+        for at, (doc_id, text) in enumerate(texts)
+    ]
     docs = table(spark, rows, DOCUMENTS)
     docs = docs.select("*", *(F.lit(name).alias(name) for name in (*CLASHING, "removed_lines")))
     docs.write.parquet(f"{folder}/documents.parquet")

@@ -39,7 +39,8 @@ def test_recall_of_pairs_that_barely_link(spark):
     draws = np.random.default_rng(1)
     base = unit(draws.normal(size=(3_000, 64)))
     vectors = np.vstack([base, turned(draws, base[:900], 0.89, 0.92)])
-    found, true, rows = compare(spark, vectors * draws.lognormal(size=(3_900, 1)), GraphSettings(500))
+    vectors *= draws.lognormal(size=(len(vectors), 1))
+    found, true, rows = compare(spark, vectors, GraphSettings(shard_rows=500))
     assert found.sum() / true.sum() >= 0.95
     assert rows[0].audited_recall == pytest.approx(found.sum() / true.sum(), abs=0.02)
 

@@ -46,9 +46,8 @@ def test_scores_equal_the_textbook_formula(spark):
     points[:100] = 1.3 * points[:100] + 0.3
     labels = [(doc_id, int(doc_id >= 100)) for doc_id in range(300)]
     noise = [labels[0], (None, 1), (5, None), (6, 7), (999, 0)]
-    model = fit_quality_model(
-        table(spark, enumerate(points.tolist()), MEASURED), table(spark, labels + noise, LABELS), 0.2
-    )
+    measured = table(spark, enumerate(points.tolist()), MEASURED)
+    model = fit_quality_model(measured, table(spark, labels + noise, LABELS), shrinkage=0.2)
     densities = []
     for members in (points[:100], points[100:]):
         trust = 0.8 * len(members) / (len(members) + 2)

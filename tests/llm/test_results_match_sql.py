@@ -14,5 +14,6 @@ def test_the_job_matches_its_sql(spark, sample_dir, job):
         connection.execute(f"CREATE VIEW {name} AS FROM '{sample_dir}/{name}.parquet'")
     sql = (resources.files("presstally.llm") / "sql" / f"{job.__name__}.sql").read_text("utf-8")
     expected, result = connection.sql(sql).to_arrow_table(), job(spark, sample_dir).toArrow()
-    assert (result.column_names, result.schema.types) == (expected.column_names, expected.schema.types)
+    assert result.schema.names == expected.schema.names
+    assert result.schema.types == expected.schema.types
     assert_same_rows(result.to_pylist(), expected.to_pylist())

@@ -16,8 +16,9 @@ def plain_top(rows: list[tuple], k: int) -> list[tuple]:
     results = []
     for own, (query_id, query) in enumerate(scaled):
         others = scaled[:own] + scaled[own + 1 :] if query_id % 10 == 0 else []
-        ranked = sorted((-sum(map(int.__mul__, query, vector)), vec_id) for vec_id, vector in others)
-        results += [(query_id, at + 1, vec_id, -loss) for at, (loss, vec_id) in enumerate(ranked[:k])]
+        scored = [(vec_id, sum(x * y for x, y in zip(query, vector))) for vec_id, vector in others]
+        best = sorted(scored, key=lambda hit: (-hit[1], hit[0]))[:k]
+        results += [(query_id, rank, *hit) for rank, hit in enumerate(best, 1)]
     return sorted(results)
 
 
@@ -31,7 +32,8 @@ def test_matches_brute_force_with_ties_and_odd_rows(spark, with_clashing_columns
     unusable = [(500, None), (510, [1.0, None]), (520, [math.nan]), (521, [-math.inf])]
     unusable += [(None, [5.0] * 21), (530, [1e300])]
     embeddings = with_clashing_columns(table(spark, usable + unusable, VECTORS))
-    found = top_inner_products(embeddings, F.expr(EVERY_TENTH), 7, step=4, block_values=block_values)
+    is_query = F.expr(EVERY_TENTH)
+    found = top_inner_products(embeddings, is_query, 7, step=4, block_values=block_values)
     assert rows_of(found) == plain_top(usable, 7)
 
 
