@@ -27,6 +27,11 @@ from presstally.workspace import materialize, new_folder, scratch
 # A sentence ends at a closing mark before white space, a full-width mark or a line feed.
 _SENTENCE_END = re.compile(r"""(?:[.!?]["')\]]*\s|\n|。|！|？)\s*""".encode())
 
+# A sentence of more words than this counts as one per clause. Otherwise a passage that was pasted
+# into the middle of a run-on sentence could hide there.
+_RUN_ON_WORDS = 30
+_CLAUSE_END = re.compile(rb"[,;:]\s+")
+
 # Together 96 bits of a span's hash, which keeps even trillions of spans apart.
 _SPAN_KEY = ("span_high", "span_low")
 _DIGEST = np.dtype([("span_high", "<i8"), ("span_low", "<i4"), ("unused", "<i4")])
@@ -117,8 +122,18 @@ def later_spans(spans: DataFrame) -> DataFrame:
 
 def split_sentences(text: bytes) -> list[bytes]:
     """The sentences of ``text``, each with the white space after it; they add up to the text."""
+    sentences = []
+    for sentence in _split_after(_SENTENCE_END, text):
+        if len(sentence) > 2 * _RUN_ON_WORDS and len(sentence.split()) > _RUN_ON_WORDS:
+            sentences += _split_after(_CLAUSE_END, sentence)
+        else:
+            sentences.append(sentence)
+    return sentences
+
+
+def _split_after(ending: re.Pattern, text: bytes) -> list[bytes]:
     lead = len(text) - len(text.lstrip())
-    bounds = [0, *(match.end() for match in _SENTENCE_END.finditer(text, lead))]
+    bounds = [0, *(match.end() for match in ending.finditer(text, lead))]
     if bounds[-1] < len(text):
         bounds.append(len(text))
     return [text[start:end] for start, end in pairwise(bounds)]

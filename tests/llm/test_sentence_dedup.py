@@ -64,6 +64,15 @@ def test_a_very_long_text_keeps_one_copy_of_what_it_repeats(spark):
     assert rows_of(remove_repeated_spans(docs)) == [(1, passage, 5 * 7_999)]
 
 
+def test_a_passage_inside_a_run_on_sentence_is_found(spark):
+    draws = random.Random(5)
+    clauses = ", ".join(sentence(draws, 8)[:-1] for _ in range(7))
+    docs = table(spark, [(1, f"First, {clauses}, then."), (2, f"Again: {clauses}, and so on.")])
+    assert rows_of(remove_repeated_spans(docs).where("removed_sentences > 0")) == [
+        (2, "Again: and so on.", 7)
+    ]
+
+
 def test_garbled_text_and_empty_tables_pass_through(spark):
     # Made-up bytes that are no UTF-8.
     garbled = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(b"a\xff. b").alias("text"))
