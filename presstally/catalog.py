@@ -37,8 +37,8 @@ def jobs() -> dict[str, Job]:
 def sql_for(job: Job) -> str | None:
     """DuckDB SQL over the input tables that gives the job's rows, if SQL can state them."""
     package = job.__module__.rpartition(".")[0]
-    statement = resources.files(package) / "sql" / f"{job.__name__}.sql"
-    if not statement.is_file():
+    statement = package and resources.files(package) / "sql" / f"{job.__name__}.sql"
+    if not (statement and statement.is_file()):
         return None
     shared = resources.files("presstally") / "sql" / "shared.sql"
     return f"WITH\n{shared.read_text('utf-8')}SELECT * FROM (\n{statement.read_text('utf-8')})"
