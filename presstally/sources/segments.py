@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from presstally.filesystem import require_files
 from presstally.functions.dates import TIME_FORMAT
@@ -33,33 +33,25 @@ def read_segments(
     """The records of the files that ``pattern`` matches; fails if it matches none.
 
     Empty, missing and unreadable fields are null, surplus fields are ignored and blank lines
-    are skipped. With ``parse_time``, ``pubdate`` is a timestamp. With ``quoting``, a field that
-    stands in double quotes loses them, and a leading quote that is never closed swallows the
-    rest of its line. If a quote in a later field closes it, the fields up to that one become one,
-    and those after it move up. Switch ``quoting`` off for a feed whose quotes are only text.
+    are skipped. With ``parse_time``, ``pubdate`` is a timestamp.
+
+    With ``quoting``, a field that stands in double quotes loses them, and inside it a backslash
+    escapes a quote or a backslash. Quotes that close before the field ends stay. A leading quote
+    that is never closed swallows the rest of its line; if a later field closes it, the fields up to
+    that one become one and those after it move up. Switch it off where quotes are only text.
     """
     reader = spark.read.schema(TIMED_SCHEMA if parse_time else ARTICLE_SCHEMA).options(
         sep="\t",
         quote='"' if quoting else "",
-        # The feed escapes nothing, so name a character that no line can hold.
-        escape="\n",
         mode="PERMISSIVE",
         timestampNTZFormat=TIME_FORMAT,
     )
     records = require_files(reader.csv(pattern), pattern)
-    repairs = {}
-    if quoting:
-        text = [field.name for field in records.schema if field.dataType == StringType()]
-        repairs = {name: _unquoted(name) for name in text}
-    if parse_time:
-        # The format also admits year 0 and signed years, which 14 digits cannot spell.
-        repairs["pubdate"] = F.when(F.year("pubdate").between(1, 9999), F.col("pubdate"))
-    return records.withColumns(repairs)
-
-
-def _unquoted(field: str) -> Column:
-    """The CSV reader leaves the outer quotes on a field that has further quotes inside."""
-    return F.expr(f"""if({field} like '"%"', substr({field}, 2, length({field}) - 2), {field})""")
+    if not parse_time:
+        return records
+    # The format also admits year 0 and signed years, which 14 digits cannot spell.
+    is_spellable = F.year("pubdate").between(1, 9999)
+    return records.withColumn("pubdate", F.when(is_spellable, F.col("pubdate")))
 
 
 def read_lines(spark: SparkSession, pattern: str) -> DataFrame:

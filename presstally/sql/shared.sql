@@ -155,12 +155,22 @@ strict_top_ten AS (
     GROUP BY day, name
     QUALIFY rnk <= 10
 ),
--- A field is in closed quotes, or opens a quote that takes the rest of the line, or is plain.
+-- A leading quote runs to the next unescaped one, even past tabs, or else to the end of the line.
+-- It stays only if it is closed before its field ends.
 lenient_fields AS (
     SELECT
         [
-            nullif(regexp_replace(field, '^"(.*)"$|^"([^"]*)$', '\1\2'), '')
-            FOR field IN regexp_extract_all(chr(9) || line_text, '\t("[^"]*$|[^\t]*)', 1)
+            nullif(
+                CASE
+                    WHEN regexp_full_match(field, '"([^"\\]|\\.)*"?')
+                    THEN regexp_replace(field, '\\(["\\])|"', '\1', 'g')
+                    ELSE field
+                END,
+                ''
+            )
+            FOR field IN regexp_extract_all(
+                chr(9) || line_text, '\t((?:"(?:[^"\\]|\\.)*)?[^\t]*)', 1
+            )
         ] AS field,
         CASE
             WHEN regexp_full_match(field[2], '[0-9]{14}') AND field[2] >= '0001'

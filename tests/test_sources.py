@@ -26,7 +26,8 @@ FAULTS = [
     # A later quote closes an open one, which joins the fields between and moves the others up.
     ({"quotations": '"he said', "allnames": 'A "B",1', "amounts": "5"}, "5", 'A "B",1', 'A "B",1'),
     ({"allnames": '"Q,1"'}, "Q,1", '"Q,1"', '"Q,1"'),
-    ({"allnames": '"A "B" C,1"'}, 'A "B" C,1', '"A "B" C,1"', '"A "B" C,1"'),
+    ({"allnames": r'"\"A\\ \B,1"'}, r'"A\ \B,1', r'"\"A\\ \B,1"', r'"\"A\\ \B,1"'),
+    ({"allnames": '"A "B" C,1"'}, '"A "B" C,1"', '"A "B" C,1"', '"A "B" C,1"'),
     ({"allnames": " A\\,1 "}, " A\\,1 ", " A\\,1 ", " A\\,1 "),
 ]
 
