@@ -11,7 +11,7 @@ from presstally.operators.mentions import (
     with_day_key,
 )
 from presstally.operators.ranking import top_with_ties
-from presstally.rankings import aliases, cleaned, coverage, facets, periods
+from presstally.rankings import aliases, cleaned, coverage, facets, periods, register
 from presstally.sources.tables import read_articles, read_table
 from presstally.workspace import new_folder
 
@@ -49,6 +49,12 @@ def daily_top_names_canonical(
     return aliases.rank_canonical(counts_by_day_key(read_articles(spark, data_dir)), resolved)
 
 
+def registered_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit each written name's mentions to the entries of the desk's register that they mean."""
+    referents = read_table(spark, data_dir, "referents")
+    return register.link_to_register(read_articles(spark, data_dir), referents)
+
+
 def top_names_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the names of every day, week, month and year, and of all time."""
     return periods.rank_periods(counts_by_date(read_articles(spark, data_dir)))

@@ -21,6 +21,10 @@ TABLE_SCHEMAS = {
     ),
     "name_aliases": "alias_id bigint, alias_name string, target_name string",
     "excluded_terms": "term string, whole_name boolean",
+    "referents": (
+        "referent_id bigint, full_name string, "
+        "short_forms array<string>, associates array<string>, usual_themes array<string>"
+    ),
 }
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from presstally.operators.mentions import counts_by_date
 from presstally.operators.ranking import top_with_ties
 from presstally.sources.tables import read_articles, read_table
-from presstally.trends import movement, summaries
+from presstally.trends import leads, movement, summaries
 
 
 def top_ten_movers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,5 +46,10 @@ def watchlist_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.follow_watches(_counts(spark, data_dir), watches)
 
 
+def source_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which outlets are first to carry breaking names, and how far the others trail."""
+    return leads.measure_lead_times(read_articles(spark, data_dir))
+
+
 def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts_by_date(read_articles(spark, data_dir))

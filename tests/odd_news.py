@@ -50,6 +50,7 @@ def write_odd_tables(folder: Path, seed: int = 0) -> None:
         "segments": pa.Table.from_pylist(_segments(lines)),
         "watchlists": _watchlists(pick),
         "name_aliases": pa.Table.from_pylist(_aliases()),
+        "referents": pa.Table.from_pylist(_referents(pick)),
         "excluded_terms": pa.table(
             {
                 "term": [None, "", "", " ", "Category", "Category", ".*", "a_e", "Ada K", "Bo"],
@@ -116,6 +117,8 @@ def _segment_lines(pick: random.Random) -> list[dict]:
         {"allnames": '"Ada K,1;Bo L,2"'},
         {"allnames": '"Ada "Kit" K,1;Bo L,2\\"'},
         {"allnames": '"Kit" K,1;Bo L,2'},
+        {"allnames": r'"Ada \"Kit\" K,1;Bo\\ \L,2"'},
+        {"quotations": '"closed too late', "allnames": 'Ada "Kit" K,1', "amounts": "Cy M,3"},
     ]
     lines = [
         (file, number, segment_line(**_record(pick) | pick.choice(damage)))
@@ -161,6 +164,22 @@ def _watchlists(pick: random.Random) -> pa.Table:
     )
 
 
+def _referents(pick: random.Random) -> list[dict]:
+    def some(values: list[str]) -> list[str | None] | None:
+        return pick.choice([None, [], *[pick.choices([None, "", *values], k=3)] * 3])
+
+    entries = [
+        {
+            "full_name": pick.choice([None, *[HOT_NAME] * 5, *PLAIN_NAMES]),
+            "short_forms": some(["2020", "Paris", *PLAIN_NAMES[:3]]),
+            "associates": some([HOT_NAME, "LAW", *PLAIN_NAMES]),
+            "usual_themes": some(["LAW", "SPORT", "TRADE", "Ada K"]),
+        }
+        for _ in range(30)
+    ]
+    return [{"referent_id": -number} | entry for number, entry in enumerate(entries + entries[:5])]
+
+
 def _aliases() -> list[dict]:
     chain = ["Ada K", *(f"Step {number}" for number in range(9)), "Bo K"]
     edits = [

@@ -1,4 +1,4 @@
-"""Results worked out by hand for five articles, as a check that is independent of the jobs' SQL."""
+"""Results worked out by hand for a few articles, as a check that owes nothing to the jobs' SQL."""
 
 from datetime import date, datetime
 from fractions import Fraction
@@ -13,9 +13,9 @@ from presstally.network.graph import build_graph
 from presstally.operators.mentions import counts_by_date
 from presstally.operators.ranking import top_with_ties
 from presstally.quality import feed, lateness, names
-from presstally.rankings import coverage, facets, periods
+from presstally.rankings import coverage, facets, periods, register
 from presstally.sources.tables import TABLE_SCHEMAS
-from presstally.trends import movement, summaries
+from presstally.trends import leads, movement, summaries
 from tests.builders import archive, article, rows_of, table
 from tests.comparison import assert_same_rows
 
@@ -96,6 +96,39 @@ def test_summaries(spark, news):
     )
 
 
+def test_lead_times(spark):
+    times = {
+        "Breaking": {"a": "0100", "b": "0100", "c": "0103"},
+        "Next": {"a": "0202", "b": "0201", "c": "0203", None: "0200"},
+        "Too small": {"a": "0200", "b": "0209"},
+        "Old": {"d": "0123", "a": "0200", "b": "0201", "c": "0202"},
+    }
+    rows = [
+        article(name, sourcecommonname=source, pubdate=f"202403{time}0000")
+        for name, sources in times.items()
+        for source, time in sources.items()
+    ]
+    measured = leads.measure_lead_times(archive(spark, rows * 2))
+    check(measured, ("a", 2, 1, 1_800.0), ("b", 2, 2, 0.0), ("c", 2, 0, 9_000.0))
+
+
+def test_links_to_the_register(spark, news):
+    entries = [
+        (1, "Ada", None, None, None),
+        (2, "Ada", None, None, None),
+        (3, "Bo Orn", ["Bo"], [], ["LAW"]),
+        (4, "Bo Vel", ["Bo"], ["Cy", "Bo"], []),
+    ]
+    check(
+        register.link_to_register(news, table(spark, TABLE_SCHEMAS["referents"], entries)),
+        ("Ada", 1, "name", 4),
+        ("Bo", 3, "context", 1),
+        ("Bo", 4, "context", 1),
+        ("Bo", None, "open", 3),
+        ("Cy", None, "unknown", 2),
+    )
+
+
 def test_the_state_of_the_feed(spark, news):
     check(feed.profile_fields(news).where("field_name = 'themes'"), ("themes", 7, 3, 0, 2, 12, 8))
     dirty = archive(spark, [article(allnames="A,1;;A Category,2;A,3;"), article(allnames=None)])
