@@ -95,7 +95,8 @@ def embedding_groups(
             (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
             F.col("group_least").alias("component_id"),
         )
-        alone = embeddings.where(~usable).select(vec_id, F.lit(0), vec_id)
+        alone = embeddings.where(~usable).select(vec_id)
+        alone = alone.withColumns({"n_links": F.lit(0), "component_id": F.col("vec_id")})
         kept = (F.col("vec_id") == F.col("component_id")).eqNullSafe(True)
         result = linked.union(alone).withColumns({"kept": kept, "audited_recall": F.lit(recall)})
         return materialize(result, folder)

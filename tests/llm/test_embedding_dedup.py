@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from presstally.llm import queries
 from presstally.llm.embedding_dedup import GraphSettings, embedding_groups
 from presstally.llm.pruned_graph import ShardGraph
 from tests.llm.helpers import least_reachable, rows_of, sort_rows, table
@@ -45,6 +46,17 @@ def test_recall_of_pairs_that_barely_link(spark):
     assert rows[0].audited_recall == pytest.approx(found.sum() / true.sum(), abs=0.02)
 
 
+def test_the_query_finds_copies_planted_in_the_sample(spark, sample_dir, tmp_path):
+    originals = queries.read_table(spark, sample_dir, "embeddings")
+    nudged = "transform(embedding, x -> float(3 * x + 0.01))"
+    copies = originals.where("vec_id < 40").selectExpr("vec_id + 10000", nudged, "label + 1")
+    originals.union(copies).write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = rows_of(queries.near_duplicate_embeddings(spark, str(tmp_path)))
+    assert len(found) == originals.count() + 40
+    for vec_id, *result in found:
+        assert result == [vec_id % 10_000 < 40, vec_id % 10_000, vec_id < 10_000, 1.0]
+
+
 def test_the_audit_widens_a_search_that_misses_too_much(spark):
     draws = np.random.default_rng(2)
     base = unit(draws.normal(size=(500, 32)))
