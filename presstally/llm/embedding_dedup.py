@@ -6,8 +6,9 @@
    outwards for as long as it finds nodes in range. Hits are verified in double precision.
 4. Recall is audited against brute force for a sample; if it falls short, the search is widened.
 
-A crowded shard is split by hash into parts, all of which are searched. Tasks return link counts
-and a spanning forest, never the pairs, so a large group costs time but neither memory nor rows.
+A large shard is split by hash into parts, all of which are searched. Tasks return link counts and
+a spanning forest, never the pairs. The links inside a tight crowd of near copies are counted
+without comparing them, so even a crowd with a third of all rows costs only linear time.
 """
 
 from __future__ import annotations
@@ -21,18 +22,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from presstally.llm.links import Forest, label_groups
-from presstally.llm.pruned_graph import ShardGraph, nearest_centres, spherical_kmeans
+from presstally.llm.pruned_graph import ShardGraph
 from presstally.llm.tasks import list_array, map_batches, map_tiles, offsets_of, spread
+from presstally.llm.vector_routing import NO_CROWD, Router
 from presstally.llm.vectors import as_matrix, each_of, is_finite, one_of
 from presstally.operators.joins import join_lookup
 from presstally.shipping import ship_library
 from presstally.workspace import materialize, new_folder, scratch
 
-_PART = ("shard", "part")
+_PART = ("shard", "crowd", "part")
 _TILE = (*_PART, "lane")
 _SEARCH_BATCH = 512
 _RANGE_BATCH = 32
@@ -47,7 +49,8 @@ class GraphSettings:
 
     shard_rows: int = 2_048
     """The nodes aimed at per shard. One with over twice as many is split into parts."""
-    max_shards: int = 8_192
+    max_centres: int = 2_048
+    """The most centres in each of the router's two sets; its square bounds the shards."""
     overlap: int = 2
     """The shards that each node belongs to."""
     probes: int = 4
@@ -112,23 +115,27 @@ def _link_nodes(
         nothing = nodes.select("node", "copies")
         return nothing.toDF("node", "links"), nothing.toDF("a", "b"), 1.0
     sample = _sample(nodes, total, max(1, settings.sample_values // width))
-    shards = min(settings.max_shards, math.ceil(total * settings.overlap / settings.shard_rows))
-    centres = spark.sparkContext.broadcast(spherical_kmeans(_Points(sample, width).unit, shards))
+    shards = math.ceil(total * settings.overlap / settings.shard_rows)
+    router = spark.sparkContext.broadcast(
+        Router.fit(_Points(sample, width).unit, shards, settings.max_centres, threshold)
+    )
     audited = sample.slice(0, settings.audit_rows)
     true_links = _count_by_brute_force(nodes, _Points(audited, width), threshold)
 
-    routed = _route(nodes, centres, settings)
-    adjacency = _united_adjacency(routed, width, settings)
+    routed, divisions = _route(nodes, router, settings)
+    adjacency = _united_adjacency(routed, divisions, width, settings)
     while True:
-        found = materialize(_search(routed, adjacency, width, threshold, settings))
+        searched = _search(routed, divisions, adjacency, width, threshold, settings.beam)
+        found = materialize(searched.union(_links_within_crowds(routed)))
         degrees = materialize(found.groupBy("node").agg(F.sum("links").alias("links")))
         recall = _recall(degrees, true_links)
-        exhausted = settings.probes >= shards and settings.beam >= 2 * settings.shard_rows
+        probes_all = settings.probes >= router.value.shards
+        exhausted = probes_all and settings.beam >= 2 * settings.shard_rows
         if recall >= settings.min_recall or exhausted:
             links = found.where("node != head").select("node", "head").toDF("a", "b")
             return degrees, links, recall
         settings = replace(settings, probes=2 * settings.probes, beam=2 * settings.beam)
-        routed = _route(nodes, centres, settings)
+        routed, divisions = _route(nodes, router, settings)
 
 
 def _sample(nodes: DataFrame, total: int, size: int) -> pa.Table:
@@ -138,43 +145,53 @@ def _sample(nodes: DataFrame, total: int, size: int) -> pa.Table:
     return drawn.select("node", "draw", "copies", "vector").toArrow()
 
 
-def _route(nodes: DataFrame, centres: Broadcast, settings: GraphSettings) -> DataFrame:
-    """Store the nodes with ``probes``, their closest shards; they belong to the first few."""
-
-    def closest(vectors: pa.Array) -> pa.Array:
-        scaled = _scaled(vectors, centres.value.shape[1])
-        found = nearest_centres(scaled, centres.value, max(settings.probes, settings.overlap))
-        offsets = np.arange(0, found.size + 1, found.shape[1])
-        return list_array(found.ravel().astype(np.int32), offsets)
-
-    probes = F.arrow_udf(closest, "array<int>")("vector").alias("probes")
-    routed = materialize(nodes.select("node", "draw", "copies", "vector", probes))
-    return routed.withColumn("shards", F.slice("probes", 1, settings.overlap))
-
-
-def _divisions(routed: DataFrame, settings: GraphSettings) -> DataFrame:
-    """Per shard, the ``parts`` that its members and the ``lanes`` that its searchers need.
+def _route(
+    nodes: DataFrame, router: Broadcast, settings: GraphSettings
+) -> tuple[DataFrame, DataFrame]:
+    """The stored nodes with their ``crowd``, ``probes`` and own ``shards``, and their divisions.
 
-    It has at most ``max_shards`` rows, and is marked for broadcast.
+    The divisions say, per shard and crowd, how many ``parts`` its members need, and how many
+    ``lanes`` those who search them.
     """
-    visits = routed.select(F.posexplode("probes").alias("turn", "shard"))
-    members = F.count_if(F.col("turn") < settings.overlap)
-    sizes = visits.groupBy("shard").agg(
-        F.ceil(members / (2 * settings.shard_rows)).alias("parts"),
-        F.ceil(F.count("*") / (8 * settings.shard_rows)).alias("lanes"),
+
+    def place(vectors: pa.Array) -> pa.Array:
+        unit = _scaled(vectors, router.value.coarse.shape[1])
+        unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+        closest = router.value.closest_shards(unit, max(settings.probes, settings.overlap))
+        probes = list_array(closest.ravel(), np.arange(0, closest.size + 1, closest.shape[1]))
+        crowds = router.value.crowd_of(unit)
+        return pa.StructArray.from_arrays([crowds, probes], ["crowd", "probes"])
+
+    placed = nodes.withColumn("at", F.arrow_udf(place, "crowd long, probes array<long>")("vector"))
+    routed = materialize(placed.select("node", "draw", "copies", "vector", "at.*"))
+
+    visits = F.col("visits")
+    own_visits = F.when(F.col("crowd") != NO_CROWD, visits).otherwise(0)
+    searchers = F.sum(visits).over(Window.partitionBy("shard")) - own_visits
+    parts = F.ceil(F.count_if(F.col("turn") < settings.overlap) / (2 * settings.shard_rows))
+    divisions = materialize(
+        routed.select("crowd", F.posexplode("probes").alias("turn", "shard"))
+        .groupBy("shard", "crowd")
+        .agg(parts.alias("parts"), F.count("*").alias("visits"))
+        .withColumn("lanes", F.ceil(searchers / (8 * settings.shard_rows)))
+        .where("parts > 0")
+        .drop("visits")
     )
-    return F.broadcast(sizes.where("parts > 0"))
+    return routed.withColumn("shards", F.slice("probes", 1, settings.overlap)), divisions
 
 
 def _members(routed: DataFrame, divisions: DataFrame) -> DataFrame:
-    placed = routed.drop("probes").withColumn("shard", F.explode("shards")).join(divisions, "shard")
+    entries = routed.drop("probes").withColumn("shard", F.explode("shards"))
+    placed = join_lookup(entries, divisions, ["shard", "crowd"])
     return placed.withColumn("part", one_of(F.col("parts"), "draw", "shard"))
 
 
-def _united_adjacency(routed: DataFrame, width: int, settings: GraphSettings) -> DataFrame:
+def _united_adjacency(
+    routed: DataFrame, divisions: DataFrame, width: int, settings: GraphSettings
+) -> DataFrame:
     """Stored ``(node, neighbours)``, with up to ``overlap * degree`` neighbours."""
     lists = (
-        spread(_members(routed, _divisions(routed, settings)), *_PART)
+        spread(_members(routed, divisions), *_PART)
         .groupBy(*_PART)
         .applyInArrow(
             lambda part: _build_part(part, width, settings), "node long, neighbours array<long>"
@@ -185,22 +202,36 @@ def _united_adjacency(routed: DataFrame, width: int, settings: GraphSettings) ->
 
 
 def _search(
-    routed: DataFrame, adjacency: DataFrame, width: int, threshold: float, settings: GraphSettings
+    routed: DataFrame,
+    divisions: DataFrame,
+    adjacency: DataFrame,
+    width: int,
+    threshold: float,
+    beam: int,
 ) -> DataFrame:
     """``(node, links, head)``: per tile, a node's linked rows and one that it is connected to."""
-    divisions = _divisions(routed, settings)
+    divisions = divisions.where("lanes > 0")
     members = _members(routed.join(adjacency, "node"), divisions)
     members = members.withColumn("lane", each_of(F.col("lanes")))
+    visits = routed.drop("shards").select("*", F.posexplode("probes").alias("turn", "shard"))
     searchers = (
-        routed.select("*", F.posexplode("probes").alias("turn", "shard"))
-        .drop("shards")
-        .join(divisions, "shard")
+        join_lookup(visits.withColumnRenamed("crowd", "own_crowd"), divisions, ["shard"])
+        .where((F.col("crowd") == NO_CROWD) | (F.col("crowd") != F.col("own_crowd")))
         .withColumns({"lane": one_of(F.col("lanes"), "draw"), "part": each_of(F.col("parts"))})
     )
-    search = partial(_search_tile, width=width, threshold=threshold, beam=settings.beam)
+    search = partial(_search_tile, width=width, threshold=threshold, beam=beam)
     return map_tiles(searchers, members, _TILE, search, "node long, links long, head long")
 
 
+def _links_within_crowds(routed: DataFrame) -> DataFrame:
+    """``(node, links, head)`` for the links between the members of each of the few crowds."""
+    members = routed.where(F.col("crowd") != NO_CROWD)
+    crowds = members.groupBy("crowd").agg(F.sum("copies"), F.min("node"))
+    return members.join(F.broadcast(crowds.toDF("crowd", "rows", "head")), "crowd").select(
+        "node", F.col("rows") - F.col("copies"), "head"
+    )
+
+
 def _count_by_brute_force(nodes: DataFrame, audited: _Points, threshold: float) -> DataFrame:
     """Stored ``(node, true_links)`` for those of the audited nodes that have any."""
     shared = nodes.sparkSession.sparkContext.broadcast(audited)

@@ -9,40 +9,16 @@ from __future__ import annotations
 import numpy as np
 
 from presstally.llm.tasks import offsets_of
+from presstally.llm.vector_routing import nearest_centres, spherical_kmeans
 
 _BATCH = 256
 _MEDOIDS = 16
-_KMEANS_PASSES = 6
 _BUILD_PASSES = 2
 
 # Added to every distance, so that vectors too close to tell apart do not prune one another.
 _LEAST_DISTANCE = 1e-6
 
 
-def nearest_centres(vectors: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
-    """The ``count`` closest centres of each vector, or all, closest first."""
-    count = min(count, len(centres))
-    found = [np.empty((0, count), np.int64)]
-    for start in range(0, len(vectors), _BATCH):
-        # In double precision, the order does not hang on which vectors share a batch.
-        distance = -(vectors[start : start + _BATCH] @ centres.T.astype(np.float64))
-        some = np.sort(np.argpartition(distance, count - 1)[:, :count])
-        order = np.argsort(np.take_along_axis(distance, some, 1), kind="stable")
-        found.append(np.take_along_axis(some, order, 1))
-    return np.concatenate(found)
-
-
-def spherical_kmeans(vectors: np.ndarray, count: int) -> np.ndarray:
-    """Up to ``count`` different unit centres for ``vectors``, which must be in random order."""
-    centres = vectors[:count]
-    for _ in range(_KMEANS_PASSES):
-        # A trace of the old centre keeps one that wins no vectors where it was.
-        sums = 1e-3 * centres
-        np.add.at(sums, nearest_centres(vectors, centres, 1)[:, 0], vectors)
-        centres = sums / np.linalg.norm(sums, axis=1, keepdims=True)
-    return np.unique(centres, axis=0)
-
-
 class ShardGraph:
     """A flat directed graph over the vectors of a shard, entered at a few medoids."""
 

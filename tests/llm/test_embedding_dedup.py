@@ -6,6 +6,7 @@ import pytest
 from presstally.llm import queries
 from presstally.llm.embedding_dedup import GraphSettings, embedding_groups
 from presstally.llm.pruned_graph import ShardGraph
+from presstally.llm.vector_routing import NO_CROWD, Router
 from tests.llm.helpers import least_reachable, rows_of, sort_rows, table
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -69,15 +70,35 @@ def test_the_audit_widens_a_search_that_misses_too_much(spark):
     assert found.sum() / true.sum() >= 0.95
 
 
-def test_a_group_larger_than_a_task_keeps_all_its_links(spark, as_if_large):
+def test_groups_larger_than_a_task_keep_all_their_links(spark, as_if_large):
     draws = np.random.default_rng(3)
     base = unit(draws.normal(size=(600, 48)))
     crowd = turned(draws, np.tile(base[0], (700, 1)), 0.999, 1)
-    vectors = np.vstack([base, crowd, np.tile(base[1], (100, 1)), crowd[:50]])
-    found, true, _ = compare(spark, vectors, GraphSettings(shard_rows=80, max_shards=3))
+    fringe = turned(draws, np.tile(base[0], (20, 1)), 0.92, 0.97)
+    loose = turned(draws, np.tile(base[2], (400, 1)), 0.955, 0.97)
+    vectors = np.vstack([base, crowd, fringe, loose, np.tile(base[1], (100, 1)), crowd[:50]])
+    found, true, _ = compare(spark, vectors, GraphSettings(shard_rows=80, max_centres=2))
     assert found.tolist() == true.tolist()
 
 
+def test_a_tight_crowd_is_counted_without_comparing_its_billion_pairs(spark):
+    noise = "transform(sequence(1, 8), axis -> 1 + hash(id, axis) / 1e11)"
+    crowd = spark.range(45_000).selectExpr("id AS vec_id", f"{noise} AS embedding")
+    found = embedding_groups(crowd).groupBy("n_links", "component_id").count()
+    assert rows_of(found) == [(44_999, 0, 45_000)]
+
+
+def test_two_small_sets_of_centres_make_many_even_shards_that_keep_links_together():
+    draws = np.random.default_rng(5)
+    vectors = unit(draws.normal(size=(8_000, 32)))
+    router = Router.fit(vectors, shards=100, max_centres=10, threshold=0.9)
+    homes = router.closest_shards(vectors, 2)
+    assert router.shards == 100 and np.bincount(homes[:, 0]).max() < 2 * 80
+    probes = router.closest_shards(turned(draws, vectors, 0.9, 0.95), 4)
+    assert (probes[:, :, None] == homes[:, None]).any(axis=(1, 2)).mean() > 0.85
+    assert set(router.crowd_of(vectors)) == {NO_CROWD}
+
+
 def test_odd_rows_have_their_stated_results(spark, with_clashing_columns):
     cases = [
         ((5, [1.0, 0.0]), 5, 3, False),
