@@ -22,10 +22,12 @@ def document_key() -> list[Column]:
 def beside_decisions(docs: DataFrame, decisions: DataFrame, how: str = "left") -> DataFrame:
     """Join each document, packed into the struct ``row``, to its one row of ``decisions``.
 
-    Packing keeps the caller's columns from clashing with those of the decisions.
+    Packing keeps the caller's columns from clashing with those of the decisions. These grow with
+    the corpus, and their lists unpack to many times the file size that Spark would go by, so they
+    are never broadcast: the plan is the same at every size.
     """
     packed = docs.select(F.struct("*").alias("row"), *document_key())
-    return join_null_safe(packed, decisions, KEY, how)
+    return join_null_safe(packed, decisions.hint("merge"), KEY, how)
 
 
 def unpack(packed: DataFrame, changes: dict[str | None, Column]) -> DataFrame:
