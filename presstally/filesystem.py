@@ -5,10 +5,13 @@ They go through Hadoop, so paths mean the same here as they do to Spark.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+
+_WILDCARD = re.compile(r"[*?\[{\\]")
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -90,8 +93,17 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
         raise FileExistsError(f"cannot publish {path}: another writer was first")
 
 
-def require_files(rows: DataFrame, pattern: str) -> DataFrame:
-    """Return a fresh file scan unchanged, or fail if it found only empty folders."""
+def load_matching(spark: SparkSession, reader: DataFrameReader, pattern: str) -> DataFrame:
+    """Scan the files that a glob pattern matches, and fail if there are none.
+
+    Spark looks up each match of a pattern once more on its own, which is slow for thousands of
+    files. A folder of nothing but files is therefore listed once, and its names filtered.
+    """
+    folder, _, names = pattern.rpartition("/")
+    is_simple = folder and _WILDCARD.search(names) and not _WILDCARD.search(folder)
+    if is_simple and any_match(spark, pattern) and not any_match(spark, f"{folder}/*/*"):
+        return reader.load(folder, pathGlobFilter=names)
+    rows = reader.load(pattern)
     if len(rows._jdf.inputFiles()) == 0:
         raise FileNotFoundError(f"no file matches {pattern}")
     return rows

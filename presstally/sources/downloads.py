@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from presstally.filesystem import require_files
+from presstally.filesystem import load_matching
 from presstally.operators.joins import join_lookup
 from presstally.sources.segments import SEGMENT_GLOB, SEGMENT_SUFFIX
 from presstally.workspace import materialize
@@ -45,7 +45,7 @@ def read_downloads(spark: SparkSession, pattern: str) -> DataFrame:
     shifted by the lengths of the blocks before it.
     """
     raw = materialize(
-        require_files(spark.read.text(pattern), pattern).select(
+        load_matching(spark, spark.read.format("text"), pattern).select(
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("block"),
             F.col("_metadata.file_name").alias("file_name"),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
-from presstally.filesystem import require_files
+from presstally.filesystem import load_matching
 from presstally.functions.dates import TIME_FORMAT
 from presstally.sources.schema import ARTICLE_FIELDS, ARTICLE_SCHEMA, COLLECTION_FIELD
 
@@ -46,7 +46,7 @@ def read_segments(
         mode="PERMISSIVE",
         timestampNTZFormat=TIME_FORMAT,
     )
-    records = require_files(reader.csv(pattern), pattern)
+    records = load_matching(spark, reader.format("csv"), pattern)
     if not parse_time:
         return records
     # The format also admits year 0 and signed years, which 14 digits cannot spell.
@@ -56,7 +56,7 @@ def read_segments(
 
 def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
     """Each raw line of the files that ``pattern`` matches, as ``line_text``."""
-    lines = require_files(spark.read.text(pattern), pattern)
+    lines = load_matching(spark, spark.read.format("text"), pattern)
     return lines.select(F.col("value").alias("line_text"))
 
 

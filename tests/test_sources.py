@@ -56,6 +56,17 @@ def test_a_bad_time_costs_no_other_field(spark, tmp_path):
     assert rows_of(records, "pubdate", "allnames") == [(time, "A,1") for time in parsed]
 
 
+def test_a_pattern_picks_the_same_files_in_flat_and_nested_folders(spark, tmp_path):
+    folder = tmp_path / "day=1"
+    for name in ("a.gkg.csv", "b.gkg.csv.tmp", "_c.gkg.csv"):
+        write_lines(folder / name, [name])
+    assert rows_of(read_lines(spark, f"{folder}/*.gkg.csv")) == [("a.gkg.csv",)]
+    for name in ("bundle.gkg.csv/part", "other/d.gkg.csv"):
+        write_lines(folder / name, [name])
+    found = rows_of(read_lines(spark, f"{folder}/*.gkg.csv"))
+    assert found == [("a.gkg.csv",), ("bundle.gkg.csv/part",)]
+
+
 def test_compressed_segments_are_read(spark, tmp_path):
     (tmp_path / "a.gkg.csv.gz").write_bytes(gzip.compress(f"{segment_line()}\n".encode()))
     assert rows_of(read_segments(spark, str(tmp_path / "*.gz")), "allnames") == [("A,1",)]
