@@ -108,21 +108,22 @@ def count_nearby_pairs(articles: DataFrame, max_distance: int = 100) -> DataFram
     """For each two names, how often they stand at most ``max_distance`` characters apart.
 
     Equal entries of an article become one *spot* with a weight, and each spot meets only the later
-    ones within its reach. A long list is paired up in stripes by many tasks.
+    ones within its reach. Spots that are near none are dropped, and the others paired up in
+    stripes, so that many tasks share a long list.
     """
     spots, start, one, other = map(F.col, ("spots", "start", "one", "other"))
-    is_long = F.size(split_keep_trailing(F.col("allnames"))) > STRIPE
+    in_company = F.filter(
+        spots, lambda spot, i: (spot["followers"] > 0) | (F.get(spots, i - 1)["followers"] > 0)
+    )
     reach_beyond = F.zeroifnull(F.get(spots, start + STRIPE - 1)["followers"])
-    stripes = (
-        _spots(with_names(articles).where(is_long), max_distance)
+    within_reach = F.slice(spots, F.col("index") + 2, one["followers"])
+    return (
+        _spots(with_names(articles), max_distance)
+        .select(F.explode(F.array(in_company)).alias("spots"))
         .select(spots, F.explode(F.sequence(F.lit(0), F.size(spots), F.lit(STRIPE))).alias("start"))
+        .where(start < F.size(spots))
         .select(F.slice(spots, start + 1, STRIPE + reach_beyond).alias("spots"))
         .repartition(int(articles.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    )
-    within_reach = F.slice(spots, F.col("index") + 2, one["followers"])
-    return (
-        _spots(with_names(articles).where(~is_long), max_distance)
-        .union(stripes)
         .select(spots, F.posexplode(F.slice(spots, 1, STRIPE)).alias("index", "one"))
         .select(one, F.explode(within_reach).alias("other"))
         .where(one["name"] != other["name"])
