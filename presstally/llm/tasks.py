@@ -30,9 +30,14 @@ def map_batches(
 ) -> DataFrame:
     """Turn each Arrow batch of ``rows`` into any number of batches of ``schema``."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(
-        lambda batches: (result for batch in batches for result in convert(batch)), schema
-    )
+
+    def convert_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from convert(batch)
+            # Workers outlive their tasks, and would otherwise hold on to their peak memory.
+            pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(convert_all, schema)
 
 
 def map_tiles(
