@@ -82,18 +82,21 @@ def embedding_groups(
     usable = is_finite("embedding") & F.exists("embedding", lambda x: x != 0)
     vec_id = F.col("vec_id").cast("long").alias("vec_id")
     rows = embeddings.where(usable).select(vec_id, F.col("embedding").alias("vector"))
+    # Rows find their node again by 96 bits of hash, which spares shuffling the vectors for it.
+    hashes = {"draw": F.xxhash64("vector"), "check": F.hash("vector")}
     folder = new_folder(spark, "embedding-groups")
     with scratch(spark):
         nodes = materialize(
             rows.groupBy("vector")
             .agg(F.min("vec_id").alias("least"), F.count("*").alias("copies"))
-            .withColumn("draw", F.xxhash64("vector"))
+            .withColumns(hashes)
             .withColumn("node", F.monotonically_increasing_id())
         )
         degrees, links, recall = _link_nodes(nodes, threshold, settings)
-        labels = label_groups(nodes.select("node", "least"), links).join(degrees, "node", "left")
-        groups = materialize(nodes.select("node", "vector", "copies").join(labels, "node"))
-        linked = join_lookup(rows, groups, ["vector"], counted_by="copies").select(
+        labels = label_groups(nodes.drop("vector"), links)
+        groups = materialize(labels.join(degrees, "node", "left"))
+        hashed = rows.withColumns(hashes).drop("vector")
+        linked = join_lookup(hashed, groups, [*hashes], counted_by="copies").select(
             "vec_id",
             (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
             F.col("group_least").alias("component_id"),
