@@ -37,12 +37,15 @@ class PieceIndex:
         self.unknown_id, self.unknown_score = unknown_id, unknown_score
         self.byte_ids = None if byte_ids is None else np.array(byte_ids, np.int32)
         self.adjacent = np.zeros((256, 256), bool)
-        # A prefix's number is its place in this order, which is also the order of its key.
         prefixes = {piece[:size] for piece in pieces for size in range(len(piece) + 1)} | {b""}
         number = {text: at for at, text in enumerate(sorted(prefixes, key=lambda p: (len(p), p)))}
-        keys = [number[text[:-1]] << 8 | text[-1] if text else -1 for text in number]
-        self._keys = np.array([*keys, len(keys) << 8])
-        self.ids, self.scores = np.full(len(keys), -1, np.int32), np.zeros(len(keys))
+        # A step in the trie is a prefix's number and the next byte, and sets one bit. Prefixes are
+        # numbered in the order of the steps to them, so counting bits tells where a step leads.
+        steps = np.zeros(len(number) << 8, bool)
+        steps[[number[text[:-1]] << 8 | text[-1] for text in number if text]] = True
+        self._step_bits = np.packbits(steps, bitorder="little").view("<i8")
+        self._steps_before = offsets_of(_bits_set(self._step_bits))
+        self.ids, self.scores = np.full(len(number), -1, np.int32), np.zeros(len(number))
         for piece, (piece_id, score) in pieces.items():
             self.ids[number[piece]], self.scores[number[piece]] = piece_id, score
         for text in prefixes:
@@ -53,13 +56,14 @@ class PieceIndex:
         """``(start, end, id, score)`` arrays of the pieces at ``starts`` that end by ``limits``."""
         ends, prefixes = starts, np.zeros(len(starts), np.int64)
         while len(starts):
-            keys = prefixes << 8 | data[ends]
-            prefixes, ends = self._keys.searchsorted(keys), ends + 1
-            known = np.flatnonzero(self._keys[prefixes] == keys)
-            whole = known[self.ids[prefixes[known]] >= 0]
+            steps, ends = prefixes << 8 | data.take(ends), ends + 1
+            up_to_step = self._step_bits.take(steps >> 6) << (~steps & 63)
+            prefixes = self._steps_before.take(steps >> 6) + _bits_set(up_to_step)
+            known = up_to_step < 0
+            whole = np.flatnonzero(known & (self.ids.take(prefixes) >= 0))
             pieces = prefixes[whole]
             yield starts[whole], ends[whole], self.ids[pieces], self.scores[pieces]
-            going = known[ends[known] < limits[known]]
+            going = np.flatnonzero(known & (ends < limits))
             starts, ends, limits, prefixes = (a[going] for a in (starts, ends, limits, prefixes))
 
 
@@ -110,8 +114,8 @@ class Lattice:
         order = np.argsort(depth.astype(np.min_scalar_type(depth.max())), kind="stable")
         for low, high in pairwise(np.unique(offsets_of(np.bincount(depth))).tolist()):
             level = order[low:high]
-            np.maximum.at(best, end[level], best[source[level]] + score[level])
-        self.loss = best[end] - (best[source] + score)
+            np.maximum.at(best, end.take(level), best.take(source.take(level)) + score.take(level))
+        self.loss = best.take(end) - (best.take(source) + score)
         self.scores = best[self.bounds[1:]]
 
         lossless = np.flatnonzero(self.loss == 0)
@@ -194,6 +198,10 @@ def best_segmentations(
         ]
 
 
+def _bits_set(words: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(words.view(np.uint64))
+
+
 def _starts_character(data: np.ndarray) -> np.ndarray:
     return data & 0xC0 != 0x80
 
