@@ -22,6 +22,7 @@ from presstally.llm.tokenizing import token_pieces, tokenizer_file
 from presstally.llm.top_k import top_inner_products
 from presstally.llm.warc_reader import list_records, read_records, resolve_revisits
 from presstally.llm.warc_writer import write_packages
+from presstally.operators.joins import fits_broadcast
 from presstally.workspace import materialize, new_folder, scratch
 
 QUALITY_THRESHOLD = 0.3
@@ -122,6 +123,15 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, Qualit
     return measured, fit_quality_model(measured, labels.where(~_held_out()))
 
 
+def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """The model of :func:`learn_quality`. If labels are few, only their texts are measured."""
+    labelled = labels.select("doc_id")
+    if fits_broadcast(labelled):
+        docs = docs.join(F.broadcast(labelled), "doc_id", "left_semi")
+    with scratch(docs.sparkSession):
+        return learn_quality(docs, labels)[1]
+
+
 def pack_documents(docs: DataFrame) -> DataFrame:
     """The packing list of ``docs``: each piece's place, with a checksum in place of its ids."""
     pieces = token_pieces(
