@@ -21,8 +21,7 @@ from presstally.workspace import materialize, new_folder, scratch
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the folder's labels rejects."""
-    with scratch(spark):
-        _, model = queries.learn_quality(docs, queries.read_table(spark, sf_dir, "labels"))
+    model = queries.quality_model(docs, queries.read_table(spark, sf_dir, "labels"))
     return keep_good_documents(docs, model, queries.QUALITY_THRESHOLD)
 
 
