@@ -18,6 +18,9 @@ _BUILD_PASSES = 2
 # Added to every distance, so that vectors too close to tell apart do not prune one another.
 _LEAST_DISTANCE = 1e-6
 
+# The lowest bit of an entry in a walk's list.
+_VISITED = 1
+
 
 class ShardGraph:
     """A flat directed graph over the vectors of a shard, entered at a few medoids."""
@@ -51,31 +54,30 @@ class ShardGraph:
         A walk starts at the medoids and at the query's own node, if that is not the padding. It
         goes on to the closest node that it has seen until it has visited the ``beam`` closest.
         """
-        count = len(queries)
+        count, padding = len(queries), _entries(np.float32(np.inf), self.size) | _VISITED
         seen = np.zeros((count, self.size + 1), bool)
         seen[:, self.size] = True
-        nodes = np.full((count, beam), self.size)
-        closeness = np.full((count, beam), -np.inf, np.float32)
-        pending = closeness.copy()
+        queries = np.asarray(queries, np.float32)[:, :, None]
         walking, fresh = np.arange(count), self._starts(own_nodes)
-        way, way_closeness = [], []
+        best, way = np.full((count, beam), padding), []
         while len(walking):
-            found = (self._vectors[fresh] @ queries[walking, :, None])[:, :, 0]
-            found[seen[walking[:, None], fresh]] = -np.inf
-            seen[walking[:, None], fresh] = True
-            rows = np.arange(len(walking))[:, None]
-            best = np.argpartition(np.hstack([closeness[walking], found]), -beam)[:, -beam:]
-            for state, added in ((nodes, fresh), (closeness, found), (pending, found)):
-                state[walking] = np.hstack([state[walking], added])[rows, best]
-            walking = walking[np.isfinite(pending[walking].max(axis=1))]
-            chosen = pending[walking].argmax(axis=1)
-            way.append(np.full(count, self.size))
-            way_closeness.append(np.full(count, -np.inf, np.float32))
-            way[-1][walking] = nodes[walking, chosen]
-            way_closeness[-1][walking] = pending[walking, chosen]
-            pending[walking, chosen] = -np.inf
-            fresh = self.edges[way[-1][walking]]
-        return np.column_stack(way), np.column_stack(way_closeness)
+            cells = fresh + walking[:, None] * (self.size + 1)
+            found = _entries(_distance((self._vectors.take(fresh, 0) @ queries)[:, :, 0]), fresh)
+            best = np.hstack([best, np.where(seen.take(cells), padding, found)])
+            best.sort()
+            seen.put(cells, True)
+            best = best[:, :beam]
+            rows, chosen = np.arange(len(best)), (best & _VISITED).argmin(axis=1)
+            onward = best[rows, chosen]
+            best[rows, chosen] |= _VISITED
+            if not (going := (onward & _VISITED) == 0).all():
+                walking, queries = walking[going], queries[going]
+                best, onward = best[going], onward[going]
+            way.append(np.full(count, padding))
+            way[-1][walking] = onward
+            fresh = self.edges.take(_node_of(onward), 0)
+        visited = np.column_stack(way)
+        return _node_of(visited), 1 - _distance_of(visited)
 
     def expand_range(self, queries: np.ndarray, hits: np.ndarray, floor: float) -> np.ndarray:
         """Grow ``hits`` along edges, either way, for as long as nodes are in range of a query.
@@ -109,10 +111,9 @@ class ShardGraph:
         A candidate is skipped if a chosen one is ``alpha`` times closer to it than the node is.
         With ``only_if_full``, a node that has room for all its candidates keeps them all.
         """
-        candidates = np.sort(np.hstack([offered, self.edges[nodes]]))
-        unusable = (candidates == self.size) | (candidates == nodes[:, None])
-        unusable[:, 1:] |= candidates[:, 1:] == candidates[:, :-1]
-        vectors = self._vectors[candidates]
+        candidates = self._others(nodes, np.hstack([offered, self.edges[nodes]]))
+        unusable = candidates == self.size
+        vectors = self._vectors.take(candidates, 0)
         distance = _distance((vectors @ self._vectors[nodes, :, None])[:, :, 0])
         distance[unusable] = np.inf
         rows, degree = np.arange(len(nodes)), self.edges.shape[1]
@@ -124,6 +125,12 @@ class ShardGraph:
             detour = _distance((vectors @ vectors[rows, closest, :, None])[:, :, 0])
             distance[choosy & (alpha * detour < distance)] = distance[rows, closest] = np.inf
 
+    def _others(self, nodes: np.ndarray, lists: np.ndarray) -> np.ndarray:
+        """Each node's list without repeats or the node itself, and with no needless padding."""
+        lists = np.sort(np.where(lists == nodes[:, None], self.size, lists))
+        lists[:, 1:][lists[:, 1:] == lists[:, :-1]] = self.size
+        return np.sort(lists)[:, : (lists < self.size).sum(axis=1).max(initial=1)]
+
     def _sources(self, width: int) -> np.ndarray:
         """For each node, the ``width`` closest of the nodes that have an edge to it."""
         closeness = np.concatenate(
@@ -139,3 +146,16 @@ class ShardGraph:
 
 def _distance(closeness: np.ndarray) -> np.ndarray:
     return np.maximum(1 - closeness, 0) + _LEAST_DISTANCE
+
+
+def _entries(distance: np.ndarray, nodes: np.ndarray | int) -> np.ndarray:
+    """Single-precision distances and their nodes as one integer each, which sorts closest first."""
+    return distance.view(np.int32).astype(np.int64) << 32 | nodes << 1
+
+
+def _node_of(entries: np.ndarray) -> np.ndarray:
+    return (entries & 0xFFFF_FFFF) >> 1
+
+
+def _distance_of(entries: np.ndarray) -> np.ndarray:
+    return (entries >> 32).astype(np.int32).view(np.float32)
