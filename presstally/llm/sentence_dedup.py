@@ -15,9 +15,10 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_128_digest, xxh32_intdigest
 
 from presstally.llm.documents import KEY, beside_decisions, document_key, unpack
 from presstally.llm.tasks import map_batches, offsets_of, slices, text_bytes
@@ -32,6 +33,11 @@ _SENTENCE_END = re.compile(r"""(?:[.!?]["')\]]*\s|\n|。|！|？)\s*""".encode()
 _RUN_ON_WORDS = 30
 _CLAUSE_END = re.compile(rb"[,;:]\s+")
 
+# A clause that still runs on, as in a transcript, is cut at least once in this many words. All
+# copies of a passage of 50 words then share pieces of over 30 words, whatever surrounds them.
+_PIECE_WORDS = 10
+_WORD = re.compile(rb"\s*\S+\s*")
+
 # Together 96 bits of a span's hash, which keeps even trillions of spans apart.
 _SPAN_KEY = ("span_high", "span_low")
 _DIGEST = np.dtype([("span_high", "<i8"), ("span_low", "<i4"), ("unused", "<i4")])
@@ -83,8 +89,9 @@ def remove_repeated_spans(
     how many sentences each lost. "Before" is under a smaller id, or earlier in the same text;
     null ids come last, and different texts under one id are ordered by their hashes. Rows equal
     in id and text are one document and get the same result. Runs are compared word by word,
-    whatever white space parts them. A null text stays null, a text without repeats stays the same
-    to the byte, and a text of repeats alone becomes empty.
+    whatever white space parts them. Text without punctuation is cut into pieces of a few words,
+    which count as sentences. A null text stays null, a text without repeats stays the same to the
+    byte, and a text of repeats alone becomes empty.
     """
     spark = docs.sparkSession
     folder = new_folder(spark, "repeats")
@@ -124,13 +131,32 @@ def split_sentences(text: bytes) -> list[bytes]:
     """The sentences of ``text``, each with the white space after it; they add up to the text."""
     sentences = []
     for sentence in _split_after(_SENTENCE_END, text):
-        if len(sentence) > 2 * _RUN_ON_WORDS and len(sentence.split()) > _RUN_ON_WORDS:
-            sentences += _split_after(_CLAUSE_END, sentence)
+        if _runs_on(sentence):
+            for clause in _split_after(_CLAUSE_END, sentence):
+                sentences += _split_by_content(clause) if _runs_on(clause) else [clause]
         else:
             sentences.append(sentence)
     return sentences
 
 
+def _runs_on(text: bytes) -> bool:
+    return len(text) > 2 * _RUN_ON_WORDS and len(text.split()) > _RUN_ON_WORDS
+
+
+def _split_by_content(clause: bytes) -> list[bytes]:
+    """Cut after the word with the least hash in every window (Schleimer et al., SIGMOD 2003).
+
+    The cuts depend only on the words nearby. None parts two equal words: a stutter is no passage.
+    """
+    words = clause.split()
+    hashes = np.fromiter(map(xxh32_intdigest, words), np.uint32, len(words))
+    least = sliding_window_view(hashes, _PIECE_WORDS).argmin(axis=1)
+    ends = np.unique(least + np.arange(len(least)) + 1).tolist()
+    cuts = [end for end in ends if end < len(words) and words[end - 1] != words[end]]
+    spaced = _WORD.findall(clause)
+    return [b"".join(spaced[start:end]) for start, end in pairwise([0, *cuts, len(words)])]
+
+
 def _split_after(ending: re.Pattern, text: bytes) -> list[bytes]:
     lead = len(text) - len(text.lstrip())
     bounds = [0, *(match.end() for match in ending.finditer(text, lead))]

@@ -73,6 +73,27 @@ def test_a_passage_inside_a_run_on_sentence_is_found(spark):
     ]
 
 
+def test_fifty_shared_words_are_found_in_texts_without_punctuation(spark):
+    draws = random.Random(6)
+
+    def babble(words: int) -> str:
+        return sentence(draws, words)[:-1].lower()
+
+    passages = [babble(50) for _ in range(60)]
+    parts = [(babble(draws.randint(1, 40)), passage, babble(25)) for passage in 2 * passages]
+    texts = [" ".join(each) for each in parts]
+    found = rows_of(remove_repeated_spans(table(spark, enumerate(texts))))
+    assert found[:60] == [(doc_id, texts[doc_id], 0) for doc_id in range(60)]
+    for doc_id, text, _ in found[60:]:
+        before, _, after = parts[doc_id]
+        assert text.startswith(before) and text.endswith(after)
+        assert len(texts[doc_id].split()) - len(text.split()) > 30
+
+
+def test_a_stutter_is_one_sentence():
+    assert split_sentences(b"la " * 500) == [b"la " * 500]
+
+
 def test_garbled_text_and_empty_tables_pass_through(spark):
     # Made-up bytes that are no UTF-8.
     garbled = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(b"a\xff. b").alias("text"))
@@ -90,3 +111,9 @@ def test_sentences_end_at_marks_before_space_and_at_line_feeds():
 @given(st.text("ab .!\n。\"", max_size=30))
 def test_sentences_add_up_to_their_text(text):
     assert b"".join(split_sentences(text.encode())).decode() == text
+
+
+@given(st.lists(st.sampled_from(["a ", "b\t", "cd  ", " é ", "e"]), min_size=50, max_size=120))
+def test_pieces_of_unpunctuated_text_add_up_to_it(words):
+    text = "".join(words).encode()
+    assert b"".join(split_sentences(text)) == text
