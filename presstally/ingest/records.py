@@ -15,6 +15,9 @@ from presstally.sources.segments import strict_records
 from presstally.sources.versioned import VersionedTable
 from presstally.workspace import materialize
 
+# Ids that begin with no date are dealt over this many parts. Stored tables depend on the number.
+UNDATED_PARTS = 64
+
 
 def record_table(
     spark: SparkSession, path: str, schema: StructType | str = ARTICLE_SCHEMA
@@ -22,9 +25,11 @@ def record_table(
     """A table with one row per record id, divided by the date with which the id begins.
 
     Unlike ``pubdate``, that date cannot change when a record is revised. A delivery therefore
-    finds all its earlier versions in a few parts, however old the table grows.
+    finds all its earlier versions in a few parts, however old the table grows. Ids without a date
+    are divided by hash, so that a stray one does not open or rewrite all the others.
     """
-    return VersionedTable(spark, path, schema, day_folder(day_key(F.col(RECORD_ID))))
+    by_hash = F.format_string("undated-%d", F.pmod(F.xxhash64(RECORD_ID), UNDATED_PARTS))
+    return VersionedTable(spark, path, schema, day_folder(day_key(F.col(RECORD_ID)), by_hash))
 
 
 def start_from_archive(table: VersionedTable, articles: DataFrame) -> None:

@@ -50,15 +50,15 @@ def write_folders(
     return spark.read.load(path, file_format, rows.schema).select(*rows.columns)
 
 
-def day_folder(day: Column) -> Column:
+def day_folder(day: Column, otherwise: Column | str = "undated") -> Column:
     """The folder of a text day key.
 
     Day keys are unchecked text. Those that do not look like a date of this century or the last
-    share one folder, so that bad data can neither make countless folders nor put odd characters
-    into a path.
+    go to the folder ``otherwise``, so that bad data can neither make countless folders nor put odd
+    characters into a path.
     """
     looks_like_date = day.rlike(r"\A(19|20)[0-9]{2}(0[1-9]|1[0-2])[0-3][0-9]\z")
-    return F.when(looks_like_date, day).otherwise("undated")
+    return F.when(looks_like_date, day).otherwise(otherwise)
 
 
 def write_day_table(rows: DataFrame, path: str, rerun: Rerun) -> DataFrame:

@@ -86,6 +86,18 @@ def test_a_merge_survives_a_stop_and_can_be_repeated(spark, tmp_path):
     assert rows_of(reopen().read()) == merged
 
 
+def test_merging_an_id_without_a_date_leaves_the_others_in_their_files(spark, tmp_path):
+    stored = records.record_table(spark, str(tmp_path))
+    strays = [article("Old", gkgrecordid=f"stray-{number}") for number in range(12)]
+    records.start_from_archive(stored, archive(spark, strays))
+    files = set(stored.read().inputFiles())
+
+    lines = downloads(spark, {"a.gkg.csv": [segment_line(gkgrecordid="stray-7")]})
+    assert rows_of(records.merge_lines(stored, lines)) == [("stray-7", "replaced")]
+    assert rows_of(stored.read(), "allnames") == [("A,1",)] + 11 * [("Old,0",)]
+    assert len(files) > 8 and len(files - set(stored.read().inputFiles())) == 1
+
+
 def test_weekly_loads_resume_after_a_stop_and_count_once(spark, tmp_path):
     def reopen():
         return counts.weekly_count_table(spark, str(tmp_path))
