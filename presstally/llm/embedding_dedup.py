@@ -5,6 +5,7 @@
 3. Each node searches its own and the next closest shards: greedily from their medoids, and then
    outwards for as long as it finds nodes in range. Hits are verified in double precision.
 4. Recall is audited against brute force for a sample; if it falls short, the search is widened.
+   Nodes with few neighbours are judged apart from those with many, which could hide their losses.
 
 A large shard is split by hash into parts, all of which are searched. Tasks return link counts and
 a spanning forest, never the pairs. The links inside a tight crowd of near copies are counted
@@ -17,12 +18,13 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from presstally.llm.links import Forest, label_groups
@@ -39,6 +41,9 @@ _TILE = (*_PART, "lane")
 _SEARCH_BATCH = 512
 _RANGE_BATCH = 32
 
+# Audited nodes fall into bands by powers of this many neighbours. Those of band 0 are "sparse".
+_BAND_BASE = 8
+
 # Walks use single precision, so they count as in range what is this much short of the threshold.
 _ROUNDING = 1e-4
 
@@ -59,9 +64,12 @@ class GraphSettings:
     beam: int = 24
     alpha: float = 1.2
     sample_values: int = 1 << 22
-    """The most vector components that are sampled to fit the centres, or for the audit."""
+    """The most vector components that are sampled to fit the centres, or audited at a time."""
     audit_rows: int = 2_000
+    """The nodes that are audited at first."""
     min_recall: float = 0.95
+    audit_sparse_rows: int = 400
+    """The audit grows until it holds this many linked nodes with few neighbours, or all of them."""
 
 
 def embedding_groups(
@@ -122,16 +130,15 @@ def _link_nodes(
     router = spark.sparkContext.broadcast(
         Router.fit(_Points(sample, width).unit, shards, settings.max_centres, threshold)
     )
-    audited = sample.slice(0, settings.audit_rows)
-    true_links = _count_by_brute_force(nodes, _Points(audited, width), threshold)
 
     routed, divisions = _route(nodes, router, settings)
+    true_links = _audit(routed, total, width, threshold, settings)
     adjacency = _united_adjacency(routed, divisions, width, settings)
     while True:
         searched = _search(routed, divisions, adjacency, width, threshold, settings.beam)
         found = materialize(searched.union(_links_within_crowds(routed)))
         degrees = materialize(found.groupBy("node").agg(F.sum("links").alias("links")))
-        recall = _recall(degrees, true_links)
+        recall = _recall(degrees, true_links, _links_within_crowds(routed))
         probes_all = settings.probes >= router.value.shards
         exhausted = probes_all and settings.beam >= 2 * settings.shard_rows
         if recall >= settings.min_recall or exhausted:
@@ -143,11 +150,16 @@ def _link_nodes(
 
 def _sample(nodes: DataFrame, total: int, size: int) -> pa.Table:
     """At most ``size`` nodes, drawn by hash and in its order."""
-    share = (F.col("draw").cast("double") + 2.0**63) / 2.0**64
+    share = _share(F.col("draw"))
     drawn = nodes.where(share * total <= 1.1 * size + 30).orderBy("draw").limit(size)
     return drawn.select("node", "draw", "copies", "vector").toArrow()
 
 
+def _share(draw: Column) -> Column:
+    """A 64-bit hash as a number from 0 to 1."""
+    return (draw.cast("double") + 2.0**63) / 2.0**64
+
+
 def _route(
     nodes: DataFrame, router: Broadcast, settings: GraphSettings
 ) -> tuple[DataFrame, DataFrame]:
@@ -231,25 +243,59 @@ def _links_within_crowds(routed: DataFrame) -> DataFrame:
     members = routed.where(F.col("crowd") != NO_CROWD)
     crowds = members.groupBy("crowd").agg(F.sum("copies"), F.min("node"))
     return members.join(F.broadcast(crowds.toDF("crowd", "rows", "head")), "crowd").select(
-        "node", F.col("rows") - F.col("copies"), "head"
+        "node", (F.col("rows") - F.col("copies")).alias("links"), "head"
     )
 
 
-def _count_by_brute_force(nodes: DataFrame, audited: _Points, threshold: float) -> DataFrame:
-    """Stored ``(node, true_links)`` for those of the audited nodes that have any."""
-    shared = nodes.sparkSession.sparkContext.broadcast(audited)
-    counts = map_batches(nodes, partial(_audit_batch, shared, threshold), "node long, links long")
-    return materialize(counts.groupBy("node").agg(F.sum("links").alias("true_links")))
+def _audit(
+    routed: DataFrame, total: int, width: int, threshold: float, settings: GraphSettings
+) -> DataFrame:
+    """Stored ``(node, true_links, neighbours)`` for the linked nodes of a large enough sample."""
+    # Hashed anew, as the nodes that the centres were fitted to are easier to find than others.
+    place = _share(F.xxhash64("draw")) * total
+    wanted = (place < settings.audit_rows) | (F.col("crowd") == NO_CROWD)
+    nodes = routed.drop("crowd", "probes", "shards")
+    start, true_links = 0, None
+    while True:
+        end = start + max(1, min(max(start, settings.audit_rows), settings.sample_values // width))
+        drawn = routed.where(wanted & (place >= start) & (place < end))
+        audited = routed.sparkSession.sparkContext.broadcast(_Points(drawn.toArrow(), width))
+        counted = _count_by_brute_force(nodes, audited, threshold)
+        true_links = materialize(counted if true_links is None else true_links.union(counted))
+        audited.destroy()
+        sparse = true_links.where(F.col("neighbours") < _BAND_BASE).count()
+        if end > total or (end >= settings.audit_rows and sparse >= settings.audit_sparse_rows):
+            return true_links
+        start = end
+
+
+def _count_by_brute_force(nodes: DataFrame, audited: Broadcast, threshold: float) -> DataFrame:
+    """The rows (``true_links``) and nodes (``neighbours``) linked to each audited node, if any."""
+    count = partial(_audit_batch, audited, threshold)
+    return (
+        map_batches(nodes, count, "node long, links long, neighbours long")
+        .groupBy("node")
+        .agg(F.sum("links").alias("true_links"), F.sum("neighbours").alias("neighbours"))
+    )
+
 
+def _recall(degrees: DataFrame, true_links: DataFrame, within_crowds: DataFrame) -> float:
+    """The share of the audited links found in the worst band: of all, or per node on average.
 
-def _recall(degrees: DataFrame, true_links: DataFrame) -> float:
-    """The share of the audited links found: of all, or per node on average, whichever is less."""
-    nodes, links = true_links.agg(F.count("*"), F.sum("true_links")).first()
-    if not nodes:
-        return 1.0
-    found = degrees.join(F.broadcast(true_links), "node")
-    shares = F.least(F.sum("links") / links, F.sum(F.col("links") / F.col("true_links")) / nodes)
-    return found.agg(shares).first()[0] or 0.0
+    Links within crowds are never searched for, so they count on neither side.
+    """
+    given = F.zeroifnull("given")
+    sought = (
+        true_links.join(degrees, "node", "left")
+        .join(within_crowds.select("node", F.col("links").alias("given")), "node", "left")
+        .withColumns({"found": F.zeroifnull("links") - given, "due": F.col("true_links") - given})
+        .where("due > 0")
+    )
+    share = F.least(F.sum("found") / F.sum("due"), F.avg(F.col("found") / F.col("due")))
+    bands = sought.groupBy(F.floor(F.log(float(_BAND_BASE), "neighbours")))
+    worst = bands.agg(share.alias("share")).agg(F.min("share")).first()[0]
+    # Without a band, every node outside the crowds was audited and none has a link to miss.
+    return 1.0 if worst is None else worst
 
 
 class _Points:
@@ -279,12 +325,16 @@ def _audit_batch(
     audited: Broadcast, threshold: float, batch: pa.RecordBatch
 ) -> Iterator[pa.RecordBatch]:
     sample = audited.value
-    points, links = _Points(batch, sample.exact.shape[1]), np.zeros(len(sample.node), np.int64)
-    for start in range(0, len(batch), _SEARCH_BATCH):
-        some = slice(start, start + _SEARCH_BATCH)
-        close = sample.cosines(slice(None), points, some) >= threshold
-        links += (close & (sample.node[:, None] != points.node[some])) @ points.copies[some]
-    yield pa.record_batch({"node": sample.node[links > 0], "links": links[links > 0]})
+    points = _Points(batch, sample.exact.shape[1])
+    links, neighbours = np.zeros((2, len(sample.node)), np.int64)
+    for starts in product(range(0, len(links), _SEARCH_BATCH), range(0, len(batch), _SEARCH_BATCH)):
+        own, some = (slice(start, start + _SEARCH_BATCH) for start in starts)
+        close = sample.cosines(own, points, some) >= threshold
+        close &= sample.node[own, None] != points.node[some]
+        links[own] += close @ points.copies[some]
+        neighbours[own] += close.sum(axis=1)
+    counts = pa.record_batch({"node": sample.node, "links": links, "neighbours": neighbours})
+    yield counts.filter(links > 0)
 
 
 def _build_part(rows: pa.Table, width: int, settings: GraphSettings) -> pa.Table:

@@ -70,6 +70,23 @@ def test_the_audit_widens_a_search_that_misses_too_much(spark):
     assert found.sum() / true.sum() >= 0.95
 
 
+@pytest.mark.parametrize(
+    ("crowd_rows", "audit_rows"),
+    [(3_000, 2_000), (0, 4)],
+    ids=["beside a tight crowd", "missed by the first sample"],
+)
+def test_rare_pairs_get_their_own_recall(spark, crowd_rows, audit_rows):
+    draws = np.random.default_rng(6)
+    base = unit(draws.normal(size=(1_200, 32)))
+    partners = turned(draws, base[:40], 0.9, 0.92)
+    crowd = turned(draws, np.tile(base[-1], (crowd_rows, 1)), 0.999, 1)
+    embeddings = table(spark, enumerate(np.vstack([partners, base, crowd]).tolist()), VECTORS)
+    narrow = GraphSettings(shard_rows=150, overlap=1, probes=1, audit_rows=audit_rows)
+    paired = embedding_groups(embeddings, 0.9, narrow).where("vec_id < 80").collect()
+    recall = np.mean([(row.n_links, row.component_id) == (1, row.vec_id % 40) for row in paired])
+    assert recall >= paired[0].audited_recall >= 0.95
+
+
 def test_groups_larger_than_a_task_keep_all_their_links(spark, as_if_large):
     draws = np.random.default_rng(3)
     base = unit(draws.normal(size=(600, 48)))
