@@ -196,7 +196,7 @@ def _route(
 
 
 def _members(routed: DataFrame, divisions: DataFrame) -> DataFrame:
-    entries = routed.drop("probes").withColumn("shard", F.explode("shards"))
+    entries = routed.withColumn("shard", F.explode("shards"))
     placed = join_lookup(entries, divisions, ["shard", "crowd"])
     return placed.withColumn("part", one_of(F.col("parts"), "draw", "shard"))
 
@@ -206,7 +206,7 @@ def _united_adjacency(
 ) -> DataFrame:
     """Stored ``(node, neighbours)``, with up to ``overlap * degree`` neighbours."""
     lists = (
-        spread(_members(routed, divisions), *_PART)
+        spread(_members(routed.drop("probes"), divisions), *_PART)
         .groupBy(*_PART)
         .applyInArrow(
             lambda part: _build_part(part, width, settings), "node long, neighbours array<long>"
@@ -352,27 +352,41 @@ def _search_tile(
         return pa.table(dict.fromkeys(["node", "links", "head"], np.empty(0, np.int64)))
     members = members.sort_by("draw")
     asking, held = _Points(searchers, width), _Points(members, width)
-    shards = as_matrix(members["shards"], len(members["shards"][0]), np.int32)
-    tried = as_matrix(searchers["probes"], len(searchers["probes"][0]), np.int32)
-    tried[np.arange(tried.shape[1]) >= searchers["turn"].to_numpy()[:, None]] = -1
+    held_homes, held_probes, probes = (
+        as_matrix(lists, len(lists[0]), np.int32)
+        for lists in (members["shards"], members["probes"], searchers["probes"])
+    )
+    homes = probes[:, : held_homes.shape[1]]
+    tried = np.where(np.arange(probes.shape[1]) < searchers["turn"].to_numpy()[:, None], probes, -1)
 
     nodes, places = np.unique(np.concatenate([asking.node, held.node]), return_inverse=True)
     asking_at, held_at = np.split(places, [len(searchers)])
     links, forest = np.zeros(len(nodes), np.int64), Forest(len(nodes))
     for queries, hits in _in_range(searchers, asking, members, held, threshold - _ROUNDING, beam):
         linked = asking.cosines(queries, held, hits) >= threshold
-        # A pair counts once: from its earlier node, in the first shard where that meets the other.
-        own, other = asking.draw[queries, None], held.draw[hits]
-        linked &= (own < other) | ((own == other) & (asking.node[queries, None] < held.node[hits]))
-        for earlier in tried[queries].T:
-            for shard in shards[hits].T:
-                linked &= earlier[:, None] != shard
-        links[asking_at[queries]] += linked @ held.copies[hits]
-        links[held_at[hits]] += asking.copies[queries] @ linked
         left, right = asking_at[queries], held_at[hits]
         rows, columns = np.nonzero(linked & (forest.roots[left, None] != forest.roots[right]))
         forest.unite(left[rows], right[columns])
-    return pa.table({"node": nodes, "links": links, "head": nodes[forest.roots]}).filter(links > 0)
+
+        # A pair counts once, in the first shard where the counting node meets the other. That is
+        # its earlier node, or the later one if the earlier searches none of the later's shards.
+        own, other = asking.draw[queries, None], held.draw[hits]
+        earlier = (own < other) | ((own == other) & (asking.node[queries, None] < held.node[hits]))
+        linked &= earlier | ~_share_a_shard(homes[queries], held_probes[hits])
+        linked &= ~_share_a_shard(tried[queries], held_homes[hits])
+        links[left] += linked @ held.copies[hits]
+        links[right] += asking.copies[queries] @ linked
+    heads = nodes[forest.roots]
+    found = pa.table({"node": nodes, "links": links, "head": heads})
+    return found.filter((links > 0) | (heads != nodes))
+
+
+def _share_a_shard(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Whether each list of shards in ``left`` has one in common with each in ``right``."""
+    shared = np.zeros((len(left), len(right)), bool)
+    for one, other in product(left.T, right.T):
+        shared |= one[:, None] == other
+    return shared
 
 
 def _in_range(

@@ -1,10 +1,11 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from presstally.llm import queries
-from presstally.llm.embedding_dedup import GraphSettings, embedding_groups
+from presstally.llm.embedding_dedup import GraphSettings, _search_tile, embedding_groups
 from presstally.llm.pruned_graph import ShardGraph
 from presstally.llm.vector_routing import NO_CROWD, Router
 from tests.llm.helpers import least_reachable, rows_of, sort_rows, table
@@ -87,6 +88,25 @@ def test_rare_pairs_get_their_own_recall(spark, crowd_rows, audit_rows):
     assert recall >= paired[0].audited_recall >= 0.95
 
 
+@pytest.mark.parametrize(
+    ("earlier_probes", "counted_by"),
+    [([0, 2], 2), ([0, 1], 1)],
+    ids=["only the later node finds it", "both nodes find it"],
+)
+def test_a_pair_is_joined_from_either_end_and_counted_once(earlier_probes, counted_by):
+    def node(number: int, probes: list[int]) -> pa.Table:
+        point = {"node": number, "draw": number, "copies": 10 * number, "vector": [9.0, number]}
+        route = {"probes": probes, "shards": probes[:1], "turn": 1, "neighbours": [number]}
+        return pa.Table.from_pylist([point | route])
+
+    nodes = {1: node(1, earlier_probes), 2: node(2, [1, 0])}
+    for asking in {2, counted_by}:
+        rows = _search_tile(nodes[asking], nodes[3 - asking], 2, 0.9, 4).to_pylist()
+        assert (2, 1) in [(row["node"], row["head"]) for row in rows]
+        links = {row["node"]: row["links"] for row in rows if row["links"]}
+        assert links == ({1: 20, 2: 10} if asking == counted_by else {})
+
+
 def test_groups_larger_than_a_task_keep_all_their_links(spark, as_if_large):
     draws = np.random.default_rng(3)
     base = unit(draws.normal(size=(600, 48)))
