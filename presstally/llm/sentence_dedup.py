@@ -11,7 +11,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -51,11 +51,15 @@ class SpanRule:
 
     It needs ``sentences`` sentences and ``words`` words, so that "Yes. No. Maybe." may recur. Long
     sentences need less company: ``long_words`` words suffice in any number of sentences.
+
+    A run with enough sentences but too few words must recur along with words around it, which make
+    it up to ``long_words``. It is always found where it lies in a repeat of ``passage_words``.
     """
 
     sentences: int = 3
     words: int = 20
     long_words: int = 30
+    passage_words: int = 50
 
     def __post_init__(self) -> None:
         if self.sentences < 1 or self.long_words < 1:
@@ -73,6 +77,20 @@ class SpanRule:
         inside = (firsts >= 0) & (ends <= size)
         return np.divmod(np.unique((firsts * (size + 1) + ends)[inside]), size + 1)
 
+    def windows(self, word_counts: list[int]) -> Iterator[tuple[int, int, int]]:
+        """The stretches of ``long_words`` words by which runs with too few words are compared.
+
+        Each is the run's first sentence, the stretch's first word, and its words ahead of the run.
+        They lie just close enough for any ``passage_words`` words around the run to hold one.
+        """
+        before = [0, *accumulate(word_counts)]
+        step = max(1, self.passage_words - self.long_words + 1)
+        for first, (start, end) in enumerate(zip(before, before[self.sentences :])):
+            if end - start < self.words and (lacking := self.long_words - (end - start)) > 0:
+                for lead in (*range(0, lacking, step), lacking):
+                    if 0 <= start - lead <= before[-1] - self.long_words:
+                        yield first, start - lead, lead
+
     def _ends(self, word_counts: list[int]) -> np.ndarray:
         before = offsets_of(word_counts)
         enough = before.searchsorted(before[:-1] + self.words)
@@ -180,10 +198,21 @@ def _hash_batch(rule: SpanRule, batch: pa.RecordBatch) -> Iterator[pa.RecordBatc
 
 def _hash_text(text: bytes, rule: SpanRule) -> tuple[bytes, np.ndarray, np.ndarray]:
     sentences = [b" ".join(sentence.split()) + b" " for sentence in split_sentences(text)]
-    firsts, ends = rule.spans([sentence.count(b" ") for sentence in sentences])
+    word_counts = [sentence.count(b" ") for sentence in sentences]
+    firsts, ends = rule.spans(word_counts)
     plain, starts = b"".join(sentences), offsets_of([len(each) for each in sentences])
     ranges = zip(starts[firsts].tolist(), starts[ends].tolist())
-    return b"".join([xxh3_128_digest(plain[start:end]) for start, end in ranges]), firsts, ends
+    digests = [xxh3_128_digest(plain[start:end]) for start, end in ranges]
+    if windows := list(rule.windows(word_counts)):
+        words = plain.split(b" ")
+        # Seeded by the run's place, or two runs in one stretch would pass for copies of each other.
+        digests += [
+            xxh3_128_digest(b" ".join(words[start : start + rule.long_words]), seed=lead + 1)
+            for _, start, lead in windows
+        ]
+        short = np.array([first for first, _, _ in windows])
+        firsts, ends = np.append(firsts, short), np.append(ends, short + rule.sentences)
+    return b"".join(digests), firsts, ends
 
 
 def _cut_texts(texts: pa.Array, cuts: pa.Array) -> pa.Array:

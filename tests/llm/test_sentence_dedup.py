@@ -90,6 +90,37 @@ def test_fifty_shared_words_are_found_in_texts_without_punctuation(spark):
         assert len(texts[doc_id].split()) - len(text.split()) > 30
 
 
+def test_short_sentences_go_only_inside_a_long_repeat(spark):
+    draws = random.Random(7)
+
+    def words(count: int) -> list[str]:
+        return sentence(draws, count)[:-1].lower().split()
+
+    def copies(sizes: tuple[int, ...], lead: int, total: int) -> list[tuple[str, str, int]]:
+        """Two texts that share ``total`` words, each with its result and the sentences it loses."""
+        core = [sentence(draws, size) for size in sizes]
+        before, after = words(lead), words(total - sum(sizes) - lead)
+        cases = []
+        for is_cut in (False, total >= 50):
+            head, tail = (" ".join(each) + "." for each in (words(1) + before, after + words(1)))
+            text = " ".join([head, *core, tail])
+            cases.append((text, f"{head} {tail}", len(core)) if is_cut else (text, text, 0))
+        return cases
+
+    cases = [
+        case
+        for sizes in [(5, 5, 5, 4), (6, 6, 7), (1, 1, 1), (1, 2, 1, 2, 1)]
+        for total in (29, 50)
+        for lead in range(30)
+        if 0 <= total - sum(sizes) - lead < 30
+        for case in copies(sizes, lead, total)
+    ]
+    docs = table(spark, enumerate(text for text, _, _ in cases))
+    assert rows_of(remove_repeated_spans(docs)) == [
+        (doc_id, *result) for doc_id, (_, *result) in enumerate(cases)
+    ]
+
+
 def test_a_stutter_is_one_sentence():
     assert split_sentences(b"la " * 500) == [b"la " * 500]
 
