@@ -158,7 +158,10 @@ def _into_cells(segments: DataFrame, bits: int) -> DataFrame:
         "variant", F.col("value").bitwiseOR(F.col("wildcard"))
     )
     with_one = variants.where("value = variant").drop("value").withColumnRenamed("size", "other")
-    neighbours = variants.where("value != variant").join(with_one, ["scope", "wildcard", "variant"])
+    # Spark would size the variants by the file of their buckets, a hundredth, and broadcast them.
+    neighbours = variants.where("value != variant").join(
+        with_one.hint("merge"), ["scope", "wildcard", "variant"]
+    )
     pair_cells = neighbours.select(
         "scope",
         F.explode(F.array("value", "variant")).alias("value"),

@@ -13,6 +13,7 @@ from presstally.llm.links import Forest, label_groups
 from presstally.llm.simhash import drop_near_duplicates, fingerprint, simhash_groups, spanning_links
 from presstally.workspace import materialize
 from tests.llm.helpers import CLASHING, least_reachable, prose, rows_of, table
+from tests.plans import executed_plan, watch_writes
 
 
 def plain_fingerprint(text: str) -> int:
@@ -99,3 +100,9 @@ def test_groups_are_whole_when_no_task_holds_many_of_their_links(spark):
     stored = materialize(table(spark, sorted(links), "a long, b long"))
     labelled = label_groups(nodes, stored, task_links=40).select("node", "group_least")
     assert dict(rows_of(labelled)) == least_reachable(range(305), links)
+
+
+def test_variants_are_never_broadcast(spark):
+    with watch_writes(executed_plan) as plans:
+        spanning_links(spark.range(50))
+    assert re.findall(r"(\w+Join) \[scope#\w+, wildcard", "".join(plans)) == ["SortMergeJoin"]

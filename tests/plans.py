@@ -2,8 +2,10 @@
 
 import contextlib
 import io
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 
 def executed_plan(frame: DataFrame) -> str:
@@ -12,3 +14,38 @@ def executed_plan(frame: DataFrame) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as text:
         frame.explain()
     return text.getvalue().split("== Initial Plan ==")[0]
+
+
+def metric(frame: DataFrame, step: str, name: str) -> list[int]:
+    """Run ``frame`` and return the metric ``name`` of each such ``step`` of its plan."""
+    frame.collect()
+    values, nodes = [], [frame._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif node.nodeName() == step:
+            values.append(node.metrics().apply(name).value())
+        nodes += [node.children().apply(index) for index in range(node.children().size())]
+    return values
+
+
+def shuffled_rows(frame: DataFrame) -> int:
+    """Run ``frame`` and count the rows of all its shuffles."""
+    return sum(metric(frame, "Exchange", "shuffleRecordsWritten"))
+
+
+@contextlib.contextmanager
+def watch_writes(look: Callable[[DataFrame], object]) -> Iterator[list]:
+    """List what ``look`` says of each table that the block writes."""
+    seen, write = [], DataFrameWriter.parquet
+
+    def watched_write(writer, *args, **options):
+        seen.append(look(writer._df))
+        write(writer, *args, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", watched_write)
+        yield seen
