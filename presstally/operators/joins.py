@@ -143,9 +143,12 @@ def join_lookup(
         return join(rows, F.broadcast(lookup), keys)
     if counted_by:
         lanes = Lanes(lookup, keys, counted_by)
+        # Both sides grow together, and Spark would broadcast either by the size of its files.
+        copies = lanes.copy(lookup).hint("merge")
     else:
         lanes = Lanes(rows if keys_like is None else keys_like, keys)
-    return join(lanes.deal(rows), lanes.copy(lookup), lanes.join_keys).drop("_lane")
+        copies = lanes.copy(lookup)
+    return join(lanes.deal(rows), copies, lanes.join_keys).drop("_lane")
 
 
 @contextmanager

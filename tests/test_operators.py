@@ -8,6 +8,7 @@ from presstally.operators import ranking
 from presstally.operators.components import connected_components
 from presstally.operators.joins import Lanes, broadcast_limit, join_lookup, repeated_join
 from presstally.operators.sequences import number_rows, running_total
+from presstally.workspace import materialize
 from tests.builders import rows_of, table
 from tests.plans import executed_plan
 
@@ -140,3 +141,11 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     components = connected_components(table(spark, "a bigint, b bigint", links * 2))
     groups = components.groupBy("component").agg(F.min("id"), F.max("id"), F.count("*"))
     assert rows_of(groups.drop("component")) == [(-1, 1099, 101), (0, 299, 300), (2000, 2000, 1)]
+
+
+def test_a_counted_lookup_found_too_large_is_not_broadcast_for_its_small_file(skewed):
+    rows = materialize(skewed)
+    sizes = materialize(rows.groupBy("key").count())
+    joined = join_lookup(rows, sizes, ["key"], small=False, counted_by="count")
+    assert "SortMergeJoin" in executed_plan(joined)
+    assert joined.count() == 500
