@@ -20,6 +20,7 @@ from presstally.workspace import materialize
 from tests.builders import archive, article, rows_of, table
 from tests.comparison import assert_same_rows
 from tests.plain_news import read_news
+from tests.plans import shuffled_rows, watch_writes
 
 CUTOFF = queries.TRAINING_ENDS
 TRIAL_DAYS = [CUTOFF.date() + timedelta(days=ahead) for ahead in range(7)]
@@ -381,3 +382,27 @@ def test_namesakes_are_told_apart_and_short_forms_attached(spark):
         ("20240301", "LAW", 14),
         ("20240301", "SPORT", 14),
     ]
+
+
+def test_the_search_moves_each_vector_only_a_few_times(spark):
+    points = np.random.default_rng(1).normal(size=(20_000, 32))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    rows = [(f"{number:05d}", point.tolist()) for number, point in enumerate(points)]
+    vectors = materialize(table(spark, "name string, vector array<float>", rows))
+    with watch_writes(shuffled_rows) as shuffled:
+        found = rows_of(nearest_neighbours(vectors), "name", "cosines")
+    assert [name for name, _ in found] == [name for name, _ in rows]
+    fifth_best = np.sort(points[::40] @ points.T, axis=1)[:, -6:-5]
+    assert np.mean(np.array([cosines for _, cosines in found[::40]]) >= fifth_best - 1e-6) > 0.96
+    assert sum(shuffled) < 10 * len(points)
+
+
+def test_vectors_do_not_depend_on_how_many_are_broadcast(spark):
+    pick, names = random.Random(3), [f"n{number}" for number in range(40)]
+    casts = store_casts(archive(spark, [article(*pick.sample(names, 4)) for _ in range(60)]))
+    some, every = (
+        rows_of(embeddings.embed_names(casts, 4, 2, common_names), "name", "vector")
+        for common_names in (15, 40)
+    )
+    assert [name for name, _ in some] == [name for name, _ in every]
+    assert np.allclose([row[1] for row in some], [row[1] for row in every], atol=1e-5)
