@@ -24,7 +24,7 @@ DEFAULT_LANE_ROWS = 500_000
 # rows, and is joined in a single lane.
 MAX_HOT_KEYS = 10_000
 
-# Bounds the broadcast of ``narrow_to``, at one integer for each bucket in use.
+# Bounds the broadcast of ``split_by``, at one word of 64 bits for each bucket in use.
 FILTER_BUCKETS = 2**20
 
 _ROW_BYTES = 16
@@ -68,12 +68,36 @@ def join_null_safe(
 def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep every row whose keys are ``wanted``, and a few others, without shuffling ``rows``.
 
-    Only the hash buckets of the wanted keys are broadcast, so they may be any number. The more
-    they are, the more other rows pass; later steps must ignore or remove those.
+    The wanted keys may be any number. The more they are, the more other rows pass; later steps
+    must ignore or remove those.
+    """
+    return split_by(rows, wanted, keys)[0]
+
+
+def split_by(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys may be ``wanted``, and the rest, whose keys surely are not.
+
+    ``rows`` are not shuffled. Only a Bloom filter is broadcast, in which each wanted key sets
+    three bits of its hash bucket.
     """
     bucket = F.pmod(F.hash(*keys), FILTER_BUCKETS).alias("_bucket")
-    in_use = F.broadcast(wanted.select(bucket).distinct())
-    return rows.select("*", bucket).join(in_use, "_bucket", "left_semi").drop("_bucket")
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63).cast("int"))
+        for place in (F.shiftright(F.xxhash64(*keys), skipped) for skipped in (0, 6, 12))
+    )
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    in_use = F.broadcast(wanted.groupBy(bucket).agg(F.bit_or(bits).alias("_bits")))
+    marked = rows.select("*", bucket).join(in_use, "_bucket", "left")
+    passes = F.zeroifnull("_bits").bitwiseAND(bits) == bits
+    return tuple(marked.where(side).drop("_bucket", "_bits") for side in (passes, ~passes))
+
+
+def join_sparse(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join of stored tables that shuffles hardly any of the ``rows`` without a match."""
+    likely, unmatched = split_by(rows, lookup, keys)
+    return likely.join(lookup, [*keys], "left").unionByName(unmatched, allowMissingColumns=True)
 
 
 class Lanes:

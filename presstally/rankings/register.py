@@ -53,8 +53,9 @@ def link_to_register(articles: DataFrame, referents: DataFrame) -> DataFrame:
     written = names_per_article(different, "article", "copies")
     found = materialize(join_lookup(written, known, ["name"], "left"))
     in_doubt = F.col("bearers").isNotNull() & F.col("sole_bearer").isNull()
-    rivals = join_lookup(forms, known.where(in_doubt), ["name"], counted_by="bearers")
-    chosen = _choose_by_context(found.where(in_doubt), different, rivals)
+    doubtful = materialize(found.where(in_doubt))
+    rivals = narrow_to(forms, doubtful, ["name"])
+    weighed = doubtful.join(_choose_by_context(doubtful, different, rivals), _MENTION, "left")
 
     basis = (
         F.when(F.col("sole_bearer").isNotNull(), "name")
@@ -63,7 +64,7 @@ def link_to_register(articles: DataFrame, referents: DataFrame) -> DataFrame:
         .otherwise("unknown")
     )
     return tally(
-        found.join(chosen, _MENTION, "left"),
+        weighed.unionByName(found.where(~in_doubt), allowMissingColumns=True),
         "name",
         F.coalesce("sole_bearer", "best_fit").alias("referent_id"),
         basis.alias("basis"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from presstally.operators import ranking
 from presstally.operators.components import connected_components
-from presstally.operators.joins import Lanes, broadcast_limit, join_lookup, repeated_join
+from presstally.operators.joins import Lanes, broadcast_limit, join_lookup, narrow_to, repeated_join
 from presstally.operators.sequences import number_rows, running_total
 from presstally.workspace import materialize
 from tests.builders import rows_of, table
@@ -149,3 +149,9 @@ def test_a_counted_lookup_found_too_large_is_not_broadcast_for_its_small_file(sk
     joined = join_lookup(rows, sizes, ["key"], small=False, counted_by="count")
     assert "SortMergeJoin" in executed_plan(joined)
     assert joined.count() == 500
+
+
+def test_narrowing_works_with_more_wanted_keys_than_buckets(spark, monkeypatch):
+    monkeypatch.setattr("presstally.operators.joins.FILTER_BUCKETS", 256)
+    kept = {row.id for row in narrow_to(spark.range(20_000), spark.range(1_000), ["id"]).collect()}
+    assert set(range(1_000)) <= kept and len(kept) < 1_500
