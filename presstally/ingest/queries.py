@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from presstally.ingest import counts, loading, records, restatement, validation
 from presstally.operators.deliveries import RECORD_ID
+from presstally.operators.joins import join_sparse
 from presstally.sources.day_tables import Rerun, write_day_table
 from presstally.sources.tables import read_articles, read_table, segment_files
 from presstally.workspace import materialize, new_folder
@@ -58,7 +59,7 @@ def upsert_articles(spark: SparkSession, data_dir: str, output: str | None = Non
     records.start_from_archive(table, read_articles(spark, data_dir))
     outcomes = records.merge_lines(table, read_table(spark, data_dir, "segment_lines"))
     current = table.read().select(RECORD_ID, "pubdate", "allnames")
-    return current.join(outcomes, RECORD_ID, "left").fillna({"outcome": "kept"})
+    return join_sparse(current, materialize(outcomes), [RECORD_ID]).fillna({"outcome": "kept"})
 
 
 def incremental_daily_counts(

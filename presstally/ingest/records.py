@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from presstally.functions.dates import day_key
-from presstally.operators.deliveries import RECORD_ID, first_per_id, latest_per_id
+from presstally.operators.deliveries import RECORD_ID, first_per_id, latest_per_id, with_id
+from presstally.operators.joins import split_by
 from presstally.sources.day_tables import day_folder
 from presstally.sources.downloads import finished_segments
 from presstally.sources.schema import ARTICLE_FIELDS, ARTICLE_SCHEMA
@@ -35,7 +38,7 @@ def record_table(
 def start_from_archive(table: VersionedTable, articles: DataFrame) -> None:
     """Fill a new record table with the newest archived version of each record."""
     if not table.batches:
-        table.commit("archive", latest_per_id(articles))
+        table.commit("archive", _one_per_id(with_id(articles), latest_per_id))
 
 
 def merge_lines(table: VersionedTable, lines: DataFrame) -> DataFrame:
@@ -45,13 +48,23 @@ def merge_lines(table: VersionedTable, lines: DataFrame) -> DataFrame:
     ``inserted`` or ``replaced``.
     """
     records = strict_records(finished_segments(lines), "file_name", "line_no")
-    last_lines = first_per_id(records, [F.desc("file_name"), F.desc("line_no")])
-    incoming = materialize(last_lines.select(*ARTICLE_FIELDS))
-    parts = table.parts_of(incoming)
-    stored = table.read(parts)
-    merged = stored.join(incoming, RECORD_ID, "left_anti").unionByName(incoming)
-    table.commit(f"merge-{len(table.batches)}", merged, replacing=parts)
-
-    replaced = stored.select(RECORD_ID, F.lit("replaced").alias("outcome"))
-    outcomes = incoming.select(RECORD_ID).join(replaced, RECORD_ID, "left")
-    return outcomes.fillna({"outcome": "inserted"})
+    records = materialize(with_id(records))
+    last_first = [F.desc("file_name"), F.desc("line_no")]
+    incoming = _one_per_id(records, lambda rivals: first_per_id(rivals, last_first))
+    ids = records.select(RECORD_ID)
+    parts = table.parts_of(ids)
+    affected, untouched = split_by(table.read(parts), ids, [RECORD_ID])
+    merged = affected.join(ids, RECORD_ID, "left_anti").unionByName(
+        incoming.select(*ARTICLE_FIELDS)
+    )
+    table.commit(f"merge-{len(table.batches)}", merged, replacing=parts, keeping=untouched)
+
+    replaced = affected.select(RECORD_ID, F.lit("replaced").alias("outcome"))
+    return ids.distinct().join(replaced, RECORD_ID, "left").fillna({"outcome": "inserted"})
+
+
+def _one_per_id(records: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Let ``choose`` settle the ids that repeat. Records are wide, so the others stay in place."""
+    repeated = materialize(records.groupBy(RECORD_ID).count().where(F.col("count") > 1))
+    rivals, single = split_by(records, repeated, [RECORD_ID])
+    return choose(rivals).unionByName(single)

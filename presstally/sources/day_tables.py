@@ -22,12 +22,16 @@ class Rerun(Enum):
     REPLACES_OWN_FOLDERS = "dynamic"
 
 
-def folder_writer(rows: DataFrame, column: str) -> DataFrameWriter:
+def folder_writer(
+    rows: DataFrame, column: str, settled: DataFrame | None = None
+) -> DataFrameWriter:
     """A writer that makes one folder per value of ``column``, with files of even size.
 
     Rebalancing gathers a quiet day into one file and spreads a hot day over many tasks.
+    ``settled`` are further rows that come from such files, and so are written without a shuffle.
     """
-    return rows.hint("rebalance", column).write.partitionBy(column)
+    balanced = rows.hint("rebalance", column)
+    return (balanced if settled is None else balanced.union(settled)).write.partitionBy(column)
 
 
 def write_folders(

@@ -110,8 +110,17 @@ class VersionedTable:
         reader = self.spark.read.schema(self.schema)
         return _added_up(reader.parquet(*folders, recursiveFileLookup=True))
 
-    def commit(self, batch: str, rows: DataFrame, replacing: Collection[str] = ()) -> None:
-        """Add ``rows`` and drop what the ``replacing`` parts held, unless ``batch`` is applied."""
+    def commit(
+        self,
+        batch: str,
+        rows: DataFrame,
+        replacing: Collection[str] = (),
+        keeping: DataFrame | None = None,
+    ) -> None:
+        """Add ``rows`` and drop what the ``replacing`` parts held, unless ``batch`` is applied.
+
+        ``keeping`` are rows read from those parts that stay; they are copied without a shuffle.
+        """
         if batch in self._batches:
             return
         if not re.fullmatch(_BATCH_NAME, batch):
@@ -124,7 +133,8 @@ class VersionedTable:
 
         write_id = uuid.uuid4().hex
         data = f"{self.path}/data/{write_id}"
-        folder_writer(rows.withColumn("part", self.part), "part").parquet(data)
+        settled = None if keeping is None else keeping.withColumn("part", self.part)
+        folder_writer(rows.withColumn("part", self.part), "part", settled).parquet(data)
         for part in filesystem.partition_values(self.spark, data, "part"):
             folders.setdefault(part, []).append(write_id)
             self._own_folders[self._data_folder(write_id, part)] = len(self._batches)

@@ -7,6 +7,7 @@ from presstally.plans.daily import STRICT_PLAN
 from presstally.sources.tables import read_articles
 from tests.builders import archive, article, read_text, rows_of, segment_line, table, write_lines
 from tests.comparison import assert_matches_sql
+from tests.plans import shuffled_rows, watch_writes
 from tests.stops import stop_before_commit
 
 
@@ -146,3 +147,19 @@ def test_a_restatement_rewrites_only_the_days_with_late_articles(spark, tmp_path
     ]
     assert sorted((report / "day=2024-03-02").iterdir()) == punctual_day
     assert restatement.read_report(spark, str(report)).count() == 2
+
+
+def test_a_record_is_shuffled_once_and_not_again_by_a_merge(spark, as_if_large, tmp_path):
+    ids = [f"20240301120000-{number:03d}" for number in range(300)]
+    stored = records.record_table(spark, str(tmp_path / "records"))
+    articles = archive(spark, [article("Old", gkgrecordid=each) for each in [*ids, ids[1]]])
+    with watch_writes(shuffled_rows) as shuffled:
+        records.start_from_archive(stored, articles)
+    assert shuffled[-1] < 310
+
+    line = segment_line(gkgrecordid=ids[0], allnames="New,0")
+    with watch_writes(shuffled_rows) as shuffled:
+        records.merge_lines(stored, downloads(spark, {"a.gkg.csv": [line]}))
+    assert sum(shuffled) < 20
+    expected = [(ids[0], "New,0"), *((each, "Old,0") for each in ids[1:])]
+    assert rows_of(stored.read(), "gkgrecordid", "allnames") == expected
