@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from presstally.network.casts import members
 from presstally.network.graph import build_graph
 from presstally.operators.components import both_directions, relabel
-from presstally.operators.joins import join_lookup, repeated_join, rows_fit_broadcast
+from presstally.operators.joins import (
+    Lanes,
+    join_lookup,
+    narrow_to,
+    repeated_join,
+    rows_fit_broadcast,
+)
+from presstally.operators.ranking import commonest
 from presstally.workspace import materialize, new_folder, scratch
 
 # The first sweep of each phase, and its later ones. All nodes move at once, and two lone nodes
@@ -89,6 +96,7 @@ def _move_nodes(
     small = rows_fit_broadcast(links.sparkSession, size, 4)
     # Chance links two groups with this weight times the product of their strengths.
     chance = resolution / (all_strength or 1)
+    lanes = None if small else Lanes(arcs, ["id"])
     tried: list[tuple[float, DataFrame]] = []
 
     with repeated_join(arcs.where("id != neighbour"), "neighbour", small=small) as along_arcs:
@@ -101,11 +109,8 @@ def _move_nodes(
                 along_arcs(places.withColumnRenamed("id", "neighbour"))
                 .drop("neighbour")
                 .unionByName(places.withColumn("weight", F.lit(0)))
-                .groupBy(*places.columns)
-                .agg(F.sum("weight").alias("weight"))
             )
-            options = join_lookup(pulls, placed, ["id"], small=small, keys_like=arcs)
-            wishes = materialize(_wishes(options, sweep, chance))
+            wishes = materialize(_wishes(_options(pulls, placed, lanes), sweep, chance))
             # What all nodes gain by staying adds up to the modularity, but for a constant.
             sums = wishes.agg(F.sum("staying"), 2 * F.sum("advantage")).first()
             quality, promised = ((value or 0) / (all_strength or 1) for value in sums)
@@ -114,10 +119,25 @@ def _move_nodes(
             if stalled or promised <= tolerance:
                 break
             nodes = _admit(wishes, chance, small)
+            if not small:
+                nodes = materialize(nodes)
     quality, nodes = max(tried, key=lambda attempt: attempt[0])
     return nodes.select("id", "label"), quality - tried[0][0]
 
 
+def _options(pulls: DataFrame, placed: DataFrame, lanes: Lanes | None) -> DataFrame:
+    """Each node's ``weight`` of links into each ``target``, beside its own row of ``placed``.
+
+    Without ``lanes`` the nodes are broadcast. With them, one shuffle serves the sums and the join.
+    """
+    option, weight = ["target", "target_volume"], F.sum("weight").alias("weight")
+    if lanes is None:
+        return pulls.groupBy("id", *option).agg(weight).join(F.broadcast(placed), "id")
+    keys = lanes.join_keys
+    summed = lanes.deal(pulls, by=["target"]).repartition(*keys).groupBy(*keys, *option).agg(weight)
+    return summed.join(lanes.copy(placed).hint("merge"), keys)
+
+
 def _wishes(options: DataFrame, sweep: str, chance: float) -> DataFrame:
     """Each node's best ``target``, and its ``advantage`` over staying if no other node moves."""
     strength, stays = F.col("strength"), F.col("target") == F.col("label")
@@ -126,7 +146,9 @@ def _wishes(options: DataFrame, sweep: str, chance: float) -> DataFrame:
     if sweep == TO_LARGER:
         options = options.where(F.array("target_volume", "target") >= F.array("volume", "label"))
     staying = F.max(F.when(stays, gain))
-    return options.groupBy("id", strength, "label").agg(
+    return options.groupBy("id").agg(
+        F.max(strength).alias("strength"),
+        F.max("label").alias("label"),
         F.max(F.struct(gain, "target"))["target"].alias("target"),
         staying.alias("staying"),
         (F.max(gain) - staying).alias("advantage"),
@@ -160,12 +182,12 @@ def _assign_all(casts: DataFrame, core: DataFrame) -> DataFrame:
     own_label = F.xxhash64("names").bitwiseOR(F.lit(-(2**63)))
     labelled = members(casts.withColumn("own_label", own_label), "own_label").drop("position")
     labelled = materialize(join_lookup(labelled, core, ["name"], "left"))
-    settings = labelled.groupBy("cast").agg(
-        F.coalesce(F.mode("label", deterministic=True), F.min("own_label")).alias("setting")
-    )
+    followers = labelled.where(F.col("label").isNull())
+    settings = commonest(narrow_to(labelled, followers, ["cast"]), "cast", "label")
     votes = (
-        labelled.join(settings, "cast")
-        .groupBy("name", F.coalesce("label", "setting").alias("label"))
+        followers.join(settings.toDF("cast", "setting"), "cast", "left")
+        .unionByName(labelled.dropna(subset="label"), allowMissingColumns=True)
+        .groupBy("name", F.coalesce("label", "setting", "own_label").alias("label"))
         .agg(F.sum("copies").alias("rows"), (F.count("label") > 0).alias("core"))
     )
     return votes.groupBy("name").agg(

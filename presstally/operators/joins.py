@@ -123,9 +123,9 @@ class Lanes:
         """The columns on which dealt rows meet copied rows."""
         return [*self._keys, "_lane"]
 
-    def deal(self, rows: DataFrame) -> DataFrame:
-        """Put each row in one lane of its key, chosen by the row's content."""
-        lane = F.pmod(F.xxhash64(*rows.columns), F.col("_lanes"))
+    def deal(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Put each row in one lane of its key, chosen by the columns ``by``, or else by all."""
+        lane = F.pmod(F.xxhash64(*(by or rows.columns)), F.col("_lanes"))
         return self._with_lane_count(rows).withColumn("_lane", lane).drop("_lanes")
 
     def copy(self, lookup: DataFrame) -> DataFrame:

@@ -51,6 +51,15 @@ def _up_to(rows: DataFrame, rank: Column, k: int) -> DataFrame:
     return kept.withColumn("rnk", F.col("rnk").cast("long"))
 
 
+def commonest(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """Each ``key``'s most frequent non-null ``value``, the least of equals.
+
+    Spark's ``mode`` gives the same, but builds and ships a hash table for every key.
+    """
+    counts = rows.dropna(subset=value).groupBy(key, value).count()
+    return counts.groupBy(key).agg(F.min(F.struct(-F.col("count"), value))[value].alias(value))
+
+
 def rank_ladder(counts: DataFrame, group: Sequence[str]) -> DataFrame:
     """The ``rnk`` that each value of ``mentions`` earns in its group, and ``group_mentions``.
 

@@ -10,6 +10,7 @@ from presstally.network.graph import build_graph
 from presstally.operators.mentions import with_calendar_day, with_day_key
 from tests.builders import archive, article, rows_of, table
 from tests.plain_news import read_news
+from tests.plans import watch_writes
 
 
 @pytest.mark.parametrize("k", [1, 4])
@@ -182,3 +183,14 @@ def test_the_stories_of_the_sample_news_are_those_of_brute_force(spark, sample_d
         course = sorted((each.day, each.story) for each in threads if each.thread == row.thread)
         assert row.thread == "{} {}".format(*course[0])
         assert row.thread_days == (course[-1][0] - course[0][0]).days + 1
+
+
+def test_a_large_graph_has_its_hubs_counted_once_for_all_sweeps(spark, as_if_large):
+    cliques = [range(0, 5), range(5, 10)]
+    pairs_within = [pair for clique in cliques for pair in combinations(clique, 2)]
+    links = table(spark, "a long, b long, weight long", [(*p, 2) for p in [*pairs_within, (0, 5)]])
+    with watch_writes(lambda frame: frame.columns) as tables:
+        labels, _ = communities._move_nodes(links, None, communities.FIRST_SWEEPS, 1.0, 1e-3)
+    found = dict(rows_of(labels))
+    assert [len({found[node] for node in group}) for group in [*cliques, found]] == [1, 1, 2]
+    assert tables.count(["id", "_lanes"]) == 1
