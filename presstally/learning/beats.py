@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -63,15 +63,15 @@ def _theme_usage(articles: DataFrame, min_rows: int) -> DataFrame:
     """Stored ``rows`` per frequent ``name`` and ``theme``, beside the name's ``name_rows``."""
     themes = F.posexplode(theme_set(F.col("themes"))).alias("index", "theme")
     # Every themed article has one first theme, so counting those counts a name's articles.
-    usage = materialize(
+    usage = (
         with_names(articles)
         .select(F.explode(name_set(F.col("allnames"))).alias("name"), "themes")
         .select("name", themes)
         .groupBy("name", "theme")
         .agg(F.count("*").alias("rows"), F.count_if(F.col("index") == 0).alias("firsts"))
     )
-    names = usage.groupBy("name").agg(F.sum("firsts").alias("name_rows"))
-    return materialize(usage.join(names.where(F.col("name_rows") >= min_rows), "name"))
+    totalled = usage.withColumn("name_rows", F.sum("firsts").over(Window.partitionBy("name")))
+    return materialize(totalled.where(F.col("name_rows") >= min_rows))
 
 
 def _profiles(usage: DataFrame, width: int) -> DataFrame:

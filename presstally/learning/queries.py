@@ -70,9 +70,9 @@ def disambiguate_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_top_referents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each day's people and bodies, with short forms attached and namesakes told apart."""
-    return referents.rank_daily_referents(_resolved(spark, data_dir))
+    return referents.rank_daily_referents(_resolved(spark, data_dir, "day"))
 
 
-def _resolved(spark: SparkSession, data_dir: str) -> DataFrame:
+def _resolved(spark: SparkSession, data_dir: str, *group: str) -> DataFrame:
     edits = read_table(spark, data_dir, "name_aliases")
-    return referents.resolve_mentions(read_articles(spark, data_dir), edits)
+    return referents.resolve_mentions(read_articles(spark, data_dir), edits, group)

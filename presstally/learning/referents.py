@@ -8,6 +8,7 @@ then called after the field's leading theme. For all other names it is null.
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -18,7 +19,7 @@ from presstally.learning.beats import Beats, find_beats
 from presstally.learning.short_forms import attach_short_forms
 from presstally.operators.joins import join_lookup
 from presstally.operators.mentions import names_per_article, tally, with_day_key, with_names
-from presstally.operators.ranking import TOP_TEN, rank_all, top_with_ties
+from presstally.operators.ranking import TOP_TEN, commonest, rank_all, top_with_ties
 from presstally.workspace import materialize
 
 REFERENT = ["name", "sense"]
@@ -32,10 +33,15 @@ HOME_ARTICLES = 10
 HOME_EXCESS = 0.2
 
 
-def resolve_mentions(articles: DataFrame, edits: DataFrame) -> DataFrame:
-    """``mentions`` per ``day``, ``written_name``, referent and the ``basis`` of its full name."""
+def resolve_mentions(
+    articles: DataFrame, edits: DataFrame, group: Sequence[str] = ("day",)
+) -> DataFrame:
+    """``mentions`` per ``day``, ``written_name``, referent and the ``basis`` of its full name.
+
+    With an empty ``group`` the days are added up, which leaves far fewer rows to move.
+    """
     found = _mentions_in_fields(articles, _theme_fields(find_beats(articles)))
-    key = ["day", "written_name", "name", "basis"]
+    key = [*group, "written_name", "name", "basis"]
     attached = materialize(
         attach_short_forms(found, edits)
         .groupBy(*key, "field")
@@ -91,11 +97,7 @@ def _mentions_in_fields(articles: DataFrame, theme_fields: DataFrame) -> DataFra
         .withColumn("article", F.monotonically_increasing_id())
     )
     themes = different.select("article", F.explode(theme_set(F.col("themes"))).alias("theme"))
-    fields = (
-        join_lookup(themes, theme_fields, ["theme"])
-        .groupBy("article")
-        .agg(F.mode("field", deterministic=True).alias("field"))
-    )
+    fields = commonest(join_lookup(themes, theme_fields, ["theme"]), "article", "field")
     context = ["article", "day", "field"]
     return materialize(
         names_per_article(different.join(fields, "article", "left"), *context, "copies").select(

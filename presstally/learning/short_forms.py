@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presstally.functions.folding import squeeze_spaces
-from presstally.operators.joins import join_lookup
+from presstally.operators.joins import join_lookup, join_sparse, narrow_to
 from presstally.rankings.aliases import resolve_aliases
 from presstally.workspace import materialize
 
@@ -63,19 +63,21 @@ def attach_short_forms(found: DataFrame, edits: DataFrame) -> DataFrame:
     borne_out = expansions.join(evidence.distinct(), ["written_name", "name"], "left_semi")
     expansions = materialize(expansions.join(borne_out, ["written_name", "word"], "left_semi"))
 
-    in_fields = spelled_out.groupBy("name", "field").agg(F.sum("uses").alias("in_field"))
+    candidates = narrow_to(spelled_out, expansions, ["name"])
+    in_fields = candidates.groupBy("name", "field").agg(F.sum("uses").alias("in_field"))
     in_field = ["written_name", "field"]
     by_field = _commonest(expansions.join(in_fields, "name"), in_field, "by_field", "in_field")
     by_frequency = _commonest(expansions, ["written_name"], "by_frequency")
     defaults = materialize(
         spellings.drop("uses")
+        .where(F.col("by_alias").isNotNull() | _is_abbreviation())
         .join(by_field, in_field, "left")
         .join(by_frequency, "written_name", "left")
         .dropna(how="all", subset=["by_alias", "by_frequency"])
     )
 
-    weighed = join_lookup(found, defaults, in_field, "left", null_safe=True)
-    weighed = weighed.join(by_article, ["article", "written_name"], "left")
+    weighed = join_sparse(found, by_article, ["article", "written_name"])
+    weighed = join_lookup(weighed, defaults, in_field, "left", null_safe=True, keys_like=found)
     bases = [F.when(F.col(answer).isNotNull(), basis) for basis, answer in _ANSWERS.items()]
     name = F.coalesce(*_ANSWERS.values())
     return weighed.select(*found.columns, name.alias("name"), F.coalesce(*bases).alias("basis"))
@@ -86,10 +88,11 @@ def _choose_by_article(found: DataFrame, fits: DataFrame, spelled_out: DataFrame
     spellings = spelled_out.select("name", F.col("written_name").alias("witness")).distinct()
     clues = fits.join(spellings, "name").where("written_name NOT IN (name, witness)").distinct()
     clues, key = materialize(clues), ["article", "written_name"]
-    in_doubt = clues.select("written_name").distinct()
-    short_forms = materialize(join_lookup(found.select(*key), in_doubt, ["written_name"]))
-    witnesses = found.join(short_forms, "article", "left_semi").select(*key)
-    supported = join_lookup(materialize(witnesses.toDF("article", "witness")), clues, ["witness"])
+    written = found.select(*key)
+    short_forms = materialize(narrow_to(written, clues, ["written_name"]))
+    witnesses = narrow_to(written, short_forms, ["article"]).toDF("article", "witness")
+    witnesses = materialize(narrow_to(witnesses, clues, ["witness"]))
+    supported = narrow_to(join_lookup(witnesses, clues, ["witness"]), short_forms, key)
     return _commonest(supported.join(short_forms, key), key, "by_article")
 
 

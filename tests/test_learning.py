@@ -406,3 +406,15 @@ def test_vectors_do_not_depend_on_how_many_are_broadcast(spark):
     )
     assert [name for name, _ in some] == [name for name, _ in every]
     assert np.allclose([row[1] for row in some], [row[1] for row in every], atol=1e-5)
+
+
+def test_mentions_can_be_resolved_without_keeping_days_apart(spark):
+    news = [article("Jo Marsh", "Marsh", day=day, themes="COURT;") for day in (1, 2, 3)]
+    news.append(article("Marsh", day=4, themes="COURT;"))
+    edits = table(spark, TABLE_SCHEMAS["name_aliases"], [])
+    resolved = referents.resolve_mentions(archive(spark, news), edits, group=())
+    assert rows_of(resolved, "written_name", "name", "basis", "mentions") == [
+        ("Jo Marsh", "Jo Marsh", "written", 3),
+        ("Marsh", "Jo Marsh", "article", 3),
+        ("Marsh", "Marsh", "written", 1),
+    ]
