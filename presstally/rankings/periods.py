@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from presstally.functions.dates import periods_of
+from presstally.operators.joins import join_null_safe
 from presstally.operators.mentions import name_counts, tally, with_calendar_day
-from presstally.operators.ranking import TOP_TEN, top_with_ties
+from presstally.operators.ranking import TOP_TEN, top_exact, top_with_ties
 
 GRAINS = ("day", "week", "month", "year", "all")
 READER_ZONES = ("America/New_York", "Asia/Kolkata", "Pacific/Auckland")
@@ -17,15 +18,13 @@ READER_ZONES = ("America/New_York", "Asia/Kolkata", "Pacific/Auckland")
 
 def rank_periods(counts: DataFrame, grains: Sequence[str] = GRAINS, k: int = TOP_TEN) -> DataFrame:
     """The leaders of every period of each grain, from counts by date."""
-    spread = _by_name(counts).select(F.inline(periods_of(F.col("day"), grains)), "name", "mentions")
-    return _leaders(spread, ["grain", "period_start"], k)
+    return _leaders(counts, periods_of(F.col("day"), grains), k)
 
 
 def rank_rolling(counts: DataFrame, days: int = 7, k: int = TOP_TEN) -> DataFrame:
     """For each date, the leaders of the ``days`` calendar days that end on it."""
-    window_ends = F.array(*(F.date_add("day", ahead) for ahead in range(days)))
-    spread = _by_name(counts).withColumn("day", F.explode(window_ends))
-    return _leaders(spread, ["day"], k)
+    window_ends = [F.struct(F.date_add("day", ahead).alias("day")) for ahead in range(days)]
+    return _leaders(counts, F.array(*window_ends), k)
 
 
 def rank_local_days(
@@ -44,17 +43,34 @@ def rank_local_days(
         for zone, date in zip(zones, dates)
     ]
     counts = name_counts(with_calendar_day(articles).withColumns(dates), *dates)
-    spread = _by_name(counts).select(F.inline(F.array(*local_days)), "name", "mentions")
-    return _leaders(spread, ["time_zone", "day"], k)
+    return _leaders(counts, F.array(*local_days), k, [*dates])
 
 
-def _by_name(counts: DataFrame) -> DataFrame:
-    """Bring a name's counts together, so that copying them to their periods needs no shuffle.
+def _leaders(
+    counts: DataFrame, periods: Column, k: int, dates: Sequence[str] = ("day",)
+) -> DataFrame:
+    """Rank names in the ``periods``, an array of structs, that their counts by ``dates`` fall in.
 
-    A name has only a few rows per date, so even the most mentioned one is a small group.
+    A period's leaders have at least the k-th largest count of any of its dates. A name with fewer
+    mentions in all is left out of that period, so tasks never hold sums for the many rare names.
     """
-    return counts.repartition("name")
-
-
-def _leaders(spread: DataFrame, period: list[str], k: int) -> DataFrame:
-    return top_with_ties(tally(spread, *period, "name", weight=F.col("mentions")), period, k)
+    period = counts.select(F.inline(periods)).columns
+    floors = (
+        top_exact(counts, dates, k)
+        .where(F.col("rnk") == k)
+        .select(F.inline(periods), "mentions")
+        .groupBy(*period)
+        .agg(F.max("mentions").alias("floor"))
+    )
+    # A name has only a few rows per date, so even the most mentioned one is a small group. The
+    # number of tasks is explicit because Spark would size them by the counts before copying.
+    tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = (
+        counts.repartition(tasks, "name")
+        .withColumn("in_all", F.sum("mentions").over(Window.partitionBy("name")))
+        .select(F.inline(periods), "name", "mentions", "in_all")
+    )
+    contenders = join_null_safe(spread, F.broadcast(floors), period, "left").where(
+        F.col("in_all") >= F.zeroifnull("floor")
+    )
+    return top_with_ties(tally(contenders, *period, "name", weight=F.col("mentions")), period, k)

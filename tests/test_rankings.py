@@ -1,11 +1,14 @@
+from datetime import date, timedelta
+
 import pytest
 
 from presstally import catalog
 from presstally.operators.mentions import name_counts
-from presstally.rankings import aliases, cleaned
+from presstally.rankings import aliases, cleaned, periods
 from presstally.sources.tables import read_articles, read_table
 from tests.builders import rows_of, table
 from tests.comparison import assert_matches_sql
+from tests.plans import metric
 
 TERMS = "term string, whole_name boolean"
 
@@ -40,3 +43,14 @@ def test_aliases_are_published_with_a_report_of_rings(spark, odd_dir, tmp_path):
     assert (finals["Bo N"], finals["Cy K"]) == ("Bo M", "Cy K")
     assert not {"Ada L", "Bo M"} & finals.keys()
     assert rows_of(spark.read.parquet(f"{tmp_path}/endless")) == [("Cy K",), ("Cy L",), ("Cy M",)]
+
+
+def test_rolling_sums_are_kept_only_for_names_that_can_lead(spark):
+    week = [date(2024, 3, 1) + timedelta(days=ahead) for ahead in range(7)]
+    rows = [(week[0], "Burst", 14), *((day, "Steady", 2) for day in week)]
+    rows += [(week[0], f"Rare {number}", 1) for number in range(500)]
+    counts = table(spark, "day date, name string, mentions bigint", rows)
+    ranking = periods.rank_rolling(counts, k=1)
+    assert max(metric(ranking, "HashAggregate", "numOutputRows")) < 100
+    last_day = [row[1:] for row in rows_of(ranking) if row[0] == week[-1]]
+    assert last_day == [("Burst", 14, 1), ("Steady", 14, 1)]
