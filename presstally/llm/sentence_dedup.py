@@ -1,8 +1,8 @@
 """Removing repeated passages by sliding spans of sentences (after Raffel et al., JMLR 2020).
 
-Every run of a few consecutive sentences is hashed, the hashes are joined to their first place in
-the corpus, and sentences under any later copy are cut out. Only hashes and offsets take part in
-that join; texts move once, to meet their cuts.
+Every run of a few consecutive sentences is hashed, the copies of each hash are ranked by their
+place in the corpus, and sentences under any later copy are cut out. Only hashes and offsets take
+part in that shuffle; texts move once, to meet their cuts.
 """
 
 from __future__ import annotations
@@ -16,14 +16,13 @@ from itertools import accumulate, pairwise
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest, xxh32_intdigest
 
 from presstally.llm.documents import KEY, beside_decisions, document_key, unpack
 from presstally.llm.tasks import map_batches, offsets_of, slices, text_bytes
-from presstally.operators.joins import join_lookup
-from presstally.workspace import materialize, new_folder, scratch
+from presstally.workspace import materialize
 
 # A sentence ends at a closing mark before white space, a full-width mark or a line feed.
 _SENTENCE_END = re.compile(r"""(?:[.!?]["')\]]*\s|\n|。|！|？)\s*""".encode())
@@ -41,7 +40,9 @@ _WORD = re.compile(rb"\s*\S+\s*")
 # Together 96 bits of a span's hash, which keeps even trillions of spans apart.
 _SPAN_KEY = ("span_high", "span_low")
 _DIGEST = np.dtype([("span_high", "<i8"), ("span_low", "<i4"), ("unused", "<i4")])
-_SPAN_SCHEMA = "doc_id long, text_hash long, span_high long, span_low int, first int, count int"
+_SPAN_SCHEMA = (
+    "doc_id long, text_hash long, span_high long, span_low int, first int, count int, seen boolean"
+)
 _SLICE_BYTES = 4 << 20
 
 
@@ -111,12 +112,10 @@ def remove_repeated_spans(
     which count as sentences. A null text stays null, a text without repeats stays the same to the
     byte, and a text of repeats alone becomes empty.
     """
-    spark = docs.sparkSession
-    folder = new_folder(spark, "repeats")
-    with scratch(spark):
-        repeats = later_spans(materialize(hashed_spans(docs, rule)))
-        cuts = repeats.groupBy(*KEY).agg(F.collect_set(F.array("first", "count")).alias("cuts"))
-        cuts = materialize(cuts, folder)
+    repeats = later_spans(hashed_spans(docs, rule))
+    cuts = materialize(
+        repeats.groupBy(*KEY).agg(F.collect_set(F.array("first", "count")).alias("cuts"))
+    )
 
     touched = F.col("cuts").isNotNull()
     cut_out = F.arrow_udf(_cut_texts, "text binary, removed long")
@@ -128,21 +127,26 @@ def remove_repeated_spans(
 
 
 def hashed_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """One row per span: its document, its hash, its ``first`` sentence and their ``count``."""
+    """One row per span: its document, its hash, its ``first`` sentence and their ``count``.
+
+    A span is ``seen`` if an earlier document among those hashed together with it has it too.
+    """
     texts = docs.select(*document_key(), text_bytes("text").alias("text"))
     return map_batches(texts, partial(_hash_batch, rule), _SPAN_SCHEMA)
 
 
 def later_spans(spans: DataFrame) -> DataFrame:
-    """The stored ``spans`` that are not the first with their hash."""
-    place = F.struct(F.col("doc_id").isNull().alias("unnumbered"), *KEY, "first")
-    repeated = materialize(
-        spans.groupBy(*_SPAN_KEY)
-        .agg(F.min(place).alias("origin"), F.count("*").alias("occurrences"))
-        .where(F.col("occurrences") > 1)
+    """The ``spans`` that are not the first with their hash.
+
+    Those already ``seen`` need not meet the others, and are dealt out by document. Even a passage
+    that is in every text thus brings together only one document from each slice of the corpus.
+    """
+    lane = F.when(F.col("seen"), F.hash(*KEY))
+    copies = Window.partitionBy(*_SPAN_KEY, "lane").orderBy(
+        F.asc_nulls_last("doc_id"), "text_hash", "first"
     )
-    joined = join_lookup(spans, repeated, _SPAN_KEY, counted_by="occurrences")
-    return joined.where(place != F.col("origin")).select(*spans.columns)
+    ranked = spans.withColumn("lane", lane).withColumn("copy", F.rank().over(copies))
+    return ranked.where(F.col("seen") | (F.col("copy") > 1)).select(*spans.columns)
 
 
 def split_sentences(text: bytes) -> list[bytes]:
@@ -184,7 +188,7 @@ def _split_after(ending: re.Pattern, text: bytes) -> list[bytes]:
 
 
 def _hash_batch(rule: SpanRule, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    for part in slices(batch, "text", _SLICE_BYTES):
+    for part in map(_in_corpus_order, slices(batch, "text", _SLICE_BYTES)):
         digests, firsts, ends = zip(*(_hash_text(text.as_py(), rule) for text in part["text"]))
         hashes = np.frombuffer(b"".join(digests), _DIGEST)
         owner = np.repeat(np.arange(len(part)), [len(each) for each in firsts])
@@ -193,9 +197,27 @@ def _hash_batch(rule: SpanRule, batch: pa.RecordBatch) -> Iterator[pa.RecordBatc
             {name: part[name].take(owner) for name in KEY}
             | {name: hashes[name].copy() for name in _SPAN_KEY}
             | {"first": first.astype(np.int32), "count": (end - first).astype(np.int32)}
+            | {"seen": _least_owners(hashes, owner) < owner}
         )
 
 
+def _in_corpus_order(part: pa.RecordBatch) -> pa.RecordBatch:
+    """Each document once, the earliest first."""
+    keys = enumerate(zip(*(part[name].to_pylist() for name in KEY)))
+    rows = {(doc_id is None, doc_id, text_hash): row for row, (doc_id, text_hash) in keys}
+    return part.take([rows[place] for place in sorted(rows)])
+
+
+def _least_owners(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """For each span, the least ``owner`` of any span with its hash."""
+    buffers = [None, pa.py_buffer(hashes.view(np.uint8))]
+    digests = pa.Array.from_buffers(pa.binary(_DIGEST.itemsize), len(hashes), buffers)
+    numbers = digests.dictionary_encode().indices.to_numpy()
+    least = np.full(len(owner), owner.max(initial=0))
+    np.minimum.at(least, numbers, owner)
+    return least[numbers]
+
+
 def _hash_text(text: bytes, rule: SpanRule) -> tuple[bytes, np.ndarray, np.ndarray]:
     sentences = [b" ".join(sentence.split()) + b" " for sentence in split_sentences(text)]
     word_counts = [sentence.count(b" ") for sentence in sentences]

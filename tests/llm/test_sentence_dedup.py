@@ -4,8 +4,14 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from presstally.llm.sentence_dedup import SpanRule, remove_repeated_spans, split_sentences
+from presstally.llm.sentence_dedup import (
+    SpanRule,
+    hashed_spans,
+    remove_repeated_spans,
+    split_sentences,
+)
 from tests.llm.helpers import CLASHING, prose, rows_of, sentence, sort_rows, table
+from tests.plans import executed_plan, watch_writes
 
 
 def plain_dedup(texts: list[list[str]], rule: SpanRule) -> list[list[str]]:
@@ -148,3 +154,14 @@ def test_sentences_add_up_to_their_text(text):
 def test_pieces_of_unpunctuated_text_add_up_to_it(words):
     text = "".join(words).encode()
     assert b"".join(split_sentences(text)) == text
+
+
+def test_copies_of_a_common_passage_are_neither_joined_nor_gathered(spark):
+    passage = prose(random.Random(9))
+    docs = table(spark, [(doc_id, passage) for doc_id in [None, *range(200, 0, -1), 1]])
+    unsettled = hashed_spans(docs.coalesce(1)).where(~F.col("seen"))
+    assert rows_of(unsettled.select("doc_id").distinct()) == [(1,)]
+    with watch_writes(executed_plan) as plans:
+        kept = remove_repeated_spans(docs, count_column=None).where("text != ''")
+    assert rows_of(kept) == [(1, passage)] * 2
+    assert "Join" not in "".join(plans)
